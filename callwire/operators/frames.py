@@ -24,7 +24,7 @@ def decode(raw: DataFrame) -> DataFrame:
                 F.col("topic").alias("api_version"),
                 F.when(ok, fr.uuid_from_bytes(value)).alias("user_id"),
                 F.when(ok, fr.method_name(fr.method_code(value))).alias("method"),
-                F.when(ok, fr.utf8_text(fr.path_bytes(value))).alias("path"),
+                F.when(ok, fr.collapse_replacements(fr.utf8_text(fr.path_bytes(value)))).alias("path"),
                 F.col("timestamp").alias("call_time"),
                 "error",
                 "key",
