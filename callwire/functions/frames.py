@@ -22,15 +22,18 @@ def uuid_from_bytes(raw: Column) -> Column:
     )
 
 
-def method_code(raw: Column) -> Column:
-    """Byte 16 of the frame as an integer 0-255, null when absent."""
-    return F.conv(F.hex(F.substring(raw, 17, 1)), 16, 10).cast("int")
+def method_hex(raw: Column) -> Column:
+    """Byte 16 of the frame as two upper-case hex digits, '' when the frame is shorter."""
+    return F.hex(F.substring(raw, 17, 1))
 
 
-def method_name(code: Column) -> Column:
+METHOD_HEX = {f"{code:02X}": name for code, name in METHOD_CODES.items()}
+
+
+def method_name(code_hex: Column) -> Column:
     out = None
-    for number, name in METHOD_CODES.items():
-        out = F.when(code == number, F.lit(name)) if out is None else out.when(code == number, F.lit(name))
+    for code, name in METHOD_HEX.items():
+        out = F.when(code_hex == code, F.lit(name)) if out is None else out.when(code_hex == code, F.lit(name))
     return out
 
 
@@ -50,14 +53,13 @@ def collapse_replacements(text: Column) -> Column:
                   F.regexp_replace(text, REPLACEMENT + "+", REPLACEMENT)).otherwise(text)
 
 
-def frame_error(raw: Column) -> Column:
+def frame_error(raw: Column, code_hex: Column) -> Column:
     """First failing check of a frame, or null for a valid one."""
     n = F.octet_length(raw)
-    code = method_code(raw)
     return (F.when(raw.isNull(), F.lit("null_payload"))
             .when(n < 16, F.lit("short_user_id"))
             .when(n == 16, F.lit("missing_method"))
-            .when(~code.between(1, 4), F.lit("unknown_method")))
+            .when(~code_hex.isin(*METHOD_HEX), F.lit("unknown_method")))
 
 
 def encode_frame(user_id: Column, method: Column, path: Column) -> Column:

@@ -279,20 +279,28 @@ def reprocess_unmatched(spark, base_dir):
 
 
 def resume_enrichment(spark, base_dir, group_id: str = "api-enricher"):
-    """Outcomes of the messages an enricher restarted from its committed offsets would process."""
+    """Outcomes of the messages an enricher restarted from its committed offsets would process.
+
+    The resume point of a partition is the next_offset of the group's latest
+    commit (even one that moved backwards); a partition without a commit
+    starts from its first offset. Every partition of the API topics gets a row.
+    """
     raw = tb.read_frames(spark, base_dir)
     points = tl.resume_points(tb.read_commits(spark, base_dir), group_id)
+    parts = raw.select("topic", "partition").distinct()
     todo = (raw.join(sized(points), ["topic", "partition"], "left")
-            .where(F.col("resume_offset").isNull() | (F.col("offset") >= F.col("resume_offset"))))
-    every = en.route(fm.decode_frames(todo.drop("resume_offset")), entries(spark, base_dir))
+            .where(F.col("resume_offset").isNull() | (F.col("offset") >= F.col("resume_offset")))
+            .drop("resume_offset"))
+    every = en.route(fm.decode_frames(todo), entries(spark, base_dir))
     outcome = F.when(F.col("error").isNotNull(), F.lit("rejected")).otherwise(F.col("status"))
+    names = ("enriched", "no_user", "failure", "rejected")
     counts = (every.groupBy("topic", "partition")
               .agg(F.count(F.lit(1)).alias("messages"),
-                   *[F.count(F.when(outcome == o, True)).alias(o)
-                     for o in ("enriched", "no_user", "failure", "rejected")]))
-    return (counts.join(points, ["topic", "partition"], "left")
-            .select("topic", "partition", "resume_offset", "messages",
-                    "enriched", "no_user", "failure", "rejected"))
+                   *[F.count(F.when(outcome == o, True)).alias(o) for o in names]))
+    return (parts.join(points, ["topic", "partition"], "left")
+            .join(counts, ["topic", "partition"], "left")
+            .select("topic", "partition", "resume_offset",
+                    *[F.coalesce(c, F.lit(0)).alias(c) for c in ("messages", *names)]))
 
 
 # ------------------------------------------------------------ usage reports

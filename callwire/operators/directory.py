@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, functions as F
 from callwire.functions import csvline
 from callwire.functions import records as rec
 from callwire.plans.lookup import sized
+from callwire.plans.once import evaluate_once
 from callwire.schemas import DIRECTORY_KEY_PATTERN, ROLES
 
 USER_COLUMNS = ["user_id", "name", "email", "role"]
@@ -27,24 +28,23 @@ def users_from_kv(store: DataFrame) -> DataFrame:
     id_mismatch. Valid entries keep the stored strings unchanged.
     """
     obj = F.col("_obj")
-    fields = {f: rec.string_at(obj, f"$.{f}") for f in ("userId", "name", "email", "role")}
-    strings_ok = rec.all_true(rec.is_string(obj, f"$.{f}") for f in fields)
-    error = (F.when(obj.isNull(), F.lit("malformed_json"))
-             .when(~strings_ok, F.lit("missing_field"))
-             .when(~rec.is_uuid(fields["userId"]), F.lit("bad_uuid"))
-             .when(~fields["role"].isin(*ROLES), F.lit("unknown_role"))
-             .when(F.lower(fields["userId"]) != F.col("user_id"), F.lit("id_mismatch")))
-    ok = F.col("error").isNull()
-    return (store
-            .where(F.col("key").rlike(DIRECTORY_KEY_PATTERN))
-            .select(F.regexp_extract("key", DIRECTORY_KEY_PATTERN, 1).alias("user_id"),
-                    rec.parse_object(F.col("value")).alias("_obj"))
-            .withColumn("error", error)
-            .select("user_id",
-                    F.when(ok, fields["name"]).alias("name"),
-                    F.when(ok, fields["email"]).alias("email"),
-                    F.when(ok, fields["role"]).alias("role"),
-                    "error"))
+    names = ("userId", "name", "email", "role")
+    fields = {"_strings_ok": rec.all_true(rec.is_string(obj, f"$.{f}") for f in names),
+              **{f"_{f}": rec.string_at(obj, f"$.{f}") for f in names}}
+    staged = (store
+              .where(F.col("key").rlike(DIRECTORY_KEY_PATTERN))
+              .select(F.regexp_extract("key", DIRECTORY_KEY_PATTERN, 1).alias("user_id"),
+                      rec.parse_object(F.col("value")).alias("_obj")))
+    staged = evaluate_once(staged, ["user_id", obj.isNull().alias("_malformed")], fields)
+    c = F.col
+    error = (F.when(c("_malformed"), F.lit("malformed_json"))
+             .when(~c("_strings_ok"), F.lit("missing_field"))
+             .when(~rec.is_uuid(c("_userId")), F.lit("bad_uuid"))
+             .when(~c("_role").isin(*ROLES), F.lit("unknown_role"))
+             .when(F.lower(c("_userId")) != c("user_id"), F.lit("id_mismatch")))
+    ok = c("error").isNull()
+    return (staged.withColumn("error", error)
+            .select("user_id", *[F.when(ok, c(f"_{f}")).alias(f) for f in ("name", "email", "role")], "error"))
 
 
 def valid_users(entries: DataFrame) -> DataFrame:
@@ -89,16 +89,19 @@ def read_users_csv(uploads: DataFrame) -> DataFrame:
     """
     line = csvline.strip_one_cr(F.col("line"))
     parts = F.col("_fields")
-    error = (F.when(~csvline.well_formed(F.col("_line")) | (F.size(parts) != 4), F.lit("malformed_row"))
+    staged = (uploads
+              .where(F.col("line_no") != 1)
+              .withColumn("_line", line)
+              .where(F.col("_line") != ""))
+    staged = evaluate_once(staged, ["upload_file", "line_no", "file_modified"], {
+        "_well_formed": csvline.well_formed(F.col("_line")),
+        "_fields": csvline.fields(F.col("_line")),
+    })
+    error = (F.when(~F.col("_well_formed") | (F.size(parts) != 4), F.lit("malformed_row"))
              .when(~rec.is_uuid(F.get(parts, 0)), F.lit("bad_uuid"))
              .when(~F.get(parts, 3).isin(*ROLES), F.lit("unknown_role")))
     ok = F.col("error").isNull()
-    return (uploads
-            .where(F.col("line_no") != 1)
-            .withColumn("_line", line)
-            .where(F.col("_line") != "")
-            .withColumn("_fields", csvline.fields(F.col("_line")))
-            .withColumn("error", error)
+    return (staged.withColumn("error", error)
             .select("upload_file", "line_no",
                     F.when(ok, F.lower(F.get(parts, 0))).alias("user_id"),
                     F.when(ok, F.get(parts, 1)).alias("name"),

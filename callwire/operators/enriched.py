@@ -6,6 +6,7 @@ from callwire.functions import records as rec
 from callwire.functions import text
 from callwire.functions.timecols import from_epoch_millis
 from callwire.operators.frames import distinct_messages
+from callwire.plans.once import evaluate_once
 from callwire.schemas import MESSAGE_KEY, METHODS, ROLES
 
 EVENT_FIELDS = ("apiVersion", "userId", "method", "path")
@@ -22,53 +23,58 @@ def parse(raw: DataFrame, keep_unmatched: bool = False) -> DataFrame:
     unknown_role. With keep_unmatched a null or missing `user` is valid and
     leaves the user columns null. Typed columns are null when error is set.
     Also returns the broker `timestamp`, the message `key` and `value_text`.
+    The document is parsed once per row (see `callwire.plans.once`).
     """
-    value_text = F.make_valid_utf8(F.col("value").cast("string"))
     obj = F.col("_obj")
-
     event_ok = rec.is_object(obj, "$.apiUsageEvent") & rec.all_true(
         rec.is_string(obj, f"$.apiUsageEvent.{f}") for f in EVENT_FIELDS)
-    user_fields_ok = rec.is_object(obj, "$.user") & rec.all_true(
+    has_user = rec.is_object(obj, "$.user") & rec.all_true(
         rec.is_string(obj, f"$.user.{f}") for f in USER_FIELDS)
     user_missing = rec.is_absent_or_null(obj, "$.user")
     millis = rec.epoch_millis_at(obj, "$.timestamp")
-    user_ok = (user_fields_ok | user_missing) if keep_unmatched else user_fields_ok
-
     ev = {f: rec.string_at(obj, f"$.apiUsageEvent.{f}") for f in EVENT_FIELDS}
     us = {f: rec.string_at(obj, f"$.user.{f}") for f in USER_FIELDS}
-    has_user = F.col("_has_user")
-
-    error = (F.when(obj.isNull(), F.lit("malformed_json"))
-             .when(~(event_ok & user_ok & millis.isNotNull()), F.lit("missing_field"))
-             .when(~rec.is_uuid(ev["userId"]) | (has_user & ~rec.is_uuid(us["userId"])), F.lit("bad_uuid"))
-             .when(~ev["method"].isin(*METHODS), F.lit("unknown_method"))
-             .when(has_user & ~us["role"].isin(*ROLES), F.lit("unknown_role")))
-
-    staged = (raw
-              .withColumn("value_text", value_text)
-              .withColumn("_obj", rec.parse_object(F.col("value_text")))
-              .withColumn("_has_user", user_fields_ok)
-              .withColumn("error", error))
-    ok = F.col("error").isNull()
-    user_ok_col = ok & has_user
+
+    fields = {
+        "_has_user": has_user,
+        "_user_ok": (has_user | user_missing) if keep_unmatched else has_user,
+        "_event_ok": event_ok,
+        "_millis": millis,
+        **{f"_ev_{k}": v for k, v in ev.items()},
+        **{f"_us_{k}": v for k, v in us.items()},
+    }
+    keep = [*MESSAGE_KEY, "timestamp", "key", "value_text", obj.isNull().alias("_malformed")]
+    staged = raw.withColumn("value_text", F.make_valid_utf8(F.col("value").cast("string")))
+    staged = staged.withColumn("_obj", rec.parse_object(F.col("value_text")))
+    staged = evaluate_once(staged, keep, fields)
+
+    c = F.col
+    error = (F.when(c("_malformed"), F.lit("malformed_json"))
+             .when(~(c("_event_ok") & c("_user_ok") & c("_millis").isNotNull()), F.lit("missing_field"))
+             .when(~rec.is_uuid(c("_ev_userId")) | (c("_has_user") & ~rec.is_uuid(c("_us_userId"))), F.lit("bad_uuid"))
+             .when(~c("_ev_method").isin(*METHODS), F.lit("unknown_method"))
+             .when(c("_has_user") & ~c("_us_role").isin(*ROLES), F.lit("unknown_role")))
+    staged = staged.withColumn("error", error)
+    ok = c("error").isNull()
+    user_ok = ok & c("_has_user")
     return staged.select(
         *MESSAGE_KEY, "timestamp", "key", "value_text",
-        F.when(ok, ev["apiVersion"]).alias("api_version"),
-        F.when(ok, F.lower(ev["userId"])).alias("user_id"),
-        F.when(ok, ev["method"]).alias("method"),
-        F.when(ok, ev["path"]).alias("path"),
-        F.when(user_ok_col, F.lower(us["userId"])).alias("user_user_id"),
-        F.when(user_ok_col, us["name"]).alias("name"),
-        F.when(user_ok_col, us["email"]).alias("email"),
-        F.when(user_ok_col, us["role"]).alias("role"),
-        F.when(ok, from_epoch_millis(millis)).alias("enriched_at"),
+        F.when(ok, c("_ev_apiVersion")).alias("api_version"),
+        F.when(ok, F.lower(c("_ev_userId"))).alias("user_id"),
+        F.when(ok, c("_ev_method")).alias("method"),
+        F.when(ok, c("_ev_path")).alias("path"),
+        F.when(user_ok, F.lower(c("_us_userId"))).alias("user_user_id"),
+        F.when(user_ok, c("_us_name")).alias("name"),
+        F.when(user_ok, c("_us_email")).alias("email"),
+        F.when(user_ok, c("_us_role")).alias("role"),
+        F.when(ok, from_epoch_millis(c("_millis"))).alias("enriched_at"),
         "error",
     )
 
 
 def enriched_from_json(raw: DataFrame, keep_unmatched: bool = False) -> DataFrame:
     """Typed enriched rows, one per message (repeated dump rows collapse)."""
-    return distinct_messages(parse(raw, keep_unmatched))
+    return parse(distinct_messages(raw), keep_unmatched)
 
 
 def valid(parsed: DataFrame) -> DataFrame:

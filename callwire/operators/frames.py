@@ -12,40 +12,47 @@ def decode(raw: DataFrame) -> DataFrame:
     Output: topic, partition, offset, api_version (the topic name), user_id,
     method, path, call_time (message timestamp), error, plus the message key,
     the raw value and the raw path bytes for side outputs. Rows with an error
-    carry null user_id, method and path.
+    carry null user_id, method and path. Paths are decoded as UTF-8 with each
+    invalid sequence replaced, runs of U+FFFD collapsed into one.
     """
     value = F.col("value")
-    error = fr.frame_error(value)
-    ok = error.isNull()
-    return (raw
-            .withColumn("error", error)
-            .select(
-                *MESSAGE_KEY,
-                F.col("topic").alias("api_version"),
-                F.when(ok, fr.uuid_from_bytes(value)).alias("user_id"),
-                F.when(ok, fr.method_name(fr.method_code(value))).alias("method"),
-                F.when(ok, fr.collapse_replacements(fr.utf8_text(fr.path_bytes(value)))).alias("path"),
-                F.col("timestamp").alias("call_time"),
-                "error",
-                "key",
-                "value",
-                F.when(ok, fr.path_bytes(value)).alias("path_bytes"),
-            ))
-
-
-def distinct_messages(df: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset): overlapping dumps repeat identical rows.
-
-    Planned as a hash aggregate on the message key, so copies inside a map
-    task are dropped before the shuffle; the key is near-unique, so the
-    shuffle is balanced even when one user or partition is hot.
+    staged = (raw.withColumn("_m", fr.method_hex(value))
+              .withColumn("error", fr.frame_error(value, F.col("_m"))))
+    ok = F.col("error").isNull()
+    return staged.select(
+        *MESSAGE_KEY,
+        F.col("topic").alias("api_version"),
+        F.when(ok, fr.uuid_from_bytes(value)).alias("user_id"),
+        F.when(ok, fr.method_name(F.col("_m"))).alias("method"),
+        F.when(ok, fr.collapse_replacements(fr.utf8_text(fr.path_bytes(value)))).alias("path"),
+        F.col("timestamp").alias("call_time"),
+        "error",
+        "key",
+        "value",
+        F.when(ok, fr.path_bytes(value)).alias("path_bytes"),
+    )
+
+
+RAW_COLUMNS = [*MESSAGE_KEY, "timestamp", "key", "value"]
+
+
+def distinct_messages(raw: DataFrame) -> DataFrame:
+    """One row per (topic, partition, offset) of a raw dump.
+
+    Overlapping dumps repeat a message as identical rows, so the copies are
+    dropped with a hash aggregate over the raw columns, after one hash
+    shuffle on the message key. The shuffle carries compact raw bytes, the
+    aggregate needs no further exchange (the key partitioning clusters every
+    copy together), and decoding afterwards runs spread over all shuffle
+    partitions however the input files are split. The key is near-unique, so
+    partitions stay balanced even when one user or topic partition is hot.
     """
-    return df.dropDuplicates(MESSAGE_KEY)
+    return raw.select(*RAW_COLUMNS).repartition(*MESSAGE_KEY).distinct()
 
 
 def decode_frames(raw: DataFrame) -> DataFrame:
     """Decoded frames, one row per message, valid or not."""
-    return distinct_messages(decode(raw))
+    return decode(distinct_messages(raw))
 
 
 def valid_calls(decoded: DataFrame) -> DataFrame:

@@ -59,8 +59,9 @@ def out_of_order(messages: DataFrame, tolerance_seconds: int = 60) -> DataFrame:
 
 def duplicate_messages(messages: DataFrame) -> DataFrame:
     """Per topic: rows, distinct messages, repeated rows, null values, distinct values, repeated values."""
-    per_message = (messages.groupBy("topic", "partition", "offset")
-                   .agg(F.count(F.lit(1)).alias("_copies"), F.first("value").alias("value")))
+    # Copies of a message are identical rows, so grouping by the value too keeps one group per message.
+    per_message = (messages.groupBy("topic", "partition", "offset", "value")
+                   .agg(F.count(F.lit(1)).alias("_copies")))
     return (per_message.groupBy("topic")
             .agg(F.sum("_copies").alias("rows"),
                  F.count(F.lit(1)).alias("messages"),
@@ -74,7 +75,7 @@ def duplicate_messages(messages: DataFrame) -> DataFrame:
 
 def hourly_volume(messages: DataFrame) -> DataFrame:
     """Distinct messages, payload bytes and null values per (topic, hour of message timestamp)."""
-    one = messages.dropDuplicates([*PART, "offset"])
+    one = messages.select(*PART, "offset", "timestamp", "value").distinct()
     return (one.groupBy("topic", hour(F.col("timestamp")).alias("hour"))
             .agg(F.count(F.lit(1)).alias("messages"),
                  F.sum(F.coalesce(F.octet_length("value"), F.lit(0))).cast("long").alias("bytes"),

@@ -453,59 +453,69 @@ SELECT topic, partition, "offset", "timestamp", (epoch_us(m) - epoch_us("timesta
   FROM (SELECT DISTINCT ON (topic, partition, "offset") topic, partition, "offset", "timestamp" FROM api_frames))
 WHERE epoch_us(m) - epoch_us("timestamp") > 60000000"""
 
-# Query name -> statement, for every query with an exact SQL statement of its result.
-BY_QUERY = {
-    "decode_frames": DECODE_FRAMES,
-    "frame_error_summary": FRAME_ERROR_SUMMARY,
-    "tap_events": TAP_EVENTS,
-    "users_from_kv": USERS_FROM_KV,
-    "directory_quality": DIRECTORY_QUALITY,
-    "enrich_events": ENRICH_EVENTS,
-    "unmatched_events": UNMATCHED_EVENTS,
-    "route_events": ROUTE_EVENTS,
-    "enrich_keep_unmatched": ENRICH_KEEP_UNMATCHED,
-    "filter_role": FILTER_ROLE,
-    "route_outcome_counts": ROUTE_OUTCOME_COUNTS,
-    "directory_failure_impact": DIRECTORY_FAILURE_IMPACT,
-    "frame_alerts": FRAME_ALERTS,
-    "distinct_users_per_hour": DISTINCT_USERS_PER_HOUR,
-    "method_path_usage": METHOD_PATH_USAGE,
-    "user_call_totals": USER_CALL_TOTALS,
-    "path_anomalies": PATH_ANOMALIES,
-    "new_users_per_day": NEW_USERS_PER_DAY,
-    "calls_by_role_hour": CALLS_BY_ROLE_HOUR,
-    "version_usage_by_user": VERSION_USAGE_BY_USER,
-    "top_users_per_day": TOP_USERS_PER_DAY,
-    "unknown_user_report": UNKNOWN_USER_REPORT,
-    "enriched_from_json": ENRICHED_FROM_JSON,
-    "user_key_name": USER_KEY_NAME,
-    "tail_enriched": TAIL_ENRICHED,
-    "enriched_error_summary": ENRICHED_ERROR_SUMMARY,
-    "count_per_user": COUNT_PER_USER,
-    "rate_alerts": RATE_ALERTS,
-    "rate_alerts_by_role": RATE_ALERTS_BY_ROLE,
-    "rate_alerts_read_time": RATE_ALERTS_READ_TIME,
-    "rate_alerts_with_unmatched": RATE_ALERTS_WITH_UNMATCHED,
-    "write_alerts": WRITE_ALERTS,
-    "alerts_per_hour": ALERTS_PER_HOUR,
-    "alerts_with_user": ALERTS_WITH_USER,
-    "peak_window_per_user": PEAK_WINDOW_PER_USER,
-    "alert_episodes": ALERT_EPISODES,
-    "user_baseline_alerts": USER_BASELINE_ALERTS,
-    "late_messages": LATE_MESSAGES,
-    "arrival_delay_stats": ARRIVAL_DELAY_STATS,
-    "stale_enrichment": STALE_ENRICHMENT,
-    "read_users_csv": READ_USERS_CSV,
-    "upload_file_status": UPLOAD_FILE_STATUS,
-    "insert_if_absent": INSERT_IF_ABSENT,
-    "load_users": LOAD_USERS,
-    "load_report": LOAD_REPORT,
-    "directory_role_counts": DIRECTORY_ROLE_COUNTS,
-    "upload_conflicts": UPLOAD_CONFLICTS,
-    "offset_resets": OFFSET_RESETS,
-    "consumer_lag": CONSUMER_LAG,
-    "offset_gaps": OFFSET_GAPS,
-    "duplicate_messages": DUPLICATE_MESSAGES,
-    "hourly_topic_volume": HOURLY_TOPIC_VOLUME,
-    "out_of_order_frames": OUT_OF_ORDER_FRAMES,
-}
+ENCODE_FRAMES = _with(DECODED_CTE) + """
+SELECT api_version AS topic, partition, "offset",
+       unhex(replace(user_id, '-', '')) || unhex(CASE method WHEN 'Get' THEN '01' WHEN 'Post' THEN '02'
+                                                 WHEN 'Put' THEN '03' ELSE '04' END) || encode(path) AS value
+FROM calls"""
+
+
+def _csv_field(x: str) -> str:
+    return f"""CASE WHEN regexp_matches({x}, '[,"\\r\\n]') THEN '"' || replace({x}, '"', '""') || '"' ELSE {x} END"""
+
+
+USERS_TO_CSV = _with(ENTRIES_CTE) + f"""
+SELECT user_id, {_csv_field('user_id')} || ',' || {_csv_field('name')} || ',' || {_csv_field('email')} || ','
+       || {_csv_field('role')} AS line
+FROM dir_users"""
+
+USERS_TO_KV = _with(ENTRIES_CTE) + """
+SELECT 'user:{' || user_id || '}' AS key,
+       json_object('userId', user_id, 'name', name, 'email', email, 'role', role)::VARCHAR AS value
+FROM dir_users"""
+
+ENRICHED_TO_JSON = _with(PARSED_CTE) + """
+SELECT topic, partition, "offset",
+       json_object('apiUsageEvent', json_object('apiVersion', api_version, 'userId', user_id, 'method', method, 'path', path),
+                   'user', json_object('userId', user_user_id, 'name', name, 'email', email, 'role', role),
+                   'timestamp', epoch_ms(enriched_at))::VARCHAR AS value
+FROM pvalid"""
+
+ENRICH_BACKFILL = _with(DECODED_CTE, ENTRIES_CTE, ROUTED_CTE) + """
+SELECT topic, partition, "offset",
+       json_object('apiUsageEvent', json_object('apiVersion', api_version, 'userId', user_id, 'method', method, 'path', path),
+                   'user', json_object('userId', user_id, 'name', name, 'email', email, 'role', role),
+                   'timestamp', epoch_ms(enriched_at))::VARCHAR AS value
+FROM enriched"""
+
+READ_DIRECTORY = _with(DECODED_CTE, ENTRIES_CTE) + """
+SELECT * FROM dir_users WHERE user_id IN (SELECT user_id FROM calls)"""
+
+WRITE_DIRECTORY = _with(LINES_CTE, ENTRIES_CTE, _merged("vlines")) + "SELECT user_id, name, email, role FROM merged"
+
+REPROCESS_UNMATCHED = _with(DECODED_CTE, ENTRIES_CTE, ROUTED_CTE, LINES_CTE, """
+accepted AS (SELECT * FROM vlines WHERE upload_file NOT IN (SELECT upload_file FROM lines WHERE error IS NOT NULL))""",
+                            _merged("accepted")) + """
+SELECT r.topic, r.partition, r."offset", r.user_id, m.name, m.email, m.role, r.enriched_at
+FROM routed r JOIN merged m USING (user_id) WHERE r.status = 'no_user'"""
+
+RESUME_ENRICHMENT = _with(DECODED_CTE, ENTRIES_CTE) + """
+, points AS (
+  SELECT topic, partition, arg_max(next_offset, struct_pack(c := committed_at, o := next_offset)) AS resume_offset
+  FROM consumer_commits WHERE group_id = 'api-enricher' GROUP BY ALL
+), outcomes AS (
+  SELECT d.topic, d.partition, d."offset",
+         CASE WHEN d.error IS NOT NULL THEN 'rejected' WHEN e.user_id IS NULL THEN 'no_user'
+              WHEN e.error IS NOT NULL THEN 'failure' ELSE 'enriched' END AS outcome
+  FROM decoded d LEFT JOIN entries e USING (user_id)
+), parts AS (SELECT DISTINCT topic, partition FROM api_frames WHERE topic IN ('api-v1', 'api-v2'))
+SELECT p.topic, p.partition, pt.resume_offset,
+       count(o.outcome) AS messages,
+       count(*) FILTER (WHERE o.outcome = 'enriched') AS enriched,
+       count(*) FILTER (WHERE o.outcome = 'no_user') AS no_user,
+       count(*) FILTER (WHERE o.outcome = 'failure') AS failure,
+       count(*) FILTER (WHERE o.outcome = 'rejected') AS rejected
+FROM parts p LEFT JOIN points pt USING (topic, partition)
+LEFT JOIN outcomes o ON o.topic = p.topic AND o.partition = p.partition
+     AND (pt.resume_offset IS NULL OR o."offset" >= pt.resume_offset)
+GROUP BY ALL"""
