@@ -490,3 +490,111 @@ def out_of_order_frames(spark, base_dir):
 def hourly_topic_volume(spark, base_dir):
     """Messages and payload bytes per topic and hour."""
     return tl.hourly_volume(_all_messages(spark, base_dir))
+
+
+# ------------------------------------------------------------ streams over the dumped tables
+#
+# Each of these replays a dumped table through the streaming job, in a fresh
+# run folder under the shared checkpoint root, and returns what the job's
+# sink holds at the end.
+
+def _stream_run(spark, job):
+    root = sinks.run_folder(spark, job)
+    return root, f"{root}/checkpoint"
+
+
+def enrich_stream(spark, base_dir):
+    """The enricher over api_frames read as a stream; returns the enriched rows it published."""
+    from callwire.streaming import common, enricher
+    root, checkpoint = _stream_run(spark, "enrich_stream")
+    frames = common.table_stream(spark, base_dir, "api_frames")
+    enricher.start_enricher(frames, entries(spark, base_dir), f"{root}/out", checkpoint)
+    return spark.read.parquet(f"{root}/out/enriched").select(*en.ENRICHED_COLUMNS)
+
+
+def stream_route_counts(spark, base_dir):
+    """Running outcome totals per topic over api_frames read as a stream; the final totals."""
+    from callwire.streaming import common, enricher
+    root, checkpoint = _stream_run(spark, "stream_route_counts")
+    frames = common.table_stream(spark, base_dir, "api_frames")
+    enricher.start_route_totals(frames, entries(spark, base_dir), f"{root}/totals", checkpoint)
+    return spark.read.parquet(f"{root}/totals").select("topic", "outcome", "messages")
+
+
+def enrich_with_live_directory(spark, base_dir):
+    """Enrichment that re-reads the directory every micro-batch, after the uploads were loaded into it."""
+    from callwire.streaming import common, enricher
+    root, checkpoint = _stream_run(spark, "enrich_with_live_directory")
+    table = f"{root}/directory"
+    stored = entries(spark, base_dir)
+    added = load_users(spark, base_dir).where(F.col("source") == "upload").select(*dr.USER_COLUMNS)
+    sinks.append_users(spark, table, added, "uploads")
+
+    def current_entries():
+        return stored.unionByName(sinks.read_appended_users(spark, table).withColumn("error", F.lit(None).cast("string")))
+
+    frames = common.table_stream(spark, base_dir, "api_frames")
+    enricher.start_live_enricher(spark, frames, current_entries, f"{root}/out", checkpoint)
+    return spark.read.parquet(f"{root}/out/enriched").select(*en.ENRICHED_COLUMNS)
+
+
+def load_users_stream(spark, base_dir):
+    """The loader over upload files arriving as a stream; the directory after every file was applied."""
+    from callwire.schemas import USER_UPLOADS
+    from callwire.streaming import common, loader
+    root, checkpoint = _stream_run(spark, "load_users_stream")
+    uploads = common.table_stream(spark, base_dir, "user_uploads", schema=USER_UPLOADS)
+    stored = entries(spark, base_dir)
+    loader.start_loader(spark, uploads, stored, root, checkpoint)
+    return loader.loaded_directory(spark, stored, root)
+
+
+def _replay_and_close(spark, base_dir, job, start, clock_value=None):
+    """Replay enriched_messages through a windowed stream, then close its last windows with a clock row."""
+    from callwire.streaming import common
+    root, checkpoint = _stream_run(spark, job)
+    clock = f"{root}/clock"
+    spark.createDataFrame([], common.RAW_MESSAGE).write.mode("overwrite").parquet(clock)
+    source = (common.table_stream(spark, base_dir, "enriched_messages")
+              .unionByName(common.clock_stream(spark, clock)))
+    start(source, f"{root}/alerts", checkpoint)
+    common.close_windows(spark, clock, value=clock_value)
+    query = start(source, f"{root}/alerts", checkpoint)
+    return spark.read.parquet(f"{root}/alerts"), query
+
+
+def rate_alerts_stream(spark, base_dir, threshold: int = THRESHOLD, lateness_seconds: int = LATENESS_SECONDS):
+    """The counter as a stream: windows close by arrival time, calls arriving too late are dropped."""
+    from callwire.streaming import counter
+
+    def start(source, out, checkpoint):
+        return counter.start_rate_alerts(source, out, checkpoint, threshold=threshold,
+                                         lateness_seconds=lateness_seconds)
+
+    alerts, _ = _replay_and_close(spark, base_dir, "rate_alerts_stream", start)
+    return alerts.select(*rt.ALERT_COLUMNS)
+
+
+def rate_alerts_event_watermark(spark, base_dir, threshold: int = THRESHOLD, delay: str = "0 seconds"):
+    """Alerts from a stream whose watermark follows the largest enrichment time seen."""
+    from callwire.streaming import common, counter
+
+    def start(source, out, checkpoint):
+        return counter.start_event_time_alerts(source, out, checkpoint, threshold=threshold, delay=delay)
+
+    # The clock row must be a valid record to move an enrichment-time watermark; its lone call never alerts.
+    nobody = "00000000-0000-0000-0000-000000000000"
+    end_ms = int(common.END_OF_REPLAY.timestamp() * 1000)
+    clock_value = ('{"apiUsageEvent":{"apiVersion":"%s","userId":"%s","method":"Get","path":""},'
+                   '"user":{"userId":"%s","name":"","email":"","role":"User"},"timestamp":%d}'
+                   % (common.CLOCK_TOPIC, nobody, nobody, end_ms)).encode()
+    alerts, _ = _replay_and_close(spark, base_dir, "rate_alerts_event_watermark", start, clock_value)
+    return alerts.select(*rt.ALERT_COLUMNS)
+
+
+def tail_enriched_stream(spark, base_dir):
+    """The client over enriched_messages read as a stream; the lines it wrote."""
+    from callwire.streaming import common, counter
+    root, checkpoint = _stream_run(spark, "tail_enriched")
+    counter.start_tail(common.table_stream(spark, base_dir, "enriched_messages"), f"{root}/lines", checkpoint)
+    return spark.read.parquet(f"{root}/lines").select(*MESSAGE_KEY, "line", "error")

@@ -29,12 +29,15 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/callwire/{job}/{uuid.uuid4().hex}"
 
 
-def read_appended_users(spark: SparkSession, table: str) -> DataFrame:
+def read_appended_users(spark: SparkSession, table: str, exclude_batch: str | None = None) -> DataFrame:
     """Users appended to a directory table by earlier loads; a missing table reads as empty."""
     try:
-        return spark.read.parquet(table).select(*USER.fieldNames())
+        df = spark.read.parquet(table)
     except AnalysisException:
         return spark.createDataFrame([], USER)
+    if exclude_batch is not None:
+        df = df.where(F.col("load_batch") != exclude_batch)
+    return df.select(*USER.fieldNames())
 
 
 def append_users(spark: SparkSession, table: str, new_users: DataFrame, batch_id: str) -> None:

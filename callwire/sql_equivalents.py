@@ -519,3 +519,19 @@ FROM parts p LEFT JOIN points pt USING (topic, partition)
 LEFT JOIN outcomes o ON o.topic = p.topic AND o.partition = p.partition
      AND (pt.resume_offset IS NULL OR o."offset" >= pt.resume_offset)
 GROUP BY ALL"""
+
+# Streams replayed to the end give the batch results.
+ENRICH_STREAM = ENRICH_EVENTS
+LOAD_USERS_STREAM = LOAD_USERS
+TAIL_ENRICHED_STREAM = TAIL_ENRICHED
+
+STREAM_ROUTE_COUNTS = _with(DECODED_CTE, ENTRIES_CTE, ROUTED_CTE) + """
+SELECT topic, outcome, count(*) AS messages FROM (
+  SELECT topic, 'rejected' AS outcome FROM decoded WHERE error IS NOT NULL
+  UNION ALL SELECT topic, status FROM routed) GROUP BY ALL"""
+
+RATE_ALERTS_STREAM = _with(PARSED_CTE) + _WINDOWS.format(
+    t="enriched_at",
+    src="""(SELECT * FROM pvalid
+            WHERE epoch_us("timestamp") < epoch_us(enriched_at) // 30000000 * 30000000 + 40000000)""",
+    extra="") + " HAVING count(*) > 5"
