@@ -14,8 +14,22 @@ LIMIT_CONF = "callwire.broadcast.maxBytes"
 _FIXED_WIDTH = 16
 
 
+_measured: dict = {}
+
+
 def estimated_bytes(df: DataFrame) -> int:
-    """Upper estimate of the in-memory size of df: string and binary bytes plus a fixed width per column."""
+    """Upper estimate of the in-memory size of df: string and binary bytes plus a fixed width per column.
+
+    A measurement is reused for a DataFrame with the same plan over the same
+    input files; new or rewritten files change the key and are measured anew.
+    """
+    key = (df.semanticHash(), tuple(sorted(df.inputFiles())))
+    if key not in _measured:
+        _measured[key] = _measure(df)
+    return _measured[key]
+
+
+def _measure(df: DataFrame) -> int:
     parts = []
     for f in df.schema.fields:
         if isinstance(f.dataType, (T.StringType, T.BinaryType)):
