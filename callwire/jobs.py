@@ -273,7 +273,7 @@ def reprocess_unmatched(spark, base_dir):
     """After the loader runs, enrich again the calls that found no directory user before."""
     missed = en.unmatched(routed(spark, base_dir))
     loaded = load_users(spark, base_dir).select(*dr.USER_COLUMNS)
-    return (missed.join(loaded, "user_id")
+    return (missed.join(sized(loaded), "user_id")
             .select(*MESSAGE_KEY, "user_id", "name", "email", "role",
                     F.timestamp_millis(F.unix_millis("call_time")).alias("enriched_at")))
 
@@ -415,7 +415,7 @@ def alert_episodes(spark, base_dir):
 
 def alerts_with_user(spark, base_dir):
     """Rate alerts with the user's current directory details."""
-    return rate_alerts(spark, base_dir).join(users(spark, base_dir), "user_id", "left").select(
+    return rate_alerts(spark, base_dir).join(sized(users(spark, base_dir)), "user_id", "left").select(
         *rt.ALERT_COLUMNS, "name", "email", "role")
 
 
@@ -530,8 +530,7 @@ def enrich_with_live_directory(spark, base_dir):
     added = load_users(spark, base_dir).where(F.col("source") == "upload").select(*dr.USER_COLUMNS)
     sinks.append_users(spark, table, added, "uploads")
 
-    def current_entries():
-        return stored.unionByName(sinks.read_appended_users(spark, table).withColumn("error", F.lit(None).cast("string")))
+    current_entries = enricher.LiveDirectory(spark, stored, table)
 
     frames = common.table_stream(spark, base_dir, "api_frames")
     enricher.start_live_enricher(spark, frames, current_entries, f"{root}/out", checkpoint)

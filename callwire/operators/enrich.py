@@ -17,21 +17,25 @@ ENRICHED_COLUMNS = [*CALL_COLUMNS, "name", "email", "role", "enriched_at"]
 
 
 def route(calls: DataFrame, entries: DataFrame) -> DataFrame:
-    """Every valid call with its outcome: 'enriched', 'failure' (entry in error) or 'no_user'.
+    """Every call with its outcome: 'enriched', 'failure' (entry in error) or 'no_user'.
 
     `failure` holds the entry's error code for failures. The directory
     columns and `enriched_at`, the call time truncated to milliseconds (the
-    replay clock), are carried along.
+    replay clock), are carried along. Rejected frames may be passed too: they
+    have no user id, and get a per-message join key that matches no entry, so
+    they never pile up on one reducer when the join is a shuffle join.
     """
-    dim = entries.select("user_id", F.col("name"), F.col("email"), F.col("role"),
+    dim = entries.select(F.col("user_id").alias("_key"), F.col("name"), F.col("email"), F.col("role"),
                          F.col("error").alias("failure"), F.lit(True).alias("_entry"))
+    key = F.coalesce(F.col("user_id"), F.concat_ws(":", F.lit("~no-id"), "topic", "partition", "offset"))
     status = (F.when(F.col("_entry").isNull(), F.lit("no_user"))
               .when(F.col("failure").isNotNull(), F.lit("failure"))
               .otherwise(F.lit("enriched")))
-    return (calls.join(sized(dim), "user_id", "left")
+    return (calls.withColumn("_key", key)
+            .join(sized(dim), "_key", "left")
             .withColumn("status", status)
             .withColumn("enriched_at", to_millis(F.col("call_time")))
-            .drop("_entry"))
+            .drop("_entry", "_key"))
 
 
 def enriched(routed: DataFrame) -> DataFrame:

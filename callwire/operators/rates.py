@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from callwire.functions import text
 from callwire.functions.timecols import MICROS_PER_SECOND, hour, window_end, window_start
+from callwire.plans.lookup import sized
 from callwire.schemas import THRESHOLD, WINDOW_SECONDS
 
 ALERT_COLUMNS = ["window_start", "window_end", "user_id", "calls"]
@@ -81,6 +82,6 @@ def baseline_alerts(counts: DataFrame, min_windows: int = 10, sigmas: float = 3.
              .agg(F.count(F.lit(1)).alias("_n"), F.avg("calls").alias("_m"), F.stddev_pop("calls").alias("_s"))
              .where(F.col("_n") >= min_windows)
              .select("user_id", (F.col("_m") + sigmas * F.col("_s")).alias("baseline")))
-    return (counts.join(stats, "user_id")
+    return (counts.join(sized(stats), "user_id")
             .where(F.col("calls") > F.greatest(F.lit(float(floor)), F.col("baseline")))
             .select("window_start", "user_id", "calls", "baseline"))

@@ -134,7 +134,7 @@ def unknown_user_report(unmatched: DataFrame, uploaded_ids: DataFrame) -> DataFr
         _count().alias("calls"), F.min("call_time").alias("first_call"),
         F.max("call_time").alias("last_call"), F.count_distinct("api_version").alias("versions"))
     up = uploaded_ids.select("user_id").distinct().withColumn("uploaded", F.lit(True))
-    return (report.join(up, "user_id", "left")
+    return (report.join(sized(up), "user_id", "left")
             .select("user_id", "calls", "first_call", "last_call", "versions",
                     F.coalesce("uploaded", F.lit(False)).alias("uploaded")))
 

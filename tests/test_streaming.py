@@ -106,3 +106,27 @@ def test_event_time_stream_drops_rows_behind_the_watermark(spark, scratch):
     _drop(spark, src, [_message(20, A, 11, 101)] + [_message(30, B, 400, 400)])
     counter.start_event_time_alerts(stream, out, ck)
     assert _alerts(spark, out) == {(A, 0, 6)}
+
+
+def test_live_directory_sees_users_added_between_batches(spark, scratch):
+    from callwire.sources import sinks
+    uid = bytes.fromhex("ff0102030405460788090a0b0c0d0e0f")
+    user = "ff010203-0405-4607-8809-0a0b0c0d0e0f"
+    src, table = f"{scratch}/frames", f"{scratch}/directory"
+
+    def frame(offset):
+        return ("api-v1", 0, offset, EPOCH, 0, None, uid + b"\x01p")
+
+    _drop(spark, src, [frame(1)])
+    stored = dr.users_from_kv(spark.createDataFrame([], "key string, value string"))
+    live = enricher.LiveDirectory(spark, stored, table)
+    frames = spark.readStream.schema(RAW_MESSAGE).parquet(src)
+    enricher.start_live_enricher(spark, frames, live, f"{scratch}/out", f"{scratch}/ck")
+    assert spark.read.parquet(f"{scratch}/out/enriched").count() == 0
+    sinks.append_users(spark, table, spark.createDataFrame([(user, "Ann", "a@x", "User")],
+                                                           "user_id string, name string, email string, role string"),
+                       "late-load")
+    _drop(spark, src, [frame(2)])
+    enricher.start_live_enricher(spark, frames, live, f"{scratch}/out", f"{scratch}/ck")
+    assert [r.offset for r in spark.read.parquet(f"{scratch}/out/enriched").collect()] == [2]
+    assert sorted(r.offset for r in spark.read.parquet(f"{scratch}/out/no_user").collect()) == [1]
