@@ -509,7 +509,7 @@ def enrich_stream(spark, base_dir):
     root, checkpoint = _stream_run(spark, "enrich_stream")
     frames = common.table_stream(spark, base_dir, "api_frames")
     enricher.start_enricher(frames, entries(spark, base_dir), f"{root}/out", checkpoint)
-    return spark.read.parquet(f"{root}/out/enriched").select(*en.ENRICHED_COLUMNS)
+    return enricher.published_calls(spark, f"{root}/out", "enriched").select(*en.ENRICHED_COLUMNS)
 
 
 def stream_route_counts(spark, base_dir):
@@ -534,7 +534,7 @@ def enrich_with_live_directory(spark, base_dir):
 
     frames = common.table_stream(spark, base_dir, "api_frames")
     enricher.start_live_enricher(spark, frames, current_entries, f"{root}/out", checkpoint)
-    return spark.read.parquet(f"{root}/out/enriched").select(*en.ENRICHED_COLUMNS)
+    return enricher.published_calls(spark, f"{root}/out", "enriched").select(*en.ENRICHED_COLUMNS)
 
 
 def load_users_stream(spark, base_dir):
@@ -549,15 +549,18 @@ def load_users_stream(spark, base_dir):
 
 
 def _replay_and_close(spark, base_dir, job, start, clock_value=None):
-    """Replay enriched_messages through a windowed stream, then close its last windows with a clock row."""
+    """Replay enriched_messages through a windowed stream that ends with a clock row closing its last windows.
+
+    The clock file is written after the dump it follows, and the file source
+    takes files oldest first, so the clock row comes with the replay's last
+    micro-batch and moves the watermark only once every message was counted.
+    """
     from callwire.streaming import common
     root, checkpoint = _stream_run(spark, job)
     clock = f"{root}/clock"
-    spark.createDataFrame([], common.RAW_MESSAGE).write.mode("overwrite").parquet(clock)
+    common.close_windows(spark, clock, value=clock_value)
     source = (common.table_stream(spark, base_dir, "enriched_messages")
               .unionByName(common.clock_stream(spark, clock)))
-    start(source, f"{root}/alerts", checkpoint)
-    common.close_windows(spark, clock, value=clock_value)
     query = start(source, f"{root}/alerts", checkpoint)
     return spark.read.parquet(f"{root}/alerts"), query
 

@@ -78,16 +78,17 @@ def test_enricher_stream_equals_batch_and_restart_adds_nothing(spark, small, scr
     frames = common.table_stream(spark, small, "api_frames")
     for _ in range(2):
         enricher.start_enricher(frames, entries, f"{scratch}/out", f"{scratch}/ck")
-    streamed = spark.read.parquet(f"{scratch}/out/enriched").drop("batch_id")
+    out = f"{scratch}/out"
     batch = jobs.enrich_events(spark, small)
-    assert sorted(streamed.collect()) == sorted(batch.select(*streamed.columns).collect())
-    outcomes = sum(spark.read.parquet(f"{scratch}/out/{name}").count()
-                   for name in ("enriched", "no_user", "failures", "rejected"))
+    streamed = enricher.published_calls(spark, out, "enriched").select(*batch.columns)
+    assert sorted(streamed.collect()) == sorted(batch.collect())
+    counts = {name: enricher.published_calls(spark, out, name).count()
+              for name in ("enriched", "no_user", "failure", "rejected")}
     distinct = tb.read_frames(spark, small).select("topic", "partition", "offset").distinct().count()
-    assert outcomes == distinct
-    taps = spark.read.text(f"{scratch}/out/tap")
-    assert taps.count() == batch.count() + spark.read.parquet(f"{scratch}/out/no_user").count() + \
-        spark.read.parquet(f"{scratch}/out/failures").count()
+    assert sum(counts.values()) == distinct
+    assert spark.read.parquet(f"{out}/values").count() == counts["enriched"]
+    taps = spark.read.text(f"{out}/tap")
+    assert taps.count() == counts["enriched"] + counts["no_user"] + counts["failure"]
     assert taps.where(~F.col("value").startswith("Original message: KV{")).count() == 0
 
 
@@ -122,11 +123,11 @@ def test_live_directory_sees_users_added_between_batches(spark, scratch):
     live = enricher.LiveDirectory(spark, stored, table)
     frames = spark.readStream.schema(RAW_MESSAGE).parquet(src)
     enricher.start_live_enricher(spark, frames, live, f"{scratch}/out", f"{scratch}/ck")
-    assert spark.read.parquet(f"{scratch}/out/enriched").count() == 0
+    assert enricher.published_calls(spark, f"{scratch}/out", "enriched").count() == 0
     sinks.append_users(spark, table, spark.createDataFrame([(user, "Ann", "a@x", "User")],
                                                            "user_id string, name string, email string, role string"),
                        "late-load")
     _drop(spark, src, [frame(2)])
     enricher.start_live_enricher(spark, frames, live, f"{scratch}/out", f"{scratch}/ck")
-    assert [r.offset for r in spark.read.parquet(f"{scratch}/out/enriched").collect()] == [2]
-    assert sorted(r.offset for r in spark.read.parquet(f"{scratch}/out/no_user").collect()) == [1]
+    assert [r.offset for r in enricher.published_calls(spark, f"{scratch}/out", "enriched").collect()] == [2]
+    assert [r.offset for r in enricher.published_calls(spark, f"{scratch}/out", "no_user").collect()] == [1]
