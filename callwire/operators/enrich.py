@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from callwire.functions import text
 from callwire.functions.timecols import to_millis
-from callwire.plans.lookup import sized
+from callwire.plans.lookup import lookup_join
 from callwire.schemas import MESSAGE_KEY
 
 CALL_COLUMNS = [*MESSAGE_KEY, "api_version", "user_id", "method", "path"]
@@ -31,8 +31,7 @@ def route(calls: DataFrame, entries: DataFrame) -> DataFrame:
     status = (F.when(F.col("_entry").isNull(), F.lit("no_user"))
               .when(F.col("failure").isNotNull(), F.lit("failure"))
               .otherwise(F.lit("enriched")))
-    return (calls.withColumn("_key", key)
-            .join(sized(dim), "_key", "left")
+    return (lookup_join(calls.withColumn("_key", key), dim, "_key", "left", salt_by=MESSAGE_KEY)
             .withColumn("status", status)
             .withColumn("enriched_at", to_millis(F.col("call_time")))
             .drop("_entry", "_key"))

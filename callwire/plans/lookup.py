@@ -48,11 +48,36 @@ def limit_bytes(df: DataFrame) -> int:
     return int(conf) if conf else DEFAULT_LIMIT_BYTES
 
 
+def fits(dim: DataFrame, max_bytes: int | None = None) -> bool:
+    limit = limit_bytes(dim) if max_bytes is None else max_bytes
+    return estimated_bytes(dim) <= limit
+
+
 def sized(dim: DataFrame, max_bytes: int | None = None) -> DataFrame:
     """dim with a broadcast hint when its measured size is within the limit, else dim unchanged."""
-    limit = limit_bytes(dim) if max_bytes is None else max_bytes
-    return F.broadcast(dim) if estimated_bytes(dim) <= limit else dim
+    return F.broadcast(dim) if fits(dim, max_bytes) else dim
 
 
-def lookup_join(facts: DataFrame, dim: DataFrame, on, how: str = "inner", max_bytes: int | None = None) -> DataFrame:
-    return facts.join(sized(dim, max_bytes), on, how)
+SALTS_CONF = "callwire.join.salts"
+DEFAULT_SALTS = 32
+
+
+def lookup_join(facts: DataFrame, dim: DataFrame, key: str, how: str = "left",
+                salt_by=None, max_bytes: int | None = None) -> DataFrame:
+    """Join facts to a dimension on `key`: broadcast when it fits, else a shuffle join that survives hot keys.
+
+    Batch plans rely on adaptive execution to split a skewed partition. A
+    streaming plan has no such split, so there the join is salted: each fact
+    row takes a salt from a hash of `salt_by` (its own unique columns), and
+    the dimension is repeated once per salt, spreading a hot key's rows over
+    `callwire.join.salts` tasks.
+    """
+    if fits(dim, max_bytes):
+        return facts.join(F.broadcast(dim), key, how)
+    if not facts.isStreaming or not salt_by:
+        return facts.join(dim, key, how)
+    conf = facts.sparkSession.conf.get(SALTS_CONF, None)
+    salts = int(conf) if conf else DEFAULT_SALTS
+    salted_facts = facts.withColumn("_salt", F.pmod(F.xxhash64(*salt_by), F.lit(salts)))
+    salted_dim = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)).cast("array<bigint>")))
+    return salted_facts.join(salted_dim, [key, "_salt"], how).drop("_salt")

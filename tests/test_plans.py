@@ -56,3 +56,23 @@ def test_window_count_has_two_shuffles(spark, small):
     final = _plan(df).split("== Initial Plan ==")[0]
     assert final.count("partial_count") == 1
     assert final.count("Exchange hashpartitioning") == 2
+
+
+def test_stream_join_over_the_limit_is_salted(spark, small, scratch):
+    from callwire.operators import directory as dr
+    from callwire.sources import tables as tb
+    from callwire.streaming import common, enricher
+    entries = dr.users_from_kv(tb.read_user_store(spark, small))
+    frames = common.table_stream(spark, small, "api_frames")
+    spark.conf.set("callwire.broadcast.maxBytes", "0")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        routed = enricher.routed_stream(frames, entries)
+        assert "_salt" in routed._jdf.queryExecution().analyzed().toString()
+        enricher.start_enricher(frames, entries, f"{scratch}/out", f"{scratch}/ck")
+    finally:
+        spark.conf.unset("callwire.broadcast.maxBytes")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    batch = jobs.enrich_events(spark, small)
+    streamed = enricher.published_calls(spark, f"{scratch}/out", "enriched").select(*batch.columns)
+    assert sorted(streamed.collect()) == sorted(batch.collect())
