@@ -9,7 +9,7 @@ from pyspark.sql import Column, functions as F
 
 from callwire.schemas import METHOD_CODES
 
-REPLACEMENT = "�"
+REPLACEMENT = "\ufffd"
 
 
 def uuid_from_bytes(raw: Column) -> Column:

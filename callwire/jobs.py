@@ -402,9 +402,10 @@ def frame_alerts(spark, base_dir, threshold: int = THRESHOLD, seconds: int = WIN
     return rt.over_threshold(rt.window_counts(enriched_calls(spark, base_dir), "enriched_at", seconds), threshold)
 
 
-def write_alerts(spark, base_dir):
-    """Each rate alert as the counter's text line, also written to a text folder."""
+def write_alerts(spark, base_dir, folder: str | None = None):
+    """Each rate alert as the counter's text line, written to a text folder; returns the lines."""
     lines = rt.alert_lines(rate_alerts(spark, base_dir))
+    sinks.write_lines(lines, folder or sinks.run_folder(spark, "write_alerts"))
     return lines
 
 

@@ -141,3 +141,14 @@ def test_role_counts_list_every_role(spark):
     roles = spark.createDataFrame([("SuperUser",), ("Moderator",), ("User",)], "role string")
     got = {r.role: (r.users, r.uploaded) for r in dr.role_counts(directory, roles).collect()}
     assert got == {"SuperUser": (0, 0), "Moderator": (0, 0), "User": (1, 1)}
+
+
+def test_csv_files_start_with_the_header_and_keep_quoting(spark, scratch):
+    import glob
+    store = _store(spark, [(f"user:{{{A}}}", _user(A, name='Lee, "Jr."')), (f"user:{{{B}}}", _user(B, name="Bo"))])
+    lines = dr.users_to_csv(dr.valid_users(dr.users_from_kv(store)))
+    sinks.write_csv_files(lines.coalesce(1), f"{scratch}/csv", header="UUID,Name,Email,Role")
+    [path] = glob.glob(f"{scratch}/csv/*.csv")
+    text = open(path, encoding="utf-8").read().splitlines()
+    assert text[0] == "UUID,Name,Email,Role"
+    assert sorted(text[1:]) == sorted([f'{A},"Lee, ""Jr.""",e@x,User', f"{B},Bo,e@x,User"])
