@@ -58,3 +58,22 @@ def test_second_write_adds_nothing(spark, odd, scratch):
     second = sorted(jobs.write_directory(spark, odd, table=table).collect())
     assert first == second
     assert len(first) == len({r.user_id for r in first})
+
+
+def test_arrival_delay_quantiles_are_the_lower_quantiles(spark, medium):
+    import math
+    rows = jobs.parsed_valid(spark, medium, keep_unmatched=True).select(
+        F.date_trunc("hour", "enriched_at").alias("hour"),
+        (F.unix_millis("timestamp") - F.unix_millis("enriched_at")).alias("d")).collect()
+    by_hour = {}
+    for r in rows:
+        by_hour.setdefault(r.hour, []).append(r.d)
+    got = {r.hour: r for r in jobs.arrival_delay_stats(spark, medium).collect()}
+    assert got.keys() == by_hour.keys()
+    for hour, delays in by_hour.items():
+        delays.sort()
+        n = len(delays)
+        # The smallest delay with at least p * n delays at or below it.
+        expect = [delays[max(1, math.ceil(p * n)) - 1] for p in (0.5, 0.99)]
+        assert [got[hour].p50_ms, got[hour].p99_ms] == expect
+        assert (got[hour].messages, got[hour].max_ms) == (n, delays[-1])
