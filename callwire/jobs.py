@@ -518,8 +518,8 @@ def stream_route_counts(spark, base_dir):
     from callwire.streaming import common, enricher
     root, checkpoint = _stream_run(spark, "stream_route_counts")
     frames = common.table_stream(spark, base_dir, "api_frames")
-    enricher.start_route_totals(frames, entries(spark, base_dir), f"{root}/totals", checkpoint)
-    return spark.read.parquet(f"{root}/totals").select("topic", "outcome", "messages")
+    enricher.start_route_totals(frames, entries(spark, base_dir), f"{root}/out", checkpoint)
+    return enricher.latest_totals(spark, f"{root}/out").select("topic", "outcome", "messages")
 
 
 def enrich_with_live_directory(spark, base_dir):

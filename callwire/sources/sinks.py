@@ -40,39 +40,56 @@ def read_appended_users(spark: SparkSession, table: str, exclude_batch: str | No
     return df.select(*USER.fieldNames())
 
 
+def append_new(df: DataFrame, folder: str, keys, partition_by=None) -> None:
+    """Append the rows of df whose keys are not in `folder` yet.
+
+    A rerun, or a micro-batch replayed after a failure, finds its rows
+    already there and appends nothing; nothing is ever deleted or replaced.
+    """
+    try:
+        existing = df.sparkSession.read.parquet(folder).select(*keys)
+        df = df.join(existing, list(keys), "left_anti")
+    except AnalysisException:
+        pass
+    writer = df.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(folder)
+
+
 def append_users(spark: SparkSession, table: str, new_users: DataFrame, batch_id: str) -> None:
-    """Append users to the directory table as partition load_batch=<batch_id>.
+    """Append users to the directory table under partition load_batch=<batch_id>.
 
-    Users already in the table under another batch are skipped, so a stored
-    user is never rewritten; the batch's own partition is replaced, so writing
-    the same batch again is a no-op. One writer at a time per table.
+    Users already in the table (from any batch) are skipped, so a stored
+    user is never rewritten and writing the same batch again adds nothing.
+    One writer at a time per table.
     """
     try:
-        earlier = (spark.read.parquet(table).where(F.col("load_batch") != batch_id).select("user_id"))
+        earlier = spark.read.parquet(table).select("user_id")
         new_users = new_users.join(earlier, "user_id", "left_anti")
     except AnalysisException:
         pass
     (new_users.select(*USER.fieldNames())
-     .write.mode("overwrite").parquet(f"{table.rstrip('/')}/load_batch={batch_id}"))
+     .write.mode("append").parquet(f"{table.rstrip('/')}/load_batch={batch_id}"))
 
 
-def write_values(df: DataFrame, folder: str) -> None:
-    """Keyless message values (plus their source position) to a folder; a rerun replaces it."""
-    df.write.mode("overwrite").parquet(folder)
+def write_values(df: DataFrame, folder: str, keys=("topic", "partition", "offset")) -> None:
+    """Keyless message values with their source position; a rerun over the same input writes nothing twice."""
+    append_new(df, folder, keys)
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:
-    """Text lines, one file per partition; a rerun replaces the folder."""
-    lines.select(F.col("line").alias("value")).write.mode("overwrite").text(folder)
+    """Text lines, one file per partition, into a new folder."""
+    lines.select(F.col("line").alias("value")).write.mode("errorifexists").text(folder)
 
 
 def write_csv_files(lines: DataFrame, folder: str, header: str) -> None:
-    """Upload-format CSV files: each partition becomes a file that starts with the header line.
+    """Upload-format CSV files in a new folder: each partition becomes a file that starts with the header line.
 
     The header is written by the CSV writer itself, so no file is ever
     assembled on one task; each line is already quoted CSV text.
     """
     (lines.select(F.col("line").alias(header))
-     .write.mode("overwrite")
+     .write.mode("errorifexists")
      .option("header", True).option("sep", "\u0001").option("quote", "\u0000").option("escape", "\u0000")
      .csv(folder))

@@ -29,14 +29,14 @@ def apply_upload_batch(spark: SparkSession, batch: DataFrame, entries: DataFrame
     uploads = batch.join(_processed_files(spark, root), "upload_file", "left_anti").persist()
     try:
         status = dr.file_status(uploads)
-        sinks.write_values(status.where(~F.col("accepted")), f"{root}/rejected/batch_id={batch_id}")
+        sinks.append_new(status.where(~F.col("accepted")), f"{root}/rejected", ["upload_file"])
         lines = dr.read_users_csv(uploads)
         earlier = sinks.read_appended_users(spark, f"{root}/directory", exclude_batch=f"b{batch_id}")
         known = entries.select("user_id").unionByName(earlier.select("user_id"))
         new_users = (dr.first_lines(dr.accepted_lines(lines))
                      .join(known, "user_id", "left_anti").select(*dr.USER_COLUMNS))
         sinks.append_users(spark, f"{root}/directory", new_users, f"b{batch_id}")
-        sinks.write_values(status.select("upload_file"), f"{root}/processed/batch_id={batch_id}")
+        sinks.append_new(status.select("upload_file"), f"{root}/processed", ["upload_file"])
     finally:
         uploads.unpersist()
 

@@ -77,3 +77,10 @@ def test_arrival_delay_quantiles_are_the_lower_quantiles(spark, medium):
         expect = [delays[max(1, math.ceil(p * n)) - 1] for p in (0.5, 0.99)]
         assert [got[hour].p50_ms, got[hour].p99_ms] == expect
         assert (got[hour].messages, got[hour].max_ms) == (n, delays[-1])
+
+
+def test_backfill_rerun_writes_no_duplicate(spark, small, scratch):
+    folder = f"{scratch}/backfill"
+    first = jobs.enrich_backfill(spark, small, folder=folder).count()
+    again = jobs.enrich_backfill(spark, small, folder=folder)
+    assert again.count() == first == again.select("topic", "partition", "offset").distinct().count()

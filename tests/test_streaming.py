@@ -87,9 +87,9 @@ def test_enricher_stream_equals_batch_and_restart_adds_nothing(spark, small, scr
     distinct = tb.read_frames(spark, small).select("topic", "partition", "offset").distinct().count()
     assert sum(counts.values()) == distinct
     assert spark.read.parquet(f"{out}/values").count() == counts["enriched"]
-    taps = spark.read.text(f"{out}/tap")
+    taps = spark.read.parquet(f"{out}/tap")
     assert taps.count() == counts["enriched"] + counts["no_user"] + counts["failure"]
-    assert taps.where(~F.col("value").startswith("Original message: KV{")).count() == 0
+    assert taps.where(~F.col("line").startswith("Original message: KV{")).count() == 0
 
 
 def test_loader_stream_equals_batch_loader(spark, small):
