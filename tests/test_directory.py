@@ -7,6 +7,7 @@ from callwire.operators import directory as dr
 from callwire.schemas import USER_STORE, USER_UPLOADS
 from callwire.sources import sinks
 
+# Made-up user ids, names and store values for the tests.
 A = "0a0969e5-5d24-478c-a249-73dca2022e77"
 B = "4c3e06e2-9d8c-4a45-be3f-18dac5362c7c"
 C = "1322d8fb-069c-4fc7-a0fe-ae57a56643fd"

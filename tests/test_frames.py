@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from callwire.operators import frames as fm
 from callwire.schemas import RAW_MESSAGE
 
+# Made-up frames for the tests, including deliberately malformed ones.
 ID = bytes.fromhex("ff0102030405460788090a0b0c0d0e0f")
 ID_TEXT = "ff010203-0405-4607-8809-0a0b0c0d0e0f"
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
