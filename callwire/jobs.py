@@ -181,6 +181,11 @@ def load_users(spark, base_dir):
     return dr.load_users(upload_lines(spark, base_dir), entries(spark, base_dir))
 
 
+def upload_file_additions(spark, base_dir):
+    """Per upload file, whether the loader accepts it and how many users it adds to the directory."""
+    return dr.file_additions(tb.read_uploads(spark, base_dir), entries(spark, base_dir))
+
+
 def upload_conflicts(spark, base_dir):
     """User ids whose uploaded details disagree with each other or with the store."""
     return dr.upload_conflicts(upload_lines(spark, base_dir), entries(spark, base_dir))

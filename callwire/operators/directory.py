@@ -176,6 +176,22 @@ def load_users(lines: DataFrame, entries: DataFrame) -> DataFrame:
     return insert_if_absent(accepted_lines(lines), entries)
 
 
+def file_additions(uploads: DataFrame, entries: DataFrame) -> DataFrame:
+    """Per upload file: its status under the loader's rule and how many users the loader added from it.
+
+    A user is added from the file holding its first accepted line, unless the
+    store already holds a key for it.
+    """
+    lines = read_users_csv(uploads)
+    stored_ids = entries.select("user_id")
+    added = (first_lines(accepted_lines(lines))
+             .join(sized(stored_ids), "user_id", "left_anti")
+             .groupBy("upload_file").agg(F.count(F.lit(1)).alias("added")))
+    return (file_status(uploads).join(added, "upload_file", "left")
+            .select("upload_file", "file_modified", "accepted", "lines", "bad_lines",
+                    F.coalesce("added", F.lit(0)).alias("added")))
+
+
 def upload_conflicts(lines: DataFrame, entries: DataFrame) -> DataFrame:
     """User ids whose uploaded (name, email, role) disagree among lines or with the stored entry."""
     valid = valid_lines(lines)

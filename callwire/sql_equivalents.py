@@ -535,3 +535,17 @@ RATE_ALERTS_STREAM = _with(PARSED_CTE) + _WINDOWS.format(
     src="""(SELECT * FROM pvalid
             WHERE epoch_us("timestamp") < epoch_us(enriched_at) // 30000000 * 30000000 + 40000000)""",
     extra="") + " HAVING count(*) > 5"
+
+UPLOAD_FILE_ADDITIONS = _with(LINES_CTE, ENTRIES_CTE, """
+accepted AS (SELECT * FROM vlines WHERE upload_file NOT IN (SELECT upload_file FROM lines WHERE error IS NOT NULL))""",
+                              _merged("accepted")) + """
+, winners AS (
+  SELECT user_id, arg_min(upload_file, struct_pack(m := file_modified, f := upload_file, n := line_no)) AS upload_file
+  FROM accepted GROUP BY user_id
+)
+SELECT f.upload_file, f.file_modified, coalesce(s.bad_lines, 0) = 0 AS accepted, coalesce(s.lines, 0) AS lines,
+       coalesce(s.bad_lines, 0) AS bad_lines,
+       (SELECT count(*) FROM winners w JOIN merged m USING (user_id)
+        WHERE m.source = 'upload' AND w.upload_file = f.upload_file) AS added
+FROM (SELECT upload_file, max(file_modified) AS file_modified FROM user_uploads GROUP BY ALL) f
+LEFT JOIN (SELECT upload_file, count(*) AS lines, count(error) AS bad_lines FROM lines GROUP BY ALL) s USING (upload_file)"""

@@ -84,3 +84,9 @@ def test_backfill_rerun_writes_no_duplicate(spark, small, scratch):
     first = jobs.enrich_backfill(spark, small, folder=folder).count()
     again = jobs.enrich_backfill(spark, small, folder=folder)
     assert again.count() == first == again.select("topic", "partition", "offset").distinct().count()
+
+
+def test_file_additions_sum_to_the_loaded_users(spark, odd):
+    added = jobs.upload_file_additions(spark, odd).agg(F.sum("added")).first()[0]
+    assert added == jobs.load_users(spark, odd).where("source = 'upload'").count()
+    assert jobs.upload_file_additions(spark, odd).where("NOT accepted AND added > 0").count() == 0
