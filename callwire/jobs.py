@@ -555,18 +555,20 @@ def load_users_stream(spark, base_dir):
 
 
 def _replay_and_close(spark, base_dir, job, start, clock_value=None):
-    """Replay enriched_messages through a windowed stream that ends with a clock row closing its last windows.
+    """Replay enriched_messages through a windowed stream, then close its last windows with a clock row.
 
-    The clock file is written after the dump it follows, and the file source
-    takes files oldest first, so the clock row comes with the replay's last
-    micro-batch and moves the watermark only once every message was counted.
+    The replay first drains the dump; only then is the clock row written and
+    the query resumed from its checkpoint, so the clock cannot overtake any
+    message however the replay is split into micro-batches.
     """
     from callwire.streaming import common
     root, checkpoint = _stream_run(spark, job)
     clock = f"{root}/clock"
-    common.close_windows(spark, clock, value=clock_value)
+    spark.createDataFrame([], common.RAW_MESSAGE).coalesce(1).write.mode("errorifexists").parquet(clock)
     source = (common.table_stream(spark, base_dir, "enriched_messages")
               .unionByName(common.clock_stream(spark, clock)))
+    start(source, f"{root}/alerts", checkpoint)
+    common.close_windows(spark, clock, value=clock_value)
     query = start(source, f"{root}/alerts", checkpoint)
     return spark.read.parquet(f"{root}/alerts"), query
 
