@@ -76,3 +76,8 @@ def test_stream_join_over_the_limit_is_salted(spark, small, scratch):
     batch = jobs.enrich_events(spark, small)
     streamed = enricher.published_calls(spark, f"{scratch}/out", "enriched").select(*batch.columns)
     assert sorted(streamed.collect()) == sorted(batch.collect())
+
+
+@pytest.mark.parametrize("name", ["top_paths_per_hour", "top_users_per_day"])
+def test_top_k_limits_before_the_shuffle(spark, small, name):
+    assert _plan(getattr(jobs, name)(spark, small)).count("WindowGroupLimit") == 2
