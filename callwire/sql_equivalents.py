@@ -30,7 +30,8 @@ _UUID_RE = "^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-f
 
 DECODED_CTE = f"""
 frame_msg AS (
-  SELECT DISTINCT ON (topic, partition, "offset") topic, partition, "offset", "timestamp", key, value
+  SELECT DISTINCT ON (topic, partition, "offset") topic, partition, "offset",
+         "timestamp" AT TIME ZONE 'UTC' AS "timestamp", key, value
   FROM api_frames WHERE topic IN ('api-v1', 'api-v2')
 ), frame_chk AS (
   SELECT *, CASE WHEN value IS NULL THEN 'null_payload'
@@ -105,8 +106,8 @@ def _parsed_cte(keep_unmatched: bool) -> str:
               f"THEN try_cast(json_extract_string(txt, '$.timestamp') AS BIGINT) END")
     return f"""
 enr_msg AS (
-  SELECT DISTINCT ON (topic, partition, "offset") topic, partition, "offset", "timestamp", key,
-         try(decode(value)) AS raw_txt
+  SELECT DISTINCT ON (topic, partition, "offset") topic, partition, "offset",
+         "timestamp" AT TIME ZONE 'UTC' AS "timestamp", key, try(decode(value)) AS raw_txt
   FROM enriched_messages
 ), enr_json AS (
   SELECT *, CASE WHEN json_valid(raw_txt) THEN raw_txt END AS txt FROM enr_msg
@@ -148,7 +149,7 @@ PARSED_KEEP_CTE = _parsed_cte(True)
 _CSV_FIELD = '"(?:[^"]|"")*"|[^",]*'
 LINES_CTE = f"""
 up_lines AS (
-  SELECT upload_file, line_no, file_modified, regexp_replace(line, '\\r$', '') AS ln
+  SELECT upload_file, line_no, file_modified AT TIME ZONE 'UTC' AS file_modified, regexp_replace(line, '\\r$', '') AS ln
   FROM user_uploads WHERE line_no <> 1
 ), up_split AS (
   SELECT *, regexp_full_match(ln, '(?:{_CSV_FIELD})(?:,(?:{_CSV_FIELD}))*') AS wf,
@@ -374,7 +375,7 @@ SELECT upload_file, line_no, user_id, name, email, role, error FROM lines"""
 UPLOAD_FILE_STATUS = _with(LINES_CTE) + """
 SELECT f.upload_file, f.file_modified, coalesce(s.lines, 0) AS lines, coalesce(s.bad_lines, 0) AS bad_lines,
        coalesce(s.bad_lines, 0) = 0 AS accepted, s.first_error_line, s.first_error
-FROM (SELECT upload_file, max(file_modified) AS file_modified FROM user_uploads GROUP BY ALL) f
+FROM (SELECT upload_file, max(file_modified) AT TIME ZONE 'UTC' AS file_modified FROM user_uploads GROUP BY ALL) f
 LEFT JOIN (SELECT upload_file, count(*) AS lines, count(error) AS bad_lines,
                   min(line_no) FILTER (WHERE error IS NOT NULL) AS first_error_line,
                   arg_min(error, line_no) FILTER (WHERE error IS NOT NULL) AS first_error
@@ -407,14 +408,15 @@ SELECT s.*, m.name AS kept_name, m.email AS kept_email, m.role AS kept_role FROM
 OFFSET_RESETS = """
 SELECT group_id, topic, partition, committed_at, next_offset, previous_offset, previous_offset - next_offset AS rewind FROM (
   SELECT *, lag(next_offset) OVER (PARTITION BY group_id, topic, partition ORDER BY committed_at, next_offset) AS previous_offset
-  FROM (SELECT DISTINCT group_id, topic, partition, committed_at, next_offset FROM consumer_commits))
+  FROM (SELECT DISTINCT group_id, topic, partition, committed_at AT TIME ZONE 'UTC' AS committed_at, next_offset
+        FROM consumer_commits))
 WHERE next_offset < previous_offset"""
 
 CONSUMER_LAG = """
 WITH latest AS (
   SELECT group_id, topic, partition,
          arg_max(next_offset, struct_pack(c := committed_at, o := next_offset)) AS committed_offset,
-         max(committed_at) AS committed_at
+         max(committed_at) AT TIME ZONE 'UTC' AS committed_at
   FROM consumer_commits GROUP BY ALL
 ), ends AS (
   SELECT topic, partition, max("offset") + 1 AS log_end FROM (
@@ -424,8 +426,8 @@ WITH latest AS (
 SELECT l.group_id, l.topic, l.partition, l.committed_offset, l.committed_at, e.log_end, e.log_end - l.committed_offset AS lag
 FROM latest l LEFT JOIN ends e USING (topic, partition)"""
 
-_ALL_MESSAGES = """(SELECT topic, partition, "offset", "timestamp", value FROM api_frames
-  UNION ALL SELECT topic, partition, "offset", "timestamp", value FROM enriched_messages)"""
+_ALL_MESSAGES = """(SELECT topic, partition, "offset", "timestamp" AT TIME ZONE 'UTC' AS "timestamp", value FROM api_frames
+  UNION ALL SELECT topic, partition, "offset", "timestamp" AT TIME ZONE 'UTC', value FROM enriched_messages)"""
 
 OFFSET_GAPS = f"""
 SELECT topic, partition, prev + 1 AS gap_start, "offset" - 1 AS gap_end, "offset" - prev - 1 AS missing FROM (
@@ -450,7 +452,8 @@ OUT_OF_ORDER_FRAMES = """
 SELECT topic, partition, "offset", "timestamp", (epoch_us(m) - epoch_us("timestamp")) / 1e6 AS lag_seconds FROM (
   SELECT *, max("timestamp") OVER (PARTITION BY topic, partition ORDER BY "offset"
                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m
-  FROM (SELECT DISTINCT ON (topic, partition, "offset") topic, partition, "offset", "timestamp" FROM api_frames))
+  FROM (SELECT DISTINCT ON (topic, partition, "offset") topic, partition, "offset",
+               "timestamp" AT TIME ZONE 'UTC' AS "timestamp" FROM api_frames))
 WHERE epoch_us(m) - epoch_us("timestamp") > 60000000"""
 
 ENCODE_FRAMES = _with(DECODED_CTE) + """
@@ -547,5 +550,5 @@ SELECT f.upload_file, f.file_modified, coalesce(s.bad_lines, 0) = 0 AS accepted,
        coalesce(s.bad_lines, 0) AS bad_lines,
        (SELECT count(*) FROM winners w JOIN merged m USING (user_id)
         WHERE m.source = 'upload' AND w.upload_file = f.upload_file) AS added
-FROM (SELECT upload_file, max(file_modified) AS file_modified FROM user_uploads GROUP BY ALL) f
+FROM (SELECT upload_file, max(file_modified) AT TIME ZONE 'UTC' AS file_modified FROM user_uploads GROUP BY ALL) f
 LEFT JOIN (SELECT upload_file, count(*) AS lines, count(error) AS bad_lines FROM lines GROUP BY ALL) s USING (upload_file)"""
