@@ -20,8 +20,8 @@ from callwire.operators import frames as fm
 from callwire.operators import rates as rt
 from callwire.operators import topiclog as tl
 from callwire.operators import usage as us
-from callwire.schemas import API_TOPICS, CSV_HEADER, MESSAGE_KEY, ROLES, THRESHOLD, WINDOW_SECONDS
 from callwire.plans.lookup import sized
+from callwire.schemas import API_TOPICS, CSV_HEADER, MESSAGE_KEY, ROLES, THRESHOLD, WINDOW_SECONDS
 from callwire.sources import sinks
 from callwire.sources import tables as tb
 
@@ -77,10 +77,16 @@ def _roles_frame(spark: SparkSession) -> DataFrame:
 
 # ------------------------------------------------------------ frame codec
 
-def decode_frames(spark, base_dir):
-    """Decode both API topics into typed calls; bad frames carry an error code and null fields."""
-    return decoded(spark, base_dir).select(
-        *MESSAGE_KEY, "api_version", "user_id", "method", "path", "call_time", "error")
+def decode_frames(spark, base_dir, quarantine: str | None = None):
+    """Decode both API topics into typed calls; bad frames carry an error code and null fields.
+
+    With `quarantine`, frames that fail a check are also appended there with
+    their error code and raw value.
+    """
+    frames = decoded(spark, base_dir)
+    if quarantine:
+        sinks.append_new(fm.rejected_frames(frames), quarantine, MESSAGE_KEY)
+    return frames.select(*MESSAGE_KEY, "api_version", "user_id", "method", "path", "call_time", "error")
 
 
 def encode_frames(spark, base_dir):
@@ -100,9 +106,16 @@ def tap_events(spark, base_dir):
 
 # ------------------------------------------------------------ enriched topic codec
 
-def enriched_from_json(spark, base_dir):
-    """Typed rows of the enriched topic with an error code for unreadable or out-of-domain records."""
-    return parsed(spark, base_dir).select(*MESSAGE_KEY, *ej.TYPED_COLUMNS, "error")
+def enriched_from_json(spark, base_dir, quarantine: str | None = None):
+    """Typed rows of the enriched topic with an error code for unreadable or out-of-domain records.
+
+    With `quarantine`, invalid messages are also appended there with their
+    error code and raw text.
+    """
+    rows = parsed(spark, base_dir)
+    if quarantine:
+        sinks.append_new(ej.invalid(rows), quarantine, MESSAGE_KEY)
+    return rows.select(*MESSAGE_KEY, *ej.TYPED_COLUMNS, "error")
 
 
 def enriched_to_json(spark, base_dir):
@@ -166,9 +179,16 @@ def upload_file_status(spark, base_dir):
     return dr.file_status(tb.read_uploads(spark, base_dir))
 
 
-def insert_if_absent(spark, base_dir):
-    """Directory after merging every valid upload line; stored users win, then the first line."""
-    return dr.insert_if_absent(dr.valid_lines(upload_lines(spark, base_dir)), entries(spark, base_dir))
+def insert_if_absent(spark, base_dir, quarantine: str | None = None):
+    """Directory after merging every valid upload line; stored users win, then the first line.
+
+    With `quarantine`, bad upload lines are also appended there with their error code.
+    """
+    lines = upload_lines(spark, base_dir)
+    if quarantine:
+        bad = lines.where(F.col("error").isNotNull()).select("upload_file", "line_no", "error")
+        sinks.append_new(bad, quarantine, ["upload_file", "line_no"])
+    return dr.insert_if_absent(dr.valid_lines(lines), entries(spark, base_dir))
 
 
 def load_report(spark, base_dir):
@@ -176,9 +196,23 @@ def load_report(spark, base_dir):
     return dr.load_report(dr.valid_lines(upload_lines(spark, base_dir)), entries(spark, base_dir))
 
 
-def load_users(spark, base_dir):
-    """The loader: accepted files merge into the directory, a file with any bad line loads nothing."""
-    return dr.load_users(upload_lines(spark, base_dir), entries(spark, base_dir))
+def load_users(spark, base_dir, table: str | None = None, rejected: str | None = None):
+    """The loader: accepted files merge into the directory, a file with any bad line loads nothing.
+
+    With `table`, the users it adds are appended to that directory table
+    (a rerun over the same files adds nothing); with `rejected`, each
+    rejected file is reported there with its first bad line and reason.
+    """
+    lines = upload_lines(spark, base_dir)
+    merged = dr.load_users(lines, entries(spark, base_dir))
+    if rejected:
+        report = dr.file_status(tb.read_uploads(spark, base_dir)).where(~F.col("accepted"))
+        sinks.append_new(report, rejected, ["upload_file"])
+    if table:
+        added = merged.where(F.col("source") == "upload").select(*dr.USER_COLUMNS)
+        batch = hashlib.sha1(tb.table_path(base_dir, "user_uploads").encode()).hexdigest()[:16]
+        sinks.append_users(spark, table, added, batch)
+    return merged
 
 
 def upload_file_additions(spark, base_dir):

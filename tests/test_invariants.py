@@ -90,3 +90,26 @@ def test_file_additions_sum_to_the_loaded_users(spark, odd):
     added = jobs.upload_file_additions(spark, odd).agg(F.sum("added")).first()[0]
     assert added == jobs.load_users(spark, odd).where("source = 'upload'").count()
     assert jobs.upload_file_additions(spark, odd).where("NOT accepted AND added > 0").count() == 0
+
+
+def test_loader_appends_once_and_reports_rejected_files(spark, odd, scratch):
+    table, rejected = f"{scratch}/directory", f"{scratch}/rejected"
+    for _ in range(2):
+        merged = jobs.load_users(spark, odd, table=table, rejected=rejected)
+    added = spark.read.parquet(table)
+    assert added.count() == merged.where("source = 'upload'").count()
+    assert added.count() == added.select("user_id").distinct().count()
+    report = spark.read.parquet(rejected)
+    assert report.count() == jobs.upload_file_status(spark, odd).where("NOT accepted").count()
+    assert report.where("first_error IS NULL OR first_error_line IS NULL").count() == 0
+
+
+def test_quarantines_keep_reasons_and_raw_values(spark, odd, scratch):
+    decoded = jobs.decode_frames(spark, odd, quarantine=f"{scratch}/frames")
+    frames = spark.read.parquet(f"{scratch}/frames")
+    assert frames.count() == decoded.where("error IS NOT NULL").count()
+    parsed = jobs.enriched_from_json(spark, odd, quarantine=f"{scratch}/enriched")
+    assert spark.read.parquet(f"{scratch}/enriched").count() == parsed.where("error IS NOT NULL").count()
+    jobs.insert_if_absent(spark, odd, quarantine=f"{scratch}/lines")
+    assert spark.read.parquet(f"{scratch}/lines").count() == \
+        jobs.read_users_csv(spark, odd).where("error IS NOT NULL").count()
