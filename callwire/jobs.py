@@ -308,21 +308,31 @@ def enrich_backfill(spark, base_dir, folder: str | None = None):
     return spark.read.parquet(folder)
 
 
-def reprocess_unmatched(spark, base_dir):
-    """After the loader runs, enrich again the calls that found no directory user before."""
+def reprocess_unmatched(spark, base_dir, table: str | None = None):
+    """After the loader has written the uploads to a directory table, enrich again the calls that found no user.
+
+    The load is appended to `table` (a fresh folder under the shared root by
+    default) and committed before the earlier misses are joined to the
+    directory read back from it.
+    """
+    table = table or sinks.run_folder(spark, "directory")
+    load_users(spark, base_dir, table=table)
+    loaded = sinks.read_appended_users(spark, table)
     missed = en.unmatched(routed(spark, base_dir))
-    loaded = load_users(spark, base_dir).select(*dr.USER_COLUMNS)
     return (missed.join(sized(loaded), "user_id")
             .select(*MESSAGE_KEY, "user_id", "name", "email", "role",
                     F.timestamp_millis(F.unix_millis("call_time")).alias("enriched_at")))
 
 
-def resume_enrichment(spark, base_dir, group_id: str = "api-enricher"):
+def resume_enrichment(spark, base_dir, group_id: str = "api-enricher", commits: str | None = None):
     """Outcomes of the messages an enricher restarted from its committed offsets would process.
 
     The resume point of a partition is the next_offset of the group's latest
     commit (even one that moved backwards); a partition without a commit
     starts from its first offset. Every partition of the API topics gets a row.
+    With `commits`, the new end offsets (one past the last processed message)
+    are appended there once the outcomes are written, in the commit table's
+    layout.
     """
     raw = tb.read_frames(spark, base_dir)
     points = tl.resume_points(tb.read_commits(spark, base_dir), group_id)
@@ -336,10 +346,16 @@ def resume_enrichment(spark, base_dir, group_id: str = "api-enricher"):
     counts = (every.groupBy("topic", "partition")
               .agg(F.count(F.lit(1)).alias("messages"),
                    *[F.count(F.when(outcome == o, True)).alias(o) for o in names]))
-    return (parts.join(points, ["topic", "partition"], "left")
-            .join(counts, ["topic", "partition"], "left")
-            .select("topic", "partition", "resume_offset",
-                    *[F.coalesce(c, F.lit(0)).alias(c) for c in ("messages", *names)]))
+    result = (parts.join(points, ["topic", "partition"], "left")
+              .join(counts, ["topic", "partition"], "left")
+              .select("topic", "partition", "resume_offset",
+                      *[F.coalesce(c, F.lit(0)).alias(c) for c in ("messages", *names)]))
+    if commits:
+        ends = (todo.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
+                .select(F.lit(group_id).alias("group_id"), "topic", "partition", "next_offset",
+                        F.current_timestamp().alias("committed_at"), F.lit(None).cast("string").alias("metadata")))
+        sinks.append_new(ends, commits, ["group_id", "topic", "partition", "next_offset"])
+    return result
 
 
 # ------------------------------------------------------------ usage reports

@@ -113,3 +113,12 @@ def test_quarantines_keep_reasons_and_raw_values(spark, odd, scratch):
     jobs.insert_if_absent(spark, odd, quarantine=f"{scratch}/lines")
     assert spark.read.parquet(f"{scratch}/lines").count() == \
         jobs.read_users_csv(spark, odd).where("error IS NOT NULL").count()
+
+
+def test_resume_commits_new_end_offsets_once(spark, odd, scratch):
+    folder = f"{scratch}/commits"
+    for _ in range(2):
+        jobs.resume_enrichment(spark, odd, commits=folder)
+    commits = spark.read.parquet(folder)
+    ends = (tb.read_frames(spark, odd).groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset")))
+    assert sorted(commits.select("topic", "partition", "next_offset").collect()) == sorted(ends.collect())
