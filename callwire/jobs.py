@@ -427,9 +427,13 @@ def count_per_user(spark, base_dir):
     return window_counts(spark, base_dir)
 
 
-def rate_alerts(spark, base_dir, threshold: int = THRESHOLD, seconds: int = WINDOW_SECONDS):
-    """Users with more than `threshold` calls in one tumbling window of the enriched topic."""
-    counts = rt.window_counts(parsed_valid(spark, base_dir), "enriched_at", seconds)
+def rate_alerts(spark, base_dir, threshold: int = THRESHOLD, seconds: int = WINDOW_SECONDS,
+                time: str = "enrichment"):
+    """Users with more than `threshold` calls in one tumbling window of the enriched topic.
+
+    `time` picks the window time (see `operators.rates.assign_time`).
+    """
+    counts = rt.window_counts(rt.assign_time(parsed_valid(spark, base_dir), time), "ts", seconds)
     return rt.over_threshold(counts, threshold)
 
 

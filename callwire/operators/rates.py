@@ -15,6 +15,22 @@ from callwire.schemas import THRESHOLD, WINDOW_SECONDS
 ALERT_COLUMNS = ["window_start", "window_end", "user_id", "calls"]
 
 
+TIME_COLUMNS = {"enrichment": "enriched_at", "arrival": "timestamp"}
+
+
+def assign_time(calls: DataFrame, time: str = "enrichment") -> DataFrame:
+    """Add `ts`, the time that places each call in a window.
+
+    'enrichment' is the record's own timestamp (the default: replays and
+    backlogs give the same windows), 'arrival' the broker timestamp of the
+    enriched topic, and 'processing' the clock of the micro-batch that reads
+    the call, which makes the windows depend on when the job runs.
+    """
+    if time == "processing":
+        return calls.withColumn("ts", F.current_timestamp())
+    return calls.withColumn("ts", F.col(TIME_COLUMNS[time]))
+
+
 def window_counts(calls: DataFrame, time_col: str, seconds: int = WINDOW_SECONDS, extra=None) -> DataFrame:
     """One row per (user_id, window) with at least one call: window_start, window_end, user_id, calls.
 

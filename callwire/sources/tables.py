@@ -72,3 +72,16 @@ def stream_kafka(spark: SparkSession, servers: str, topics, starting_offsets: st
             .select("topic", "partition", "offset", "timestamp",
                     F.col("timestampType").alias("timestamp_type"), "key", "value"))
 
+
+
+def union_topics(by_topic: dict) -> DataFrame:
+    """UNION ALL of per-topic message DataFrames, each row's `topic` set to its topic name.
+
+    For sources that do not carry the topic themselves (one folder per
+    topic); the decoder reads the API version from it.
+    """
+    frames = [df.withColumn("topic", F.lit(topic)) for topic, df in by_topic.items()]
+    out = frames[0]
+    for df in frames[1:]:
+        out = out.unionByName(df)
+    return out

@@ -122,3 +122,21 @@ def test_resume_commits_new_end_offsets_once(spark, odd, scratch):
     commits = spark.read.parquet(folder)
     ends = (tb.read_frames(spark, odd).groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset")))
     assert sorted(commits.select("topic", "partition", "next_offset").collect()) == sorted(ends.collect())
+
+
+def test_window_time_choices(spark, odd):
+    assert sorted(jobs.rate_alerts(spark, odd, time="arrival").collect()) == \
+        sorted(jobs.rate_alerts_read_time(spark, odd).collect())
+    assert jobs.rate_alerts(spark, odd, time="processing").count() >= 0
+
+
+def test_union_topics_tags_each_row(spark):
+    import datetime as dt
+    from callwire.operators import frames as fm
+    from callwire.schemas import RAW_MESSAGE
+    # A made-up frame for the test.
+    frame = bytes.fromhex("ff0102030405460788090a0b0c0d0e0f") + b"\x01p"
+    t = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    one = spark.createDataFrame([(None, 0, 1, t, 0, None, frame)], RAW_MESSAGE)
+    union = tb.union_topics({"api-v1": one, "api-v2": one})
+    assert sorted(r.api_version for r in fm.decode_frames(union).collect()) == ["api-v1", "api-v2"]
