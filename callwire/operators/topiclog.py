@@ -31,7 +31,7 @@ def consumer_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
 
 def offset_resets(commits: DataFrame) -> DataFrame:
     """Commits whose next_offset is below the previous commit's of the same group and partition."""
-    one = commits.dropDuplicates(["group_id", *PART, "committed_at", "next_offset"])
+    one = commits.select("group_id", *PART, "committed_at", "next_offset").distinct()
     w = Window.partitionBy("group_id", *PART).orderBy("committed_at", "next_offset")
     return (one.withColumn("previous_offset", F.lag("next_offset").over(w))
             .where(F.col("next_offset") < F.col("previous_offset"))
