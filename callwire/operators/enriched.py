@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, functions as F
 from callwire.functions import records as rec
 from callwire.functions import text
 from callwire.functions.timecols import from_epoch_millis
-from callwire.operators.frames import distinct_messages
+from callwire.operators.frames import distinct_messages, fail_on_error
 from callwire.plans.once import evaluate_once
 from callwire.schemas import MESSAGE_KEY, METHODS, ROLES
 
@@ -72,9 +72,14 @@ def parse(raw: DataFrame, keep_unmatched: bool = False) -> DataFrame:
     )
 
 
-def enriched_from_json(raw: DataFrame, keep_unmatched: bool = False) -> DataFrame:
-    """Typed enriched rows, one per message (repeated dump rows collapse)."""
-    return parse(distinct_messages(raw), keep_unmatched)
+def enriched_from_json(raw: DataFrame, keep_unmatched: bool = False, on_error: str = "quarantine") -> DataFrame:
+    """Typed enriched rows, one per message (repeated dump rows collapse).
+
+    With on_error='fail' the first invalid message fails the job instead of
+    being flagged.
+    """
+    rows = parse(distinct_messages(raw), keep_unmatched)
+    return fail_on_error(rows, "enriched message") if on_error == "fail" else rows
 
 
 def valid(parsed: DataFrame) -> DataFrame:

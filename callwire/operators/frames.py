@@ -50,9 +50,20 @@ def distinct_messages(raw: DataFrame) -> DataFrame:
     return raw.select(*RAW_COLUMNS).repartition(*MESSAGE_KEY).distinct()
 
 
-def decode_frames(raw: DataFrame) -> DataFrame:
-    """Decoded frames, one row per message, valid or not."""
-    return decode(distinct_messages(raw))
+def fail_on_error(df: DataFrame, what: str) -> DataFrame:
+    """Make the job fail at the first row with an error, naming the message and the reason."""
+    message = F.concat(F.lit(f"bad {what} "), F.concat_ws(":", *MESSAGE_KEY), F.lit(": "), F.col("error"))
+    return df.withColumn("error", F.when(F.col("error").isNotNull(), F.raise_error(message)).otherwise(F.col("error")))
+
+
+def decode_frames(raw: DataFrame, on_error: str = "quarantine") -> DataFrame:
+    """Decoded frames, one row per message.
+
+    With on_error='quarantine' bad frames stay, flagged by `error` (see
+    `rejected_frames`); with on_error='fail' the first bad frame fails the job.
+    """
+    decoded = decode(distinct_messages(raw))
+    return fail_on_error(decoded, "frame") if on_error == "fail" else decoded
 
 
 def valid_calls(decoded: DataFrame) -> DataFrame:

@@ -89,3 +89,10 @@ def test_serialize_then_parse_is_identity(spark):
     cols = ["api_version", "user_id", "method", "path", "user_user_id", "name", "email", "role", "enriched_at"]
     assert [[getattr(r, c) for c in cols] for r in again] == \
         [[getattr(r, c) for c in cols] for r in typed.orderBy("offset").collect()]
+
+
+def test_fail_mode_stops_at_an_invalid_message(spark):
+    import pytest
+    rows = [("enriched-calls", 0, 0, T0, 1, None, b"{broken")]
+    with pytest.raises(Exception, match="bad enriched message"):
+        ej.enriched_from_json(spark.createDataFrame(rows, RAW_MESSAGE), on_error="fail").collect()

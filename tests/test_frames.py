@@ -75,3 +75,11 @@ def test_quarantine_keeps_raw_value(spark):
     bad = ID + b"\x09x"
     rejected = fm.rejected_frames(fm.decode_frames(_raw(spark, [bad, ID + b"\x01ok"]))).collect()
     assert [(bytes(r.value), r.error) for r in rejected] == [(bad, "unknown_method")]
+
+
+def test_fail_mode_stops_at_a_bad_frame(spark):
+    import pytest
+    good = fm.decode_frames(_raw(spark, [ID + b"\x01ok"]), on_error="fail").collect()
+    assert [r.error for r in good] == [None]
+    with pytest.raises(Exception, match="bad frame"):
+        fm.decode_frames(_raw(spark, [ID + b"\x01ok", ID + b"\x09x"]), on_error="fail").collect()
