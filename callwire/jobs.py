@@ -621,21 +621,27 @@ def _replay_and_close(spark, base_dir, job, start, clock_value=None):
     spark.createDataFrame([], common.RAW_MESSAGE).coalesce(1).write.mode("errorifexists").parquet(clock)
     source = (common.table_stream(spark, base_dir, "enriched_messages")
               .unionByName(common.clock_stream(spark, clock)))
-    start(source, f"{root}/alerts", checkpoint)
+    drained = start(source, f"{root}/alerts", checkpoint)
     common.close_windows(spark, clock, value=clock_value)
-    query = start(source, f"{root}/alerts", checkpoint)
-    return spark.read.parquet(f"{root}/alerts"), query
+    closed = start(source, f"{root}/alerts", checkpoint)
+    return spark.read.parquet(f"{root}/alerts"), (drained, closed), root
 
 
 def rate_alerts_stream(spark, base_dir, threshold: int = THRESHOLD, lateness_seconds: int = LATENESS_SECONDS):
-    """The counter as a stream: windows close by arrival time, calls arriving too late are dropped."""
+    """The counter as a stream: windows close by arrival time, calls arriving too late are dropped.
+
+    The number of calls dropped as late is written beside the alerts, in
+    `late_calls/` of the run folder.
+    """
     from callwire.streaming import counter
 
     def start(source, out, checkpoint):
         return counter.start_rate_alerts(source, out, checkpoint, threshold=threshold,
                                          lateness_seconds=lateness_seconds)
 
-    alerts, _ = _replay_and_close(spark, base_dir, "rate_alerts_stream", start)
+    alerts, queries, root = _replay_and_close(spark, base_dir, "rate_alerts_stream", start)
+    late = sum(counter.late_calls(q) for q in queries)
+    spark.createDataFrame([(late,)], "late_calls long").write.mode("errorifexists").parquet(f"{root}/late_calls")
     return alerts.select(*rt.ALERT_COLUMNS)
 
 
@@ -652,7 +658,7 @@ def rate_alerts_event_watermark(spark, base_dir, threshold: int = THRESHOLD, del
     clock_value = ('{"apiUsageEvent":{"apiVersion":"%s","userId":"%s","method":"Get","path":""},'
                    '"user":{"userId":"%s","name":"","email":"","role":"User"},"timestamp":%d}'
                    % (common.CLOCK_TOPIC, nobody, nobody, end_ms)).encode()
-    alerts, _ = _replay_and_close(spark, base_dir, "rate_alerts_event_watermark", start, clock_value)
+    alerts, _, _ = _replay_and_close(spark, base_dir, "rate_alerts_event_watermark", start, clock_value)
     return alerts.select(*rt.ALERT_COLUMNS)
 
 

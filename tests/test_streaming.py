@@ -131,3 +131,13 @@ def test_live_directory_sees_users_added_between_batches(spark, scratch):
     enricher.start_live_enricher(spark, frames, live, f"{scratch}/out", f"{scratch}/ck")
     assert [r.offset for r in enricher.published_calls(spark, f"{scratch}/out", "enriched").collect()] == [2]
     assert [r.offset for r in enricher.published_calls(spark, f"{scratch}/out", "no_user").collect()] == [1]
+
+
+def test_counter_reports_the_calls_it_drops_as_late(spark, small):
+    import glob
+    before = set(glob.glob(f"{spark.conf.get('spark.checkpoint.dir')}/callwire/rate_alerts_stream/*"))
+    jobs.rate_alerts_stream(spark, small).count()
+    [root] = set(glob.glob(f"{spark.conf.get('spark.checkpoint.dir')}/callwire/rate_alerts_stream/*")) - before
+    late = spark.read.parquet(f"{root}/late_calls").first().late_calls
+    expected = jobs.late_messages(spark, small).agg(F.sum("late_messages")).first()[0] or 0
+    assert late == expected
