@@ -210,12 +210,12 @@ def upload_conflicts(lines: DataFrame, entries: DataFrame) -> DataFrame:
     return summary.join(kept, "user_id", "left")
 
 
-def role_counts(directory: DataFrame, spark_roles: DataFrame) -> DataFrame:
-    """Users and uploaded users per role; every role of `spark_roles` appears."""
+def role_counts(directory: DataFrame, roles: DataFrame) -> DataFrame:
+    """Users and uploaded users per role; every role listed in `roles` appears, with 0 when it has no user."""
     counts = directory.groupBy("role").agg(
         F.count(F.lit(1)).alias("users"),
         F.count(F.when(F.col("source") == "upload", True)).alias("uploaded"))
-    return (spark_roles.join(counts, "role", "left")
+    return (roles.join(counts, "role", "left")
             .select("role", F.coalesce("users", F.lit(0)).alias("users"),
                     F.coalesce("uploaded", F.lit(0)).alias("uploaded")))
 
