@@ -6,16 +6,15 @@ from callwire import jobs
 from callwire import sql_equivalents as sq
 from tests.support import diff, duck, duck_rows, spark_rows
 
+# Each statement is named after the job whose result it states.
 NAMES = sorted(n.lower() for n in dir(sq) if n.isupper() and not n.startswith("_") and not n.endswith("_CTE"))
-# Jobs whose SQL statement names a streaming replay of a batch job.
-JOB_FOR = {"tail_enriched_stream": "tail_enriched_stream"}
 
 
 @pytest.mark.parametrize("folder", ["small", "odd"])
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_sql(spark, request, folder, name):
     base = request.getfixturevalue(folder)
-    cols, got = spark_rows(getattr(jobs, JOB_FOR.get(name, name))(spark, base))
+    cols, got = spark_rows(getattr(jobs, name)(spark, base))
     want = duck_rows(duck(base), getattr(sq, name.upper()), cols)
     only_spark, only_sql = diff(got, want)
     assert not only_spark and not only_sql, (only_spark, only_sql)
