@@ -6,12 +6,45 @@ name: documents, benchmark, labels and pages.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from callwire.llm import contamination, language, quality
 from callwire.llm.near_duplicates import near_duplicate_groups
 from callwire.llm.storage import read_table
 
 
+def fold(buckets: int):
+    """A fixed share of the documents, by the checksum of doc_id written as text."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % buckets
+
+
+def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learnt from two thirds of them; `held_out` marks the others."""
+    docs = read_table(spark, tables_dir, "documents", "doc_id", "text", "lang")
+    models, sharpness = language.train(docs.where(fold(3) != 1))
+    found = language.identify(docs, models, sharpness)
+    return found.select("doc_id", (fold(3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document stands in the benchmark, which items, and whether that contaminates it."""
+    docs = read_table(spark, tables_dir, "documents", "doc_id", "text")
+    items = read_table(spark, tables_dir, "benchmark", "item_id", "text")
+    ids = F.array_sort(F.array_distinct(F.filter(F.col("matches.item_id"), lambda i: i.isNotNull())))
+    return (contamination.benchmark_matches(docs, items).withColumn("ids", ids)
+            .select("doc_id", "n_words", "n_hit", F.size("ids").cast("long").alias("n_items"),
+                    F.sha2(F.concat_ws(",", "ids").cast("binary"), 256).alias("items_sha256"),
+                    contamination.contaminated().alias("contaminated")))
+
+
+def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality of every document, learnt from four fifths of the labels; `held_out` marks the others."""
+    docs = read_table(spark, tables_dir, "documents", "doc_id", "text")
+    labels = read_table(spark, tables_dir, "labels", "doc_id", "quality")
+    scored = quality.score_quality(docs, labels, learn_from=fold(5) != 0)
+    return scored.select("doc_id", (fold(5) == 0).alias("held_out"), "score", "predicted")
+
+
 def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its group of near copies, and which one of each group stays."""
     return near_duplicate_groups(read_table(spark, tables_dir, "documents", "doc_id", "text"))

@@ -66,7 +66,7 @@ def sketches(docs: DataFrame, size: int = SKETCH_SIZE) -> DataFrame:
                 counts.append(len(s))
                 with np.errstate(over="ignore"):
                     keys.append(f"{int(s.sum()):x}-{int(textscan.mix(s).sum()):x}-{len(s)}")
-                kept.append(s[:size].view(np.int64))
+                kept.append(s[:size].view(np.int64).copy())
             ends = np.cumsum([0, *map(len, kept)]).astype(np.int32)
             values = np.concatenate(kept) if kept else np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays(
