@@ -8,8 +8,11 @@ import numpy as np
 import pyarrow as pa
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
-    """Tables that each hold whole groups of equal `key`; the input is sorted by it."""
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str, longest: int | None = None) -> Iterator[pa.Table]:
+    """Tables that each hold whole groups of equal `key`; the input is sorted by it.
+
+    A group beyond `longest` rows comes in parts, each opening with the last row of the one before.
+    """
     held: list[pa.RecordBatch] = []
     for batch in batches:
         if not batch.num_rows:
@@ -22,5 +25,8 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Tab
         elif last:
             yield pa.Table.from_batches([batch.slice(0, last)])
         held.append(batch.slice(last))
+        if longest and sum(b.num_rows for b in held) > longest:
+            yield pa.Table.from_batches(held)
+            held = [held[-1].slice(held[-1].num_rows - 1)]
     if held:
         yield pa.Table.from_batches(held)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from callwire.llm import contamination, language, quality
 from callwire.llm.near_duplicates import near_duplicate_groups
+from callwire.llm.repeats import cut_repeats
 from callwire.llm.storage import read_table
 
 
@@ -48,3 +49,11 @@ def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its group of near copies, and which one of each group stays."""
     return near_duplicate_groups(read_table(spark, tables_dir, "documents", "doc_id", "text"))
+
+
+def cut_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What stays of every document once passages of 200 bytes that stand elsewhere too are cut out."""
+    cut = cut_repeats(read_table(spark, tables_dir, "documents", "doc_id", "text"))
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return cut.select("doc_id", n_bytes.alias("n_bytes"), (n_bytes - F.octet_length("kept")).alias("n_removed"),
+                      F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
