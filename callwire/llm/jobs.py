@@ -12,12 +12,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from callwire.llm import contamination, fingerprints, language, quality
+from callwire.llm.licences import scan_licences
 from callwire.llm.near_duplicates import near_duplicate_groups
 from callwire.llm.packing import pack, token_pieces
 from callwire.llm.repeats import cut_repeats
+from callwire.llm.sharding import assign_shards
 from callwire.llm.storage import read_table, saved
+from callwire.llm.url_filter import judge_urls
 
 TOKENIZER = "word_bpe_49k.json"
+SHARDS = 24
+# (verdict, host, beginning of the path) of the sites that a crawl leaves out or keeps.
+URL_RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"),
+             ("allow", "org", "/fr/")]
 
 
 def fold(buckets: int):
@@ -114,3 +121,23 @@ def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     compared = fingerprints.in_descending_order(docs, ranges).mapInArrow(compare, kind)
     return compared.select("doc_id", "n_chars", F.sha2(F.col("edited_text").cast("binary"), 256).alias("edited_sha256"),
                            "fingerprint", "edited_fingerprint", "near_edited", "near_next")
+
+
+def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shard and slot of every document; shards differ by one row at most."""
+    docs = read_table(spark, tables_dir, "documents", "doc_id", "text")
+    sized = docs.select("doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("long").alias("size"),
+                        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"))
+    return assign_shards(sized, SHARDS).select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                                               F.lit(None).cast("int").alias("grown_shard"))
+
+
+def filter_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rule that every page's address falls under, and whether it is allowed or blocked."""
+    pages = read_table(spark, tables_dir, "pages", "page_id", "url")
+    return judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def find_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licence notices of every document, by family."""
+    return scan_licences(read_table(spark, tables_dir, "documents", "doc_id", "text"))

@@ -264,6 +264,25 @@ _KEPT = """aggregate(removed, struct(cast('' as binary) as kept, 0 as at), (done
     done -> concat(done.kept, substring(bytes, done.at + 1, octet_length(bytes) - done.at)))"""
 
 
+def _inside(place: str, step: str) -> str:
+    """`place` moved up to three bytes along `step` until no character is cut in two."""
+    def open_at(k):
+        return (f"(ascii(decode(substring(bytes, {place} {step} {k} + 1, 1), 'ISO-8859-1')) & 192) != 128")
+    return f"{place} {step} case when {open_at(0)} then 0 when {open_at(1)} then 1 when {open_at(2)} then 2 else 3 end"
+
+
+# Characters that a span covers only in part stay.
+_WHOLE_CHARACTERS = (f"transform(removed, x -> struct({_inside('x.s', '+')} as s, {_inside('x.e', '-')} as e))")
+
+
+def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """docs with the repeated passages cut out of `text`, whole characters only; other columns stay as they are."""
+    cut = cut_repeats(docs.withColumn("_given", F.struct(*docs.columns)), length)
+    whole = (cut.withColumn("bytes", F.col("text").cast("binary")).withColumn("removed", F.expr(_WHOLE_CHARACTERS))
+             .withColumn("text", F.expr(_KEPT).cast("string")))
+    return whole.select(*[F.col("text") if c == "text" else F.col("_given")[c].alias(c) for c in docs.columns])
+
+
 def cut_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Every document with its columns, `removed` (spans s to e, in bytes) and `kept`, the other bytes.
 
