@@ -16,8 +16,8 @@ of linked texts are the connected components of those links.
    counted again on the sketches' lists, and exact similarity on the full
    sets decides every link that could still join two groups.
 
-A cluster beyond `cluster_limit` texts is split by its sketch values, each text
-going to several parts, so no task holds an unbounded group.
+A cluster beyond `cluster_limit` texts is split by its sketch values, and then into
+slices that meet in pairs, so no task holds an unbounded group.
 """
 
 from __future__ import annotations
@@ -175,28 +175,24 @@ def confirmed_links(docs: DataFrame, clusters: DataFrame, similarity: float, ske
 def bounded_clusters(clusters: DataFrame, classes: DataFrame, limit: int) -> DataFrame:
     """(cluster, doc_id) with at most about `limit` texts a cluster.
 
-    Texts of a larger one go to one part for each run of their retained
-    values, longer runs where a part is still too large; texts that share
-    even those are cut into slices that all hold the part's first text.
+    Texts of a larger one go to one part for each two consecutive retained values, as
+    linked texts share some. A part that is still too large is cut into slices of half the
+    limit, and every two slices meet, so that no link is lost.
     """
     sized = saved(clusters.join(clusters.groupBy("cluster").agg(F.count("*").alias("n")).where("n > 1"), "cluster"))
     done = sized.where(F.col("n") <= limit).select("cluster", "doc_id")
     rest = sized.where(F.col("n") > limit).select("doc_id")
-    for length in (2, 4, 8):
-        if rest.isEmpty():
-            return done
-        parts = (classes.join(rest.distinct(), "doc_id")
-                 .select(F.explode(F.array_distinct(runs_of("sketch", length))).alias("cluster"), "doc_id"))
-        sized = saved(parts.join(parts.groupBy("cluster").agg(F.count("*").alias("n")).where("n > 1"), "cluster"))
-        done = done.union(sized.where(F.col("n") <= limit).select("cluster", "doc_id"))
-        rest = sized.where(F.col("n") > limit).select("doc_id")
-    left = sized.where(F.col("n") > limit)
-    slices = F.ceil(F.col("n") / F.lit(limit)).cast("int")
-    first = left.groupBy("cluster").agg(F.min("doc_id").alias("doc_id"), F.max("n").alias("n"))
-    cut = left.select(F.xxhash64("cluster", F.pmod(F.xxhash64("doc_id"), slices)).alias("cluster"), "doc_id")
-    led = first.select("cluster", "doc_id", F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice")).select(
-        F.xxhash64("cluster", F.col("slice").cast("bigint")).alias("cluster"), "doc_id")
-    return done.union(cut.union(led).distinct())
+    if rest.isEmpty():
+        return done
+    parts = (classes.join(rest, "doc_id")
+             .select(F.explode(F.array_distinct(runs_of("sketch", 2))).alias("cluster"), "doc_id"))
+    sized = saved(parts.join(parts.groupBy("cluster").agg(F.count("*").alias("n")).where("n > 1"), "cluster"))
+    slices = F.ceil(2 * F.col("n") / F.lit(limit)).cast("int")
+    own = F.pmod(F.xxhash64("doc_id"), slices).cast("int")
+    met = F.transform(F.sequence(F.lit(0), slices - 1), lambda other: F.xxhash64(
+        "cluster", F.least(own, other), F.greatest(own, other)))
+    cut = sized.where(F.col("n") > limit).select(F.explode(met).alias("cluster"), "doc_id")
+    return done.unionByName(sized.where(F.col("n") <= limit).select("cluster", "doc_id")).unionByName(cut)
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY, sketch_size: int = SKETCH_SIZE,
