@@ -6,21 +6,23 @@ which case it may hold commas and a doubled quote stands for one quote.
 
 from pyspark.sql import Column, functions as F
 
-_QUOTED = r'"(?:[^"]|"")*"'
-_BARE = r'[^",]*'
+# Possessive quantifiers: no backtracking, so a field of any length needs no stack.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+# A quote inside a field that doesn't start with one is an ordinary character.
+_BARE = r'(?:[^",][^,]*+)?+'
 _FIELD = f"(?:{_QUOTED}|{_BARE})"
-WELL_FORMED = f"^{_FIELD}(?:,{_FIELD})*$"
+WELL_FORMED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 # Every field is preceded by a comma once one is prepended to the line, so
 # each match is non-empty and empty fields are never skipped.
 _ONE_FIELD = f",({_QUOTED}|{_BARE})"
 
 
 def strip_one_cr(line: Column) -> Column:
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def well_formed(line: Column) -> Column:
-    """True when quotes are balanced and only wrap whole fields."""
+    """True when every quote that opens a field is closed at the field's end."""
     return line.rlike(WELL_FORMED)
 
 

@@ -43,8 +43,9 @@ def path_bytes(raw: Column) -> Column:
 
 
 def utf8_text(raw: Column) -> Column:
-    """Decode bytes as UTF-8, each invalid sequence becoming U+FFFD."""
-    return F.make_valid_utf8(raw.cast("string"))
+    """Decode bytes as UTF-8, each run of invalid bytes becoming one U+FFFD; valid text stays as it is."""
+    text = raw.cast("string")
+    return F.when(F.is_valid_utf8(text), text).otherwise(collapse_replacements(F.make_valid_utf8(text)))
 
 
 def collapse_replacements(text: Column) -> Column:

@@ -26,6 +26,7 @@ from callwire.sources import sinks
 from callwire.sources import tables as tb
 
 LATENESS_SECONDS = 10
+REPLAY_SKEW = "3650 days"
 
 
 # ------------------------------------------------------------ building blocks
@@ -319,7 +320,7 @@ def reprocess_unmatched(spark, base_dir, table: str | None = None):
     load_users(spark, base_dir, table=table)
     loaded = sinks.read_appended_users(spark, table)
     missed = en.unmatched(routed(spark, base_dir))
-    return (missed.join(sized(loaded), "user_id")
+    return (missed.join(loaded, "user_id")
             .select(*MESSAGE_KEY, "user_id", "name", "email", "role",
                     F.timestamp_millis(F.unix_millis("call_time")).alias("enriched_at")))
 
@@ -329,16 +330,18 @@ def resume_enrichment(spark, base_dir, group_id: str = "api-enricher", commits:
 
     The resume point of a partition is the next_offset of the group's latest
     commit (even one that moved backwards); a partition without a commit
-    starts from its first offset. Every partition of the API topics gets a row.
+    starts from its smallest offset. Every partition of the API topics gets a row.
     With `commits`, the new end offsets (one past the last processed message)
     are appended there once the outcomes are written, in the commit table's
     layout.
     """
     raw = tb.read_frames(spark, base_dir)
     points = tl.resume_points(tb.read_commits(spark, base_dir), group_id)
-    parts = raw.select("topic", "partition").distinct()
-    todo = (raw.join(sized(points), ["topic", "partition"], "left")
-            .where(F.col("resume_offset").isNull() | (F.col("offset") >= F.col("resume_offset")))
+    parts = raw.groupBy("topic", "partition").agg(F.min("offset").alias("_smallest"))
+    points = (parts.join(points, ["topic", "partition"], "left")
+              .select("topic", "partition", F.coalesce("resume_offset", "_smallest").alias("resume_offset")))
+    todo = (raw.join(points, ["topic", "partition"])
+            .where(F.col("offset") >= F.col("resume_offset"))
             .drop("resume_offset"))
     every = en.route(fm.decode_frames(todo), entries(spark, base_dir))
     outcome = F.when(F.col("error").isNotNull(), F.lit("rejected")).otherwise(F.col("status"))
@@ -346,8 +349,7 @@ def resume_enrichment(spark, base_dir, group_id: str = "api-enricher", commits:
     counts = (every.groupBy("topic", "partition")
               .agg(F.count(F.lit(1)).alias("messages"),
                    *[F.count(F.when(outcome == o, True)).alias(o) for o in names]))
-    result = (parts.join(points, ["topic", "partition"], "left")
-              .join(counts, ["topic", "partition"], "left")
+    result = (points.join(counts, ["topic", "partition"], "left")
               .select("topic", "partition", "resume_offset",
                       *[F.coalesce(c, F.lit(0)).alias(c) for c in ("messages", *names)]))
     if commits:
@@ -636,8 +638,10 @@ def rate_alerts_stream(spark, base_dir, threshold: int = THRESHOLD, lateness_sec
     from callwire.streaming import counter
 
     def start(source, out, checkpoint):
+        # Partitions of a replay may be days apart; each call is judged by its own arrival, and
+        # the clock row alone closes the windows.
         return counter.start_rate_alerts(source, out, checkpoint, threshold=threshold,
-                                         lateness_seconds=lateness_seconds)
+                                         lateness_seconds=lateness_seconds, arrival_skew=REPLAY_SKEW)
 
     alerts, queries, root = _replay_and_close(spark, base_dir, "rate_alerts_stream", start)
     late = sum(counter.late_calls(q) for q in queries)

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from callwire.functions.timecols import hour
 from callwire.plans import ordered
-from callwire.plans.lookup import sized
 
 PART = ["topic", "partition"]
 
@@ -24,7 +23,7 @@ def log_ends(messages: DataFrame) -> DataFrame:
 
 def consumer_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
     return (latest_commits(commits)
-            .join(sized(log_ends(messages)), PART, "left")
+            .join(log_ends(messages), PART, "left")
             .select("group_id", *PART, "committed_offset", "committed_at", "log_end",
                     (F.col("log_end") - F.col("committed_offset")).alias("lag")))
 

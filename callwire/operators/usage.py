@@ -70,7 +70,7 @@ def heavy_hitters(calls: DataFrame, share: float = 0.01) -> DataFrame:
     """
     per_user = calls.groupBy(day(F.col("call_time")).alias("day"), "user_id").agg(_count().alias("_n"))
     per_day = per_user.groupBy("day").agg(F.sum("_n").alias("_total"))
-    return (per_user.join(sized(per_day), "day")
+    return (per_user.join(per_day, "day")
             .select("day", "user_id", (F.col("_n") / F.col("_total")).alias("est_share"))
             .where(F.col("est_share") >= share))
 

@@ -1,46 +1,28 @@
 """Lookup joins whose broadcast side is measured before it is broadcast.
 
-A dimension (the user directory) is broadcast only after a cheap aggregate
-over it proves its size is under a limit. Beyond the limit the join stays a
+A dimension (the user directory) is broadcast only where the size of its
+stored files proves that it is under a limit. Beyond the limit the join stays a
 shuffle join, where adaptive execution splits partitions of hot keys.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import DataFrame, functions as F
 
 DEFAULT_LIMIT_BYTES = 256 * 1024 * 1024
 LIMIT_CONF = "callwire.broadcast.maxBytes"
-_FIXED_WIDTH = 16
-
-
-_measured: dict = {}
+# Stored columns grow about this much in memory.
+_EXPANSION = 4
 
 
 def estimated_bytes(df: DataFrame) -> int:
-    """Upper estimate of the in-memory size of df: string and binary bytes plus a fixed width per column.
+    """Upper estimate of df's size in memory, from the optimizer's statistics.
 
-    A measurement is reused for a DataFrame with the same plan over the same
-    input files; new or rewritten files change the key and are measured anew.
+    They follow the sizes of the files as they are now, and no job runs. For
+    joins and aggregates they are far too high, so that derived tables are
+    never broadcast on a guess; adaptive execution sees their real size later.
     """
-    key = (df.semanticHash(), tuple(sorted(df.inputFiles())))
-    if key not in _measured:
-        _measured[key] = _measure(df)
-    return _measured[key]
-
-
-def _measure(df: DataFrame) -> int:
-    parts = []
-    for f in df.schema.fields:
-        if isinstance(f.dataType, (T.StringType, T.BinaryType)):
-            parts.append(F.coalesce(F.octet_length(F.col(f.name)), F.lit(0)) + _FIXED_WIDTH)
-        else:
-            parts.append(F.lit(_FIXED_WIDTH))
-    row = parts[0]
-    for p in parts[1:]:
-        row = row + p
-    total = df.select(F.sum(row.cast("long")).alias("b")).first()["b"]
-    return int(total or 0)
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) * _EXPANSION
 
 
 def limit_bytes(df: DataFrame) -> int:

@@ -17,9 +17,9 @@ ENRICHED_TOPIC = "enriched-calls"
 CSV_HEADER = "UUID,Name,Email,Role"
 
 # A canonical UUID in either case, and its lower-case directory form.
-UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
+UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 LOWER_UUID = r"[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}"
-DIRECTORY_KEY_PATTERN = r"^user:\{(" + LOWER_UUID + r")\}$"
+DIRECTORY_KEY_PATTERN = r"^user:\{(" + LOWER_UUID + r")\}\z"
 
 # Rate alert defaults: more than THRESHOLD calls in one WINDOW_SECONDS tumbling window.
 WINDOW_SECONDS = 30

@@ -24,6 +24,12 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ignore_missing(error: AnalysisException) -> None:
+    """Go on only where the table was never written; any other failure to read it is raised."""
+    if error.getCondition() != "PATH_NOT_FOUND":
+        raise error
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job under the shared root."""
     return f"{shared_root(spark)}/callwire/{job}/{uuid.uuid4().hex}"
@@ -33,7 +39,8 @@ def read_appended_users(spark: SparkSession, table: str, exclude_batch: str | No
     """Users appended to a directory table by earlier loads; a missing table reads as empty."""
     try:
         df = spark.read.parquet(table)
-    except AnalysisException:
+    except AnalysisException as error:
+        ignore_missing(error)
         return spark.createDataFrame([], USER)
     if exclude_batch is not None:
         df = df.where(F.col("load_batch") != exclude_batch)
@@ -49,8 +56,8 @@ def append_new(df: DataFrame, folder: str, keys, partition_by=None) -> None:
     try:
         existing = df.sparkSession.read.parquet(folder).select(*keys)
         df = df.join(existing, list(keys), "left_anti")
-    except AnalysisException:
-        pass
+    except AnalysisException as error:
+        ignore_missing(error)
     writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -67,8 +74,8 @@ def append_users(spark: SparkSession, table: str, new_users: DataFrame, batch_id
     try:
         earlier = spark.read.parquet(table).select("user_id")
         new_users = new_users.join(earlier, "user_id", "left_anti")
-    except AnalysisException:
-        pass
+    except AnalysisException as error:
+        ignore_missing(error)
     (new_users.select(*USER.fieldNames())
      .write.mode("append").parquet(f"{table.rstrip('/')}/load_batch={batch_id}"))
 

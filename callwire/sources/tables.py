@@ -7,7 +7,6 @@ pushdown to Catalyst: callers select what they need after the read.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from callwire.schemas import API_TOPICS, CONSUMER_COMMITS, RAW_MESSAGE, USER_STORE, USER_UPLOADS
@@ -39,11 +38,8 @@ def read_enriched(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def read_user_store(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The key-value store dump; a missing dump reads as an empty store."""
-    try:
-        return spark.read.schema(USER_STORE).parquet(table_path(base_dir, "user_store"))
-    except AnalysisException:
-        return spark.createDataFrame([], USER_STORE)
+    """The key-value store dump; it must exist, or every caller would pass for unknown."""
+    return spark.read.schema(USER_STORE).parquet(table_path(base_dir, "user_store"))
 
 
 def read_uploads(spark: SparkSession, base_dir: str) -> DataFrame:

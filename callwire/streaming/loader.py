@@ -14,7 +14,8 @@ from callwire.streaming.common import run_to_end
 def _processed_files(spark: SparkSession, root: str) -> DataFrame:
     try:
         return spark.read.parquet(f"{root}/processed").select("upload_file")
-    except AnalysisException:
+    except AnalysisException as error:
+        sinks.ignore_missing(error)
         return spark.createDataFrame([], "upload_file string")
 
 
