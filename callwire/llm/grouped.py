@@ -30,3 +30,14 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str, longest: int | Non
             held = [held[-1].slice(held[-1].num_rows - 1)]
     if held:
         yield pa.Table.from_batches(held)
+
+
+def portions(table: pa.Table, key: str, rows: int) -> Iterator[pa.Table]:
+    """`table` in parts of whole groups with about `rows` rows, to bound what is worked on at once."""
+    keys = table.column(key).to_numpy()
+    ends = np.append(np.flatnonzero(keys[1:] != keys[:-1]) + 1, len(keys))
+    low = 0
+    while low < len(keys):
+        high = int(ends[min(np.searchsorted(ends, low + rows), len(ends) - 1)])
+        yield table.slice(low, high - low)
+        low = high

@@ -24,7 +24,7 @@ MAX_GRAMS = 1_000_000
 DISCOUNT = 0.75
 UNKNOWN = "und"
 CALIBRATION_ROWS = 4_000
-_CHUNK = 1 << 19
+_CHUNK = 1 << 17
 _letters: np.ndarray | None = None
 
 

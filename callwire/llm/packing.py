@@ -23,7 +23,7 @@ CAPACITY = 2048
 END_OF_TEXT = 0
 # Parts in which the pieces of one length are numbered, so that a common length has no single task.
 PARTS = 256
-_CACHED_WORDS = 600_000
+_CACHED_WORDS = 400_000
 # Marks that often follow a word, and characters that Python splits or lower-cases unlike the tokenizers.
 _MARKS = ".,;:!?|&%$#*()"
 _UNLIKE = re.compile("[\x1c-\x1f\u03a3]")
@@ -70,6 +70,8 @@ class WordTokens:
         return np.split(ids, cuts[:-1])
 
     def _learn(self, words: list[str]) -> None:
+        if len(self.parts) > _CACHED_WORDS // 4:
+            self.parts = {}
         cores = [w.rstrip(_MARKS) for w in words]
         split = [core.isalpha() for core in cores]
         letters = list({c for c, s in zip(cores, split) if s and c not in self.parts})

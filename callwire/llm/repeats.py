@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window, functions as F
 
 from callwire.llm import textscan
-from callwire.llm.grouped import whole_groups
+from callwire.llm.grouped import portions, whole_groups
 from callwire.llm.storage import saved
 
 LENGTH = 200
@@ -226,7 +226,8 @@ def sort_pieces(pieces: DataFrame, length: int) -> DataFrame:
     """(doc_id, copy, first, last) of the strings that another piece with the same anchor holds too."""
 
     def scan(batches):
-        for table in whole_groups(batches, "anchor", 2 * CROWD):
+        tables = (part for table in whole_groups(batches, "anchor", 2 * CROWD) for part in portions(table, "anchor", 1000))
+        for table in tables:
             anchors = table.column("anchor").to_numpy()
             data = table.column("piece").combine_chunks()
             sizes = np.asarray(pc.binary_length(data)).astype(np.int64)
