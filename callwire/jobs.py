@@ -36,10 +36,18 @@ def decoded(spark: SparkSession, base_dir: str) -> DataFrame:
     return fm.decode_frames(tb.read_frames(spark, base_dir))
 
 
-def calls(spark: SparkSession, base_dir: str) -> DataFrame:
+def calls(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    """The valid calls, one row per message; with `columns`, only its position and these are shuffled."""
+    if columns:
+        return fm.distinct_calls(call_rows(spark, base_dir), *columns)
     return fm.valid_calls(decoded(spark, base_dir))
 
 
+def call_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The valid calls as dumped, copies included, for results that copies do not change."""
+    return fm.valid_calls(fm.decode(tb.read_frames(spark, base_dir)))
+
+
 def entries(spark: SparkSession, base_dir: str) -> DataFrame:
     return dr.users_from_kv(tb.read_user_store(spark, base_dir))
 
@@ -68,8 +76,14 @@ def parsed_valid(spark: SparkSession, base_dir: str, keep_unmatched: bool = Fals
     return ej.valid(parsed(spark, base_dir, keep_unmatched))
 
 
+def enriched_columns(spark: SparkSession, base_dir: str, *columns: str, keep_unmatched: bool = False) -> DataFrame:
+    """Valid enriched calls, one row per message, parsed where they are read and cut to `columns`."""
+    rows = ej.valid(ej.parse(tb.read_enriched(spark, base_dir), keep_unmatched))
+    return fm.distinct_calls(rows, *columns)
+
+
 def window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rt.window_counts(parsed_valid(spark, base_dir), "enriched_at")
+    return rt.window_counts(enriched_columns(spark, base_dir, "user_id", "enriched_at"), "enriched_at")
 
 
 def _roles_frame(spark: SparkSession) -> DataFrame:
@@ -126,7 +140,8 @@ def enriched_to_json(spark, base_dir):
 
 def user_key_name(spark, base_dir):
     """Event user id and attached user name ('Unknown' without a user) of each enriched call."""
-    return ej.user_key_name(parsed_valid(spark, base_dir, keep_unmatched=True))
+    return ej.user_key_name(enriched_columns(
+        spark, base_dir, "user_id", "user_user_id", "name", "enriched_at", keep_unmatched=True))
 
 
 def tail_enriched(spark, base_dir):
@@ -136,12 +151,14 @@ def tail_enriched(spark, base_dir):
 
 def enriched_error_summary(spark, base_dir):
     """Invalid enriched messages by error code and hour of arrival."""
-    return us.enriched_error_summary(parsed(spark, base_dir))
+    bad = ej.invalid(ej.parse(tb.read_enriched(spark, base_dir)))
+    return us.enriched_error_summary(fm.distinct_calls(bad, "timestamp", "error"))
 
 
 def arrival_delay_stats(spark, base_dir):
     """Hourly distribution of the delay between enrichment and arrival in the topic."""
-    return us.arrival_delay_stats(parsed_valid(spark, base_dir, keep_unmatched=True))
+    return us.arrival_delay_stats(enriched_columns(
+        spark, base_dir, "timestamp", "enriched_at", keep_unmatched=True))
 
 
 # ------------------------------------------------------------ directory
@@ -183,11 +200,11 @@ def upload_file_status(spark, base_dir):
 def insert_if_absent(spark, base_dir, quarantine: str | None = None):
     """Directory after merging every valid upload line; stored users win, then the first line.
 
-    With `quarantine`, bad upload lines are also appended there with their error code.
+    With `quarantine`, bad upload lines are also appended there with their error code and text.
     """
     lines = upload_lines(spark, base_dir)
     if quarantine:
-        bad = lines.where(F.col("error").isNotNull()).select("upload_file", "line_no", "error")
+        bad = lines.where(F.col("error").isNotNull()).select("upload_file", "line_no", "error", "line")
         sinks.append_new(bad, quarantine, ["upload_file", "line_no"])
     return dr.insert_if_absent(dr.valid_lines(lines), entries(spark, base_dir))
 
@@ -234,7 +251,7 @@ def directory_role_counts(spark, base_dir):
 def read_directory(spark, base_dir, ids: DataFrame | None = None):
     """Stored users for a set of ids, by default every id that calls."""
     if ids is None:
-        ids = calls(spark, base_dir).select("user_id").distinct()
+        ids = call_rows(spark, base_dir).select("user_id").distinct()
     return dr.lookup_users(users(spark, base_dir), ids)
 
 
@@ -325,51 +342,66 @@ def reprocess_unmatched(spark, base_dir, table: str | None = None):
                     F.timestamp_millis(F.unix_millis("call_time")).alias("enriched_at")))
 
 
-def resume_enrichment(spark, base_dir, group_id: str = "api-enricher", commits: str | None = None):
-    """Outcomes of the messages an enricher restarted from its committed offsets would process.
+def resume_enrichment(spark, base_dir, group_id: str = "api-enricher", commits: str | None = None,
+                      outcomes: str | None = None):
+    """Process the messages after an enricher's committed offsets, then commit the new ones.
 
     The resume point of a partition is the next_offset of the group's latest
-    commit (even one that moved backwards); a partition without a commit
-    starts from its smallest offset. Every partition of the API topics gets a row.
-    With `commits`, the new end offsets (one past the last processed message)
-    are appended there once the outcomes are written, in the commit table's
-    layout.
+    commit (even one that moved backwards), in the dump or in `commits`; a
+    partition without one starts from its smallest offset. The outcome of
+    each message is appended to `outcomes` before the end offsets (one past
+    the last message) are appended to `commits`, in the commit table's
+    layout. A run stopped in between processes its messages again and
+    appends none twice; a run after a finished one processes nothing. Every
+    partition of the API topics gets a row with the counts of this run. By
+    default both tables are fresh folders under the shared root.
     """
+    root = sinks.run_folder(spark, "resume_enrichment")
+    commits, outcomes = commits or f"{root}/commits", outcomes or f"{root}/outcomes"
+    known = tb.read_commits(spark, base_dir).unionByName(sinks.read_appended_commits(spark, commits))
     raw = tb.read_frames(spark, base_dir)
-    points = tl.resume_points(tb.read_commits(spark, base_dir), group_id)
-    parts = raw.groupBy("topic", "partition").agg(F.min("offset").alias("_smallest"))
-    points = (parts.join(points, ["topic", "partition"], "left")
-              .select("topic", "partition", F.coalesce("resume_offset", "_smallest").alias("resume_offset")))
-    todo = (raw.join(points, ["topic", "partition"])
-            .where(F.col("offset") >= F.col("resume_offset"))
-            .drop("resume_offset"))
-    every = en.route(fm.decode_frames(todo), entries(spark, base_dir))
+    parts = raw.groupBy("topic", "partition").agg(
+        F.min("offset").alias("_smallest"), (F.max("offset") + 1).alias("next_offset"))
+    # Stored, as this run's own commit must not move the points it started from.
+    points = sinks.stored(
+        parts.join(tl.resume_points(known, group_id), ["topic", "partition"], "left")
+        .select("topic", "partition", F.coalesce("resume_offset", "_smallest").alias("resume_offset"), "next_offset"),
+        f"{root}/points")
+
+    def after_resume_point(messages):
+        return (messages.join(points, ["topic", "partition"])
+                .where(F.col("offset") >= F.col("resume_offset")).drop("resume_offset", "next_offset"))
+
+    every = en.route(fm.decode_frames(after_resume_point(raw)), entries(spark, base_dir))
     outcome = F.when(F.col("error").isNotNull(), F.lit("rejected")).otherwise(F.col("status"))
+    written = every.select(*en.CALL_COLUMNS, "name", "email", "role", "enriched_at", "failure", "error",
+                           outcome.alias("outcome"))
+    sinks.append_new(written, outcomes, MESSAGE_KEY)
+    ends = (points.where(F.col("next_offset") > F.col("resume_offset"))
+            .select(F.lit(group_id).alias("group_id"), "topic", "partition", "next_offset",
+                    F.current_timestamp().alias("committed_at"), F.lit(None).cast("string").alias("metadata")))
+    sinks.append_new(ends, commits, ["group_id", "topic", "partition", "next_offset"])
+
     names = ("enriched", "no_user", "failure", "rejected")
-    counts = (every.groupBy("topic", "partition")
+    counts = (after_resume_point(spark.read.schema(written.schema).parquet(outcomes))
+              .groupBy("topic", "partition")
               .agg(F.count(F.lit(1)).alias("messages"),
-                   *[F.count(F.when(outcome == o, True)).alias(o) for o in names]))
-    result = (points.join(counts, ["topic", "partition"], "left")
-              .select("topic", "partition", "resume_offset",
-                      *[F.coalesce(c, F.lit(0)).alias(c) for c in ("messages", *names)]))
-    if commits:
-        ends = (todo.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
-                .select(F.lit(group_id).alias("group_id"), "topic", "partition", "next_offset",
-                        F.current_timestamp().alias("committed_at"), F.lit(None).cast("string").alias("metadata")))
-        sinks.append_new(ends, commits, ["group_id", "topic", "partition", "next_offset"])
-    return result
+                   *[F.count(F.when(F.col("outcome") == o, True)).alias(o) for o in names]))
+    return (points.join(counts, ["topic", "partition"], "left")
+            .select("topic", "partition", "resume_offset",
+                    *[F.coalesce(c, F.lit(0)).alias(c) for c in ("messages", *names)]))
 
 
 # ------------------------------------------------------------ usage reports
 
 def distinct_users_per_hour(spark, base_dir):
     """Exact distinct callers and calls per API version and hour."""
-    return us.distinct_users_per_hour(calls(spark, base_dir))
+    return us.distinct_users_per_hour(calls(spark, base_dir, "api_version", "user_id", "call_time"))
 
 
 def approx_distinct_users_per_hour(spark, base_dir):
     """HyperLogLog estimate of distinct callers per API version and hour."""
-    return us.approx_distinct_users_per_hour(calls(spark, base_dir))
+    return us.approx_distinct_users_per_hour(call_rows(spark, base_dir))
 
 
 def method_path_usage(spark, base_dir):
@@ -384,7 +416,7 @@ def top_paths_per_hour(spark, base_dir):
 
 def user_call_totals(spark, base_dir):
     """Calls per user id over both versions, known to the directory or not."""
-    return us.user_call_totals(calls(spark, base_dir), users(spark, base_dir))
+    return us.user_call_totals(calls(spark, base_dir, "api_version", "user_id"), users(spark, base_dir))
 
 
 def path_anomalies(spark, base_dir):
@@ -394,12 +426,12 @@ def path_anomalies(spark, base_dir):
 
 def heavy_hitter_users(spark, base_dir):
     """Users making at least 1% of a day's decoded calls."""
-    return us.heavy_hitters(calls(spark, base_dir))
+    return us.heavy_hitters(calls(spark, base_dir, "user_id", "call_time"))
 
 
 def new_users_per_day(spark, base_dir):
     """First-time callers per day and how many of them the directory knows."""
-    return us.new_users_per_day(calls(spark, base_dir), users(spark, base_dir))
+    return us.new_users_per_day(call_rows(spark, base_dir), users(spark, base_dir))
 
 
 def user_daily_activity(spark, base_dir):
@@ -435,24 +467,26 @@ def rate_alerts(spark, base_dir, threshold: int = THRESHOLD, seconds: int = WIND
 
     `time` picks the window time (see `operators.rates.assign_time`).
     """
-    counts = rt.window_counts(rt.assign_time(parsed_valid(spark, base_dir), time), "ts", seconds)
+    rows = enriched_columns(spark, base_dir, "user_id", "enriched_at", "timestamp")
+    counts = rt.window_counts(rt.assign_time(rows, time), "ts", seconds)
     return rt.over_threshold(counts, threshold)
 
 
 def rate_alerts_by_role(spark, base_dir, roles=("User",), threshold: int = THRESHOLD):
     """Rate alerts counting only calls whose carried user role is in `roles`."""
-    rows = parsed_valid(spark, base_dir).where(F.col("role").isin(*roles))
+    rows = enriched_columns(spark, base_dir, "user_id", "enriched_at", "role").where(F.col("role").isin(*roles))
     return rt.over_threshold(rt.window_counts(rows, "enriched_at"), threshold)
 
 
 def rate_alerts_read_time(spark, base_dir, threshold: int = THRESHOLD):
     """Rate alerts windowed by arrival in the enriched topic instead of enrichment time."""
-    return rt.over_threshold(rt.window_counts(parsed_valid(spark, base_dir), "timestamp"), threshold)
+    return rt.over_threshold(rt.window_counts(
+        enriched_columns(spark, base_dir, "user_id", "timestamp"), "timestamp"), threshold)
 
 
 def rate_alerts_with_unmatched(spark, base_dir, threshold: int = THRESHOLD):
     """Rate alerts that also count calls kept without a user."""
-    rows = parsed_valid(spark, base_dir, keep_unmatched=True)
+    rows = enriched_columns(spark, base_dir, "user_id", "user_user_id", "enriched_at", keep_unmatched=True)
     counts = rt.window_counts(rows, "enriched_at", extra={
         "unmatched": F.count(F.when(F.col("user_user_id").isNull(), True))})
     return rt.over_threshold(counts, threshold)
@@ -503,7 +537,7 @@ def approx_window_call_quantiles(spark, base_dir):
 
 def late_messages(spark, base_dir, lateness_seconds: int = LATENESS_SECONDS, seconds: int = WINDOW_SECONDS):
     """Messages a streaming counter drops as late (arrival at or after window end plus lateness), per hour."""
-    rows = parsed_valid(spark, base_dir)
+    rows = enriched_columns(spark, base_dir, "user_id", "enriched_at", "timestamp")
     start = window_start(F.col("enriched_at"), seconds)
     deadline = F.unix_micros(window_end(start, seconds)) + lateness_seconds * MICROS_PER_SECOND
     delay = (F.unix_micros("timestamp") - F.unix_micros("enriched_at")) / 1e6
@@ -646,6 +680,7 @@ def rate_alerts_stream(spark, base_dir, threshold: int = THRESHOLD, lateness_sec
     alerts, queries, root = _replay_and_close(spark, base_dir, "rate_alerts_stream", start)
     late = sum(counter.late_calls(q) for q in queries)
     spark.createDataFrame([(late,)], "late_calls long").write.mode("errorifexists").parquet(f"{root}/late_calls")
+    sinks.write_lines(rt.alert_lines(alerts), f"{root}/lines")
     return alerts.select(*rt.ALERT_COLUMNS)
 
 
@@ -671,4 +706,6 @@ def tail_enriched_stream(spark, base_dir):
     from callwire.streaming import common, counter
     root, checkpoint = _stream_run(spark, "tail_enriched")
     counter.start_tail(common.table_stream(spark, base_dir, "enriched_messages"), f"{root}/lines", checkpoint)
-    return spark.read.parquet(f"{root}/lines").select(*MESSAGE_KEY, "line", "error")
+    lines = spark.read.parquet(f"{root}/lines").select(*MESSAGE_KEY, "line", "error")
+    sinks.write_lines(lines.where(F.col("line").isNotNull()), f"{root}/text")
+    return lines

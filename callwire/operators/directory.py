@@ -85,7 +85,7 @@ def read_users_csv(uploads: DataFrame) -> DataFrame:
 
     Checks in order: malformed_row (not four fields, or broken quoting),
     bad_uuid, unknown_role. Fields are kept as written; user_id is lower-cased.
-    Also returns file_modified, used to order the lines.
+    Also returns file_modified, used to order the lines, and the line as it stands.
     """
     line = csvline.strip_one_cr(F.col("line"))
     parts = F.col("_fields")
@@ -93,7 +93,7 @@ def read_users_csv(uploads: DataFrame) -> DataFrame:
               .where(F.col("line_no") != 1)
               .withColumn("_line", line)
               .where(F.col("_line") != ""))
-    staged = evaluate_once(staged, ["upload_file", "line_no", "file_modified"], {
+    staged = evaluate_once(staged, ["upload_file", "line_no", "line", "file_modified"], {
         "_well_formed": csvline.well_formed(F.col("_line")),
         "_fields": csvline.fields(F.col("_line")),
     })
@@ -107,7 +107,7 @@ def read_users_csv(uploads: DataFrame) -> DataFrame:
                     F.when(ok, F.get(parts, 1)).alias("name"),
                     F.when(ok, F.get(parts, 2)).alias("email"),
                     F.when(ok, F.get(parts, 3)).alias("role"),
-                    "error", "file_modified"))
+                    "error", "file_modified", "line"))
 
 
 def valid_lines(lines: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ def parse(raw: DataFrame, keep_unmatched: bool = False) -> DataFrame:
     required field missing, null or not of its kind), bad_uuid, unknown_method,
     unknown_role. With keep_unmatched a null or missing `user` is valid and
     leaves the user columns null. Typed columns are null when error is set.
-    Also returns the broker `timestamp`, the message `key` and `value_text`.
+    Also returns the broker `timestamp`, the message `key`, `value` and `value_text`.
     The document is parsed once per row (see `callwire.plans.once`).
     """
     obj = F.col("_obj")
@@ -43,7 +43,7 @@ def parse(raw: DataFrame, keep_unmatched: bool = False) -> DataFrame:
         **{f"_ev_{k}": v for k, v in ev.items()},
         **{f"_us_{k}": v for k, v in us.items()},
     }
-    keep = [*MESSAGE_KEY, "timestamp", "key", "value_text", obj.isNull().alias("_malformed")]
+    keep = [*MESSAGE_KEY, "timestamp", "key", "value", "value_text", obj.isNull().alias("_malformed")]
     staged = raw.withColumn("value_text", F.make_valid_utf8(F.col("value").cast("string")))
     staged = staged.withColumn("_obj", rec.parse_object(F.col("value_text")))
     staged = evaluate_once(staged, keep, fields)
@@ -58,7 +58,7 @@ def parse(raw: DataFrame, keep_unmatched: bool = False) -> DataFrame:
     ok = c("error").isNull()
     user_ok = ok & c("_has_user")
     return staged.select(
-        *MESSAGE_KEY, "timestamp", "key", "value_text",
+        *MESSAGE_KEY, "timestamp", "key", "value", "value_text",
         F.when(ok, c("_ev_apiVersion")).alias("api_version"),
         F.when(ok, F.lower(c("_ev_userId"))).alias("user_id"),
         F.when(ok, c("_ev_method")).alias("method"),
@@ -87,8 +87,8 @@ def valid(parsed: DataFrame) -> DataFrame:
 
 
 def invalid(parsed: DataFrame) -> DataFrame:
-    """Quarantine: messages that failed a check, with the error code and raw text."""
-    return parsed.where(F.col("error").isNotNull()).select(*MESSAGE_KEY, "timestamp", "error", "value_text")
+    """Quarantine: messages that failed a check, with the error code, raw text and original bytes."""
+    return parsed.where(F.col("error").isNotNull()).select(*MESSAGE_KEY, "timestamp", "error", "value_text", "value")
 
 
 def to_json_value(api_version, user_id, method, path, user_user_id, name, email, role, enriched_at):
@@ -102,6 +102,17 @@ def to_json_value(api_version, user_id, method, path, user_user_id, name, email,
     ))
 
 
+def refreshed_value():
+    """JSON value of a call from its columns, with a null user where it has no role."""
+    c = F.col
+    user = F.struct(c("user_id").alias("userId"), "name", "email", "role")
+    return F.to_json(F.struct(
+        F.struct(c("api_version").alias("apiVersion"), c("user_id").alias("userId"), "method", "path")
+        .alias("apiUsageEvent"),
+        F.when(c("role").isNotNull(), user).alias("user"),
+        F.unix_millis("enriched_at").alias("timestamp")), {"ignoreNullFields": "false"})
+
+
 def enriched_to_json(typed: DataFrame) -> DataFrame:
     """Serialize typed enriched rows to (topic, partition, offset, value)."""
     c = F.col

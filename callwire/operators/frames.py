@@ -50,6 +50,15 @@ def distinct_messages(raw: DataFrame) -> DataFrame:
     return raw.select(*RAW_COLUMNS).repartition(*MESSAGE_KEY).distinct()
 
 
+def distinct_calls(rows: DataFrame, *columns: str) -> DataFrame:
+    """One row per message, with its position and only `columns`.
+
+    For jobs that need little of a message: it is decoded where it is read, and the shuffle that
+    drops the copies carries the few columns instead of the raw value.
+    """
+    return rows.select(*MESSAGE_KEY, *columns).distinct()
+
+
 def fail_on_error(df: DataFrame, what: str) -> DataFrame:
     """Make the job fail at the first row with an error, naming the message and the reason."""
     message = F.concat(F.lit(f"bad {what} "), F.concat_ws(":", *MESSAGE_KEY), F.lit(": "), F.col("error"))

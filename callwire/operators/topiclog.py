@@ -59,7 +59,9 @@ def out_of_order(messages: DataFrame, tolerance_seconds: int = 60) -> DataFrame:
 def duplicate_messages(messages: DataFrame) -> DataFrame:
     """Per topic: rows, distinct messages, repeated rows, null values, distinct values, repeated values."""
     # Copies of a message are identical rows, so grouping by the value too keeps one group per message.
-    per_message = (messages.groupBy("topic", "partition", "offset", "value")
+    # A strong hash stands for the value.
+    per_message = (messages.select(*PART, "offset", F.sha2("value", 256).alias("value"))
+                   .groupBy(*PART, "offset", "value")
                    .agg(F.count(F.lit(1)).alias("_copies")))
     return (per_message.groupBy("topic")
             .agg(F.sum("_copies").alias("rows"),
@@ -74,11 +76,11 @@ def duplicate_messages(messages: DataFrame) -> DataFrame:
 
 def hourly_volume(messages: DataFrame) -> DataFrame:
     """Distinct messages, payload bytes and null values per (topic, hour of message timestamp)."""
-    one = messages.select(*PART, "offset", "timestamp", "value").distinct()
+    one = messages.select(*PART, "offset", "timestamp", F.octet_length("value").alias("_bytes")).distinct()
     return (one.groupBy("topic", hour(F.col("timestamp")).alias("hour"))
             .agg(F.count(F.lit(1)).alias("messages"),
-                 F.sum(F.coalesce(F.octet_length("value"), F.lit(0))).cast("long").alias("bytes"),
-                 F.count(F.when(F.col("value").isNull(), True)).alias("null_values")))
+                 F.sum(F.coalesce("_bytes", F.lit(0))).cast("long").alias("bytes"),
+                 F.count(F.when(F.col("_bytes").isNull(), True)).alias("null_values")))
 
 
 def resume_points(commits: DataFrame, group_id: str) -> DataFrame:

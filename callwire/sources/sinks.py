@@ -11,7 +11,8 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from callwire.schemas import USER
+from callwire.functions.timecols import day
+from callwire.schemas import CONSUMER_COMMITS, MESSAGE_KEY, RAW_MESSAGE, USER
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -47,6 +48,15 @@ def read_appended_users(spark: SparkSession, table: str, exclude_batch: str | No
     return df.select(*USER.fieldNames())
 
 
+def read_appended_commits(spark: SparkSession, table: str) -> DataFrame:
+    """Offsets committed to a table by earlier runs; a missing table reads as empty."""
+    try:
+        return spark.read.schema(CONSUMER_COMMITS).parquet(table)
+    except AnalysisException as error:
+        ignore_missing(error)
+        return spark.createDataFrame([], CONSUMER_COMMITS)
+
+
 def append_new(df: DataFrame, folder: str, keys, partition_by=None) -> None:
     """Append the rows of df whose keys are not in `folder` yet.
 
@@ -64,6 +74,31 @@ def append_new(df: DataFrame, folder: str, keys, partition_by=None) -> None:
     writer.parquet(folder)
 
 
+def stored(df: DataFrame, folder: str, *partition_by: str) -> DataFrame:
+    """Write df to a new folder, by the values of `partition_by` if given, and read it back."""
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder).select(*df.columns)
+
+
+def archive_messages(messages: DataFrame, archive: str) -> DataFrame:
+    """Add the messages an archive lacks, in folders by topic and UTC day, and read the archive back.
+
+    Copies of a message are identical rows, so the same or an overlapping dump adds nothing again.
+    One writer at a time per archive.
+    """
+    spark = messages.sparkSession
+    fields = [f"{f.name} {f.dataType.simpleString()}" for f in RAW_MESSAGE if f.name != "topic"]
+    reader = spark.read.schema(", ".join([*fields, "topic string", "day date"]))
+    new = messages.distinct().withColumn("day", day(F.col("timestamp")))
+    try:
+        new = new.join(reader.parquet(archive).select(*MESSAGE_KEY, "day"), [*MESSAGE_KEY, "day"], "left_anti")
+    except AnalysisException as error:
+        ignore_missing(error)
+    # Few files per folder; adaptive execution splits a busy day over several tasks.
+    (new.hint("rebalance", "topic", "day").write.mode("append").partitionBy("topic", "day").parquet(archive))
+    return reader.parquet(archive).select("day", *RAW_MESSAGE.fieldNames())
+
+
 def append_users(spark: SparkSession, table: str, new_users: DataFrame, batch_id: str) -> None:
     """Append users to the directory table under partition load_batch=<batch_id>.
 

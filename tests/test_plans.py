@@ -26,7 +26,7 @@ def test_no_python_evaluation(spark, small, name):
 def test_topic_filter_and_columns_reach_the_scan(spark, small):
     plan = _plan(jobs.distinct_users_per_hour(spark, small))
     assert "PushedFilters: [In(topic, [api-v1,api-v2])]" in plan
-    assert "ReadSchema: struct<topic:string,partition:int,offset:bigint,timestamp:timestamp,key:binary,value:binary>" in plan
+    assert "ReadSchema: struct<topic:string,partition:int,offset:bigint,timestamp:timestamp,value:binary>" in plan
 
 
 def test_parse_is_not_copied_into_pushed_filters(spark, small):
