@@ -43,9 +43,10 @@ def apply_upload_batch(spark: SparkSession, batch: DataFrame, entries: DataFrame
 
 
 def start_loader(spark: SparkSession, uploads: DataFrame, entries: DataFrame, root: str, checkpoint: str,
-                 available_now: bool = True) -> StreamingQuery:
+                 available_now: bool = True, prepare=lambda batch: batch) -> StreamingQuery:
+    """Run the loader; `prepare` turns each micro-batch into upload lines if the stream holds something else."""
     writer = uploads.writeStream.foreachBatch(
-        lambda df, batch_id: apply_upload_batch(spark, df, entries, root, batch_id))
+        lambda df, batch_id: apply_upload_batch(spark, prepare(df), entries, root, batch_id))
     return run_to_end(writer, checkpoint, available_now)
 
 
