@@ -1,8 +1,9 @@
 """Connected components of a graph given as a table of edges.
 
-Alternates two steps until nothing changes: every node hands its smallest
-neighbour to its larger neighbours, then to its smaller ones. Long chains
-shrink geometrically, and no component is ever gathered in one place.
+Alternates two steps until every component is a star around its smallest node:
+every node hands its smallest neighbour to its larger neighbours, then to its
+smaller ones. Long chains shrink geometrically, and no component is ever
+gathered in one place. Edges that form stars from the start take no step.
 """
 
 from __future__ import annotations
@@ -27,15 +28,18 @@ def _star(edges: DataFrame, large: bool) -> DataFrame:
     return out.where("a <> b").distinct()
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether each node of edges (a, b), a > b, either has one smaller neighbour or is the smallest of its own."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        edges.select(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+    nodes = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return not nodes.agg(F.max((F.col("up") > 0) & (F.col("up") + F.col("down") > 1))).first()[0]
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of `edges` (columns a, b); the component is its smallest node."""
-    edges = saved(edges.where("a <> b").select("a", "b").distinct())
-    before = None
-    while True:
+    edges = saved(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    while not _are_stars(edges):
         edges = saved(_star(_star(edges, large=True), large=False))
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            break
-        before = now
-    return edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component")).unionByName(
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())

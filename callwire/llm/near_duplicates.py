@@ -96,12 +96,10 @@ def candidate_links(classes: DataFrame, similarity: float, sketch_size: int, sho
     near = both.where(likely).select("a", "b")
 
     long = lists.where(F.col("n") > short_list).select("value")
-    crowded = (values.join(long, "value").groupBy("doc_id").agg(F.count("*").alias("n"))
-               .where(F.col("n") >= LONG_VALUES).select("doc_id"))
+    crowded = values.join(long, "value").groupBy("doc_id").agg(F.count("*").alias("n"))
     # Sets of few shingles may share no more than one or two values.
-    small = (values.join(long, "value").select("doc_id").distinct()
-             .join(classes.where(F.size("sketch") < 4 * LONG_VALUES).select("doc_id"), "doc_id"))
-    runs = (classes.join(crowded.union(small).distinct(), "doc_id")
+    looked_up = (F.col("n") >= LONG_VALUES) | (F.size("sketch") < 4 * LONG_VALUES)
+    runs = (classes.join(crowded, "doc_id").where(looked_up)
             .select("doc_id", F.explode(runs_of("sketch", 2)).alias("run")))
     first = runs.groupBy("run").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).where("n > 1")
     stars = runs.join(first, "run").select(F.col("doc_id").alias("a"), "b").where("a <> b").distinct()
@@ -181,9 +179,9 @@ def bounded_clusters(clusters: DataFrame, classes: DataFrame, limit: int) -> Dat
     """
     sized = saved(clusters.join(clusters.groupBy("cluster").agg(F.count("*").alias("n")).where("n > 1"), "cluster"))
     done = sized.where(F.col("n") <= limit).select("cluster", "doc_id")
-    rest = sized.where(F.col("n") > limit).select("doc_id")
-    if rest.isEmpty():
+    if (sized.agg(F.max("n")).first()[0] or 0) <= limit:
         return done
+    rest = sized.where(F.col("n") > limit).select("doc_id")
     parts = (classes.join(rest, "doc_id")
              .select(F.explode(F.array_distinct(runs_of("sketch", 2))).alias("cluster"), "doc_id"))
     sized = saved(parts.join(parts.groupBy("cluster").agg(F.count("*").alias("n")).where("n > 1"), "cluster"))
