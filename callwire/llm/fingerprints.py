@@ -14,15 +14,15 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from callwire.llm import textscan
+from callwire.llm.grouped import SLICES, in_slices, summed
 
 TABLE_BITS = 20
 CHAINS = 32
 # Band of log(documents / documents with the term).
 IDF_BAND = (2.0, 12.0)
-_SLICE = 1 << 14
 
 
 def document_terms(texts: pa.Array):
@@ -43,27 +43,14 @@ def lexicon(docs: DataFrame, band: tuple[float, float] = IDF_BAND) -> np.ndarray
             rows += batch.num_rows
             for terms in document_terms(batch.column("text")):
                 table[(terms >> shift).astype(np.int64)] += 1
-        parts = [t.tobytes() for t in table.astype(np.int64).reshape(-1, _SLICE)] if rows else []
-        yield pa.RecordBatch.from_arrays([pa.array([*range(len(parts)), -1], pa.int32()),
-                                          pa.array([*parts, np.int64(rows).tobytes()], pa.binary())], ["part", "counts"])
+        yield in_slices(np.append(table.astype(np.int64), rows))
 
-    def add(batches):
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for part, counts in zip(batch.column("part").to_pylist(), batch.column("counts")):
-                values = np.frombuffer(counts.as_buffer(), np.int64)
-                sums[part] = sums[part] + values if part in sums else values.copy()
-        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()),
-                                          pa.array([v.tobytes() for v in sums.values()], pa.binary())], ["part", "counts"])
-
-    kind = "part int, counts binary"
-    summed = docs.select("text").mapInArrow(count, kind).repartition("part").mapInArrow(add, kind).collect()
-    found = {row["part"]: np.frombuffer(row["counts"], np.int64) for row in summed}
-    n = int(found.pop(-1, np.zeros(1))[0])
-    if not n or not found:
+    found = summed(docs.select("text").mapInArrow(count, SLICES), (1 << TABLE_BITS) + 1, np.int64)
+    n = int(found[-1])
+    if not n:
         return np.ones(1 << TABLE_BITS, bool)
     with np.errstate(divide="ignore"):
-        idf = np.log(n / np.concatenate([found[i] for i in sorted(found)]))
+        idf = np.log(n / found[:-1])
     return (idf >= band[0]) & (idf <= band[1])
 
 
@@ -91,43 +78,30 @@ def written(prints: np.ndarray) -> list[str]:
     return ["".join(row[i:i + 6] for i in range(2, len(row), 8)) for row in (r.tobytes().hex() for r in short)]
 
 
-def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Share of chains in which two rows of fingerprints agree."""
-    return (a == b).mean(axis=1)
+def likeness(a: Column, b: Column) -> Column:
+    """Share of chains in which two fingerprints, as `fingerprint` writes them, agree."""
+    def chains(written):
+        return F.regexp_extract_all(written, F.lit("(.{6})"))
+
+    agree = F.filter(F.zip_with(chains(a), chains(b), lambda x, y: x == y), lambda same: same)
+    return F.size(agree) * 6 / F.length(a)
 
 
-def fingerprint(docs: DataFrame, in_band: np.ndarray | None = None) -> DataFrame:
-    """(doc_id, fingerprint) of every whole text; null counts as empty, equal texts have equal fingerprints."""
+def fingerprint(docs: DataFrame, in_band: np.ndarray | None = None, texts: dict[str, str] | None = None) -> DataFrame:
+    """docs with a fingerprint in place of each text column; the other columns stay.
+
+    `texts` maps text columns to the names of their fingerprints, by default text to
+    fingerprint; a column that has such a name already is replaced. Whole texts
+    count, null counts as empty, and equal texts have equal fingerprints.
+    """
+    texts = texts or {"text": "fingerprint"}
     band = lexicon(docs) if in_band is None else in_band
+    kept = [c for c in docs.columns if c not in texts and c not in texts.values()]
 
     def scan(batches):
         for batch in batches:
-            prints = written(fingerprints(batch.column("text"), band))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(prints, pa.string())],
-                                             ["doc_id", "fingerprint"])
+            prints = [pa.array(written(fingerprints(batch.column(c), band)), pa.string()) for c in texts]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *prints], [*kept, *texts.values()])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(scan, f"doc_id {kind}, fingerprint string")
-
-
-def in_descending_order(docs: DataFrame, ranges: int) -> DataFrame:
-    """Documents (doc_id, text) sorted from the highest doc_id down within each `range`, where the next one follows.
-
-    Each range ends with a row marked `guard`: the first document of the next
-    range, or of the first one after the last. Null ids come last.
-    """
-    shares = [i / ranges for i in range(1, ranges + 1)]
-    found = docs.agg(F.percentile_approx("doc_id", shares, 10_000).alias("ids"), F.max("doc_id").alias("top")).first()
-    tops = sorted({*(found["ids"] or []), found["top"]} - {None}, reverse=True)
-    if not tops:
-        tops = [0]
-    bounds = F.array(*[F.lit(t).cast("long") for t in tops])
-    place = F.when(F.col("doc_id").isNull(), len(tops) - 1).otherwise(
-        F.size(F.filter(bounds, lambda t: t >= F.col("doc_id"))) - 1)
-    first = F.col("doc_id").isin(tops) if found["top"] is not None else F.lit(True)
-    own = F.struct(F.col("at").alias("range"), F.lit(False).alias("guard"))
-    ahead = F.struct(F.pmod(F.col("at") - 1, F.lit(len(tops))).cast("int").alias("range"), F.lit(True).alias("guard"))
-    dealt = (docs.select("doc_id", "text").withColumn("at", place.cast("int"))
-             .withColumn("to", F.explode(F.when(first, F.array(own, ahead)).otherwise(F.array(own))))
-             .select("to.range", "to.guard", "doc_id", "text"))
-    return dealt.repartition("range").sortWithinPartitions("range", "guard", F.desc_nulls_last("doc_id"), "text")
+    kind = T.StructType([docs.schema[c] for c in kept] + [T.StructField(name, T.StringType()) for name in texts.values()])
+    return docs.select(*kept, *texts).mapInArrow(scan, kind)

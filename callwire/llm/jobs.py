@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import os
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from callwire.llm import contamination, fingerprints, language, quality
@@ -86,41 +85,8 @@ def pack_texts(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
 
 
 def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fingerprints of every document and of an edited copy, and how alike they are.
-
-    The copy has the last third of the characters replaced by the first of the next document, from the
-    highest doc_id down. `near_edited` compares the document with the copy, `near_next` with the next document.
-    """
-    docs = read_table(spark, tables_dir, "documents", "doc_id", "text")
-    band = fingerprints.lexicon(docs)
-    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    kind = ("doc_id bigint, n_chars bigint, edited_text string, fingerprint string, edited_fingerprint string, "
-            "near_edited double, near_next double")
-
-    def compare(batches):
-        held = None
-        for batch in batches:
-            for low in range(0, batch.num_rows, 500):
-                rows = pa.Table.from_batches([batch.slice(low, 500)])
-                rows = rows if held is None else pa.concat_tables([held, rows])
-                held = rows.slice(rows.num_rows - 1)
-                texts = [t or "" for t in rows.column("text").to_pylist()]
-                own = [i for i, guard in enumerate(rows.column("guard").to_pylist()[:-1]) if not guard]
-                edited = [texts[i][:len(texts[i]) - len(texts[i]) // 3] + texts[i + 1][:len(texts[i]) // 3] for i in own]
-                prints = fingerprints.fingerprints(pa.array(texts, pa.large_string()), band)
-                changed = fingerprints.fingerprints(pa.array(edited, pa.large_string()), band)
-                at = pa.array(own, pa.int64())
-                yield pa.RecordBatch.from_arrays([
-                    rows.column("doc_id").take(at).combine_chunks(), pa.array([len(texts[i]) for i in own], pa.int64()),
-                    pa.array(edited, pa.string()), pa.array(fingerprints.written(prints[own]), pa.string()),
-                    pa.array(fingerprints.written(changed), pa.string()),
-                    pa.array(fingerprints.likeness(prints[own], changed)),
-                    pa.array(fingerprints.likeness(prints[own], prints[[i + 1 for i in own]]))],
-                    ["doc_id", "n_chars", "edited_text", "fingerprint", "edited_fingerprint", "near_edited", "near_next"])
-
-    compared = fingerprints.in_descending_order(docs, ranges).mapInArrow(compare, kind)
-    return compared.select("doc_id", "n_chars", F.sha2(F.col("edited_text").cast("binary"), 256).alias("edited_sha256"),
-                           "fingerprint", "edited_fingerprint", "near_edited", "near_next")
+    """The fingerprint of every document."""
+    return fingerprints.fingerprint(read_table(spark, tables_dir, "documents", "doc_id", "text"))
 
 
 def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

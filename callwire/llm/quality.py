@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from callwire.llm import textscan
+from callwire.llm.grouped import SLICES, in_slices, summed
 
 TABLE_BITS = 18
 # Examples that training reads at most, taken evenly by a hash of doc_id; more of them hardly change the weights.
@@ -93,16 +94,11 @@ def fit(examples: DataFrame, bits: int = TABLE_BITS, max_examples: int = MAX_EXA
                     rows.append((np.append(at, 1 << bits), x, next(labels)))
         if rows:
             order = np.random.default_rng(7).permutation(len(rows))
-            weights = train_share([rows[i] for i in order], bits).astype(np.float32)
-            yield pa.RecordBatch.from_arrays([pa.array([len(rows)], pa.int64()), pa.array([weights.tobytes()])],
-                                             ["n", "weights"])
+            yield in_slices(np.append(train_share([rows[i] for i in order], bits), 1.0) * len(rows))
 
     sample = examples.where(keep | F.lit(count <= max_examples)).repartition(shares, F.xxhash64("doc_id", F.lit(1)))
-    learnt = sample.sortWithinPartitions("doc_id").mapInArrow(train, "n bigint, weights binary").collect()
-    total = np.zeros((1 << bits) + 1)
-    for row in learnt:
-        total += np.frombuffer(row["weights"], np.float32) * (row["n"] / sum(r["n"] for r in learnt))
-    return total.astype(np.float32)
+    learnt = summed(sample.sortWithinPartitions("doc_id").mapInArrow(train, SLICES), (1 << bits) + 2, np.float64)
+    return (learnt[:-1] / max(learnt[-1], 1)).astype(np.float32)
 
 
 def score(docs: DataFrame, weights: np.ndarray, bits: int = TABLE_BITS) -> DataFrame:

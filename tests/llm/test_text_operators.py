@@ -105,24 +105,19 @@ def test_benchmark_hits_equal_brute_force(spark, docs):
 
 def test_equal_texts_have_equal_fingerprints(docs):
     prints = {}
-    for r in fingerprints.fingerprint(docs).join(docs, "doc_id").collect():
-        assert prints.setdefault(r.text or "", r.fingerprint) == r.fingerprint
+    for r in fingerprints.fingerprint(docs.withColumn("own", F.col("text"))).collect():
+        assert prints.setdefault(r.own or "", r.fingerprint) == r.fingerprint and r.copy == "extra"
+
+
+def test_fingerprints_of_edited_texts_stay_alike(spark):
     band = np.ones(1 << fingerprints.TABLE_BITS, bool)
-    import pyarrow as pa
-    a, edited, other = fingerprints.fingerprints(pa.array([invented(1, 300), invented(1, 300)[:900] + invented(5, 90),
-                                                           invented(8, 300)]), band)
-    assert fingerprints.likeness(a[None], edited[None])[0] > fingerprints.likeness(a[None], other[None])[0]
-
-
-@pytest.mark.parametrize("ranges", [1, 4])
-def test_next_documents_follow_in_descending_order(docs, ranges):
-    rows = fingerprints.in_descending_order(docs.dropDuplicates(["doc_id"]), ranges).collect()
-    following = {}
-    for at in {r.range for r in rows}:
-        own = [r for r in rows if r.range == at]
-        following |= {a.doc_id: b.doc_id for a, b in zip(own, own[1:]) if not a.guard}
-    ids = sorted(following, reverse=True)
-    assert following == dict(zip(ids, ids[1:] + ids[:1])) and len(ids) == 45
+    texts = [(1, invented(1, 300), invented(1, 300)[:900] + invented(5, 90), invented(8, 300)), (2, None, "", "a")]
+    rows = spark.createDataFrame(texts, "doc_id long, text string, edited string, other string")
+    prints = fingerprints.fingerprint(rows, band, {"text": "a", "edited": "b", "other": "c"})
+    assert prints.columns == ["doc_id", "a", "b", "c"]
+    alike = prints.select("doc_id", *[fingerprints.likeness(F.col("a"), F.col(c)).alias(c) for c in "abc"])
+    long, empty = alike.orderBy("doc_id").collect()
+    assert 1 == long.a > long.b > long.c >= 0 and (empty.b, empty.c) == (1, 0)
 
 
 def test_language_models_tell_invented_languages_apart(spark):
