@@ -141,3 +141,13 @@ def test_counter_reports_the_calls_it_drops_as_late(spark, small):
     late = spark.read.parquet(f"{root}/late_calls").first().late_calls
     expected = jobs.late_messages(spark, small).agg(F.sum("late_messages")).first()[0] or 0
     assert late == expected
+
+
+def test_tail_drops_copies_however_late(spark, scratch, monkeypatch):
+    # The broker timestamp stands in for the clock, so that hours pass between the batches.
+    monkeypatch.setattr(common.F, "current_timestamp", lambda: F.col("timestamp"))
+    src, out, ck = (f"{scratch}/{d}" for d in ("src", "out", "ck"))
+    for offset, arrival_s in ((1, 3_600), (2, 7_200), (3, 10_800), (1, 14_400)):
+        _drop(spark, src, [_message(offset, A, 1, arrival_s)])
+        counter.start_tail(spark.readStream.schema(RAW_MESSAGE).parquet(src), out, ck)
+    assert sorted(r.offset for r in spark.read.parquet(out).collect()) == [1, 2, 3]
