@@ -19,8 +19,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 ORDER = 4
-# N-grams that all models together keep: the most frequent ones, counted over every training text.
-MAX_GRAMS = 1_000_000
 DISCOUNT = 0.75
 UNKNOWN = "und"
 CALIBRATION_ROWS = 4_000
@@ -197,16 +195,17 @@ def calibrate(models: Models, rows: list) -> float:
     return min(np.geomspace(0.5, 200, 40), key=loss)
 
 
-def train(docs: DataFrame, max_grams: int = MAX_GRAMS) -> tuple[Models, float]:
+def train(docs: DataFrame) -> tuple[Models, float]:
     """(models, sharpness) from documents of known language (columns doc_id, text, lang).
 
     Rows without a language are left out. One document in 32 is kept from
     the counts, and up to CALIBRATION_ROWS of these calibrate the score.
+    The models keep every n-gram of every language, so they must fit into memory.
     """
     known = docs.where("lang is not null and text is not null").select("doc_id", "text", "lang")
     aside = F.pmod(F.xxhash64("doc_id"), F.lit(32)) == 0
     grams = count_grams(known.where(~F.coalesce(aside, F.lit(False))))
-    kept = grams.orderBy(F.desc("n"), "lang", "gram").limit(max_grams).toPandas()
+    kept = grams.toPandas()
     languages = sorted(kept["lang"].unique())
     counts = []
     for lang in languages:

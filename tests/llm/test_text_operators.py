@@ -135,6 +135,16 @@ def test_language_models_tell_invented_languages_apart(spark):
     assert language.identify(known, empty, sharpness).where("lang_pred <> 'und'").count() == 0
 
 
+def test_a_rare_language_keeps_its_model_beside_a_large_one(spark):
+    # Made-up text: random ideographs, each n-gram at least twice.
+    large = "".join(map(chr, np.random.default_rng(5).integers(0x4E00, 0x9F00, 1_100_000))) * 2
+    known = [(i, large, "large") for i in range(2)] + [(i, "ein seltener satz", "rare") for i in range(2, 5)]
+    models, sharpness = language.train(spark.createDataFrame(known, "doc_id long, text string, lang string"))
+    assert models.languages == ["large", "rare"]
+    texts = spark.createDataFrame([(1, "seltener satz")], "doc_id long, text string")
+    assert language.identify(texts, models, sharpness).first().lang_pred == "rare"
+
+
 def test_quality_is_learnt_and_holds_for_odd_rows(spark):
     rows = [(i, (invented(i, 60) if i % 3 else invented(i, 60).replace(" ", "$$$ "))) for i in range(300)]
     docs = spark.createDataFrame(rows + [(900, None), (901, "")], "doc_id long, text string")
