@@ -11,102 +11,16 @@ would give, however many there are.
 
 from __future__ import annotations
 
-import os
-import re
-
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window, functions as F
 
+from callwire.llm.tokens import with_end_ids, word_tokenizer
+
 CAPACITY = 2048
 END_OF_TEXT = 0
 # Parts in which the pieces of one length are numbered, so that a common length has no single task.
 PARTS = 256
-_CACHED_WORDS = 400_000
-# Marks that often follow a word, and characters that Python splits or lower-cases unlike the tokenizers.
-_MARKS = ".,;:!?|&%$#*()"
-_UNLIKE = re.compile("[\x1c-\x1f\u03a3]")
-
-
-class _Numbered(dict):
-    """Numbers words as they are first looked up, and lists the new ones."""
-
-    def __init__(self):
-        self.new: list[str] = []
-
-    def __missing__(self, word: str) -> int:
-        self[word] = number = len(self)
-        self.new.append(word)
-        return number
-
-
-class WordTokens:
-    """Token ids of texts, each distinct word given to the tokenizer once.
-
-    Only for tokenizers that drop white space and case, never join what white space
-    or a change between letters and marks separates, and mark the ends of words.
-    """
-
-    def __init__(self, tokenizer_file: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
-        self.ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
-        self.clear()
-
-    def clear(self) -> None:
-        self.places, self.parts = _Numbered(), {}
-        self.ids, self.starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
-
-    def _encode_letters(self, words: list[str]) -> list[np.ndarray]:
-        """Ids of words that are all letters: encoded as one text, and cut where words end."""
-        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, np.uint32)
-        cuts = np.flatnonzero(self.ends[ids]) + 1
-        if len(cuts) != len(words):  # a letter that lower case turns into several signs
-            return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        return np.split(ids, cuts[:-1])
-
-    def _learn(self, words: list[str]) -> None:
-        if len(self.parts) > _CACHED_WORDS // 4:
-            self.parts = {}
-        cores = [w.rstrip(_MARKS) for w in words]
-        split = [core.isalpha() for core in cores]
-        letters = list({c for c, s in zip(cores, split) if s and c not in self.parts})
-        for low in range(0, len(letters), 1000):
-            part = letters[low:low + 1000]
-            self.parts.update(zip(part, self._encode_letters(part)))
-        others = {w[len(c):] if s else w for w, c, s in zip(words, cores, split)}
-        others = [w for w in others if w not in self.parts]
-        encoded = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
-        self.parts.update(zip(others, (np.array(e.ids, np.uint32) for e in encoded)))
-        found, sizes = [self.ids], []
-        for w, c, s in zip(words, cores, split):
-            if s:
-                first, rest = self.parts[c], self.parts[w[len(c):]]
-                found += (first, rest)
-                sizes.append(len(first) + len(rest))
-            else:
-                found.append(self.parts[w])
-                sizes.append(len(found[-1]))
-        self.ids = np.concatenate(found)
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes, dtype=np.int64)])
-
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """(ids of all texts in one array, bounds of each text in it)."""
-        if len(self.places) > _CACHED_WORDS:
-            self.clear()
-        split = [re.split("[ \t\r\n]+", t) if _UNLIKE.search(t) else t.lower().split() for t in texts]
-        words = np.fromiter((self.places[w] for ws in split for w in ws), np.int64)
-        if self.places.new:
-            self._learn(self.places.new)
-            self.places.new = []
-        sizes = self.starts[words + 1] - self.starts[words]
-        ends = np.concatenate([[0], np.cumsum(sizes)])
-        at = np.arange(ends[-1]) + np.repeat(self.starts[words] - ends[:-1], sizes)
-        return self.ids[at], ends[np.concatenate([[0], np.cumsum([len(ws) for ws in split])]).astype(np.int64)]
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> DataFrame:
@@ -116,28 +30,21 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY)
     the capacity are cut, into full pieces and a last shorter one. A null or empty text is one
     END_OF_TEXT. Other columns are ignored; repeated rows give their pieces each.
     """
-    ready: list[WordTokens] = []
 
     def scan(batches):
-        if not ready:
-            ready.append(WordTokens(tokenizer_file))
+        tokenizer = word_tokenizer(tokenizer_file)
         for batch in batches:
-            texts = pc.fill_null(batch.column("text"), "")
-            for low in range(0, len(texts), 256):
-                ids, bounds = ready[0].encode(texts.slice(low, 256).to_pylist())
-                rows, piece, start, length, values = [], [], [], [], []
-                for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
-                    own = np.append(ids[a:b], np.uint32(END_OF_TEXT)).astype("<u4")
-                    for p, s in enumerate(range(0, len(own), capacity)):
-                        cut = own[s:s + capacity]
-                        rows.append(low + i)
-                        piece.append(p)
-                        start.append(s)
-                        length.append(len(cut))
-                        values.append(cut.tobytes())
+            for low, ids, bounds in tokenizer.encode(batch.column("text")):
+                ids, bounds = with_end_ids(ids.astype("<u4"), bounds, END_OF_TEXT)
+                count = -(-np.diff(bounds) // capacity)
+                row = np.repeat(np.arange(len(count)), count)
+                piece = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+                first = bounds[row] + piece * capacity
+                last = np.minimum(first + capacity, bounds[row + 1])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(pa.array(rows, pa.int64())), pa.array(piece, pa.int32()),
-                     pa.array(start, pa.int64()), pa.array(length, pa.int64()), pa.array(values, pa.binary())],
+                    [batch.column("doc_id").take(pa.array(low + row)), pa.array(piece, pa.int32()),
+                     pa.array(piece * capacity, pa.int64()), pa.array(last - first, pa.int64()),
+                     pa.array([ids[a:b].tobytes() for a, b in zip(first, last)], pa.binary())],
                     ["doc_id", "piece", "start", "length", "ids"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
