@@ -16,7 +16,8 @@ from callwire.llm.near_duplicates import near_duplicate_groups
 from callwire.llm.packing import pack, token_pieces
 from callwire.llm.repeats import cut_repeats
 from callwire.llm.sharding import assign_shards
-from callwire.llm.storage import read_table, saved
+from callwire.llm.storage import new_folder, read_table, saved
+from callwire.llm.token_files import read_token_files, write_token_files
 from callwire.llm.url_filter import judge_urls
 
 TOKENIZER = "word_bpe_49k.json"
@@ -71,6 +72,11 @@ def cut_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def default_tokenizer(name: str = TOKENIZER) -> str:
+    """The path of a tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def pack_documents(spark: SparkSession, tables_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Every document's tokens in pieces, with the sequence and offset where each piece goes."""
     return pack_texts(read_table(spark, tables_dir, "documents", "doc_id", "text"), tokenizer_file)
@@ -78,12 +84,19 @@ def pack_documents(spark: SparkSession, tables_dir: str, tokenizer_file: str | N
 
 def pack_texts(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """Pieces of `docs` packed into sequences; the default tokenizer lies in the folder TOKENIZER_DIR names."""
-    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
-    pieces = token_pieces(docs, tokenizer_file).select(
+    pieces = token_pieces(docs, tokenizer_file or default_tokenizer()).select(
         "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return pack(saved(pieces)).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
+def write_token_ids(spark: SparkSession, tables_dir: str, tokenizer_file: str | None = None,
+                    folder: str | None = None) -> DataFrame:
+    """Every document's place, length and checksum in the token files written for them, read back from these."""
+    folder = folder or new_folder(spark)
+    write_token_files(read_table(spark, tables_dir, "documents", "doc_id", "text"), tokenizer_file or default_tokenizer(), folder)
+    return read_token_files(spark, folder, with_ids=False)
+
+
 def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fingerprint of every document."""
     return fingerprints.fingerprint(read_table(spark, tables_dir, "documents", "doc_id", "text"))

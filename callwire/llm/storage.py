@@ -7,6 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from callwire.sources.sinks import run_folder
 
 
+def new_folder(spark: SparkSession) -> str:
+    """A fresh folder under the shared folder of `spark.checkpoint.dir`."""
+    return run_folder(spark, "corpus")
+
+
 def saved(df: DataFrame) -> DataFrame:
     """df computed once, written as a table under the shared folder of `spark.checkpoint.dir`, and read back.
 
@@ -14,7 +19,7 @@ def saved(df: DataFrame) -> DataFrame:
     recomputation. Results stay lazy and may read the table later, so it is
     left for the folder's own clean-up.
     """
-    folder = run_folder(df.sparkSession, "corpus")
+    folder = new_folder(df.sparkSession)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
