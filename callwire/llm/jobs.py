@@ -11,16 +11,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from callwire.llm import contamination, fingerprints, language, quality
+from callwire.llm.alignment import align_tokenizers
 from callwire.llm.licences import scan_licences
 from callwire.llm.near_duplicates import near_duplicate_groups
 from callwire.llm.packing import pack, token_pieces
 from callwire.llm.repeats import cut_repeats
 from callwire.llm.sharding import assign_shards
+from callwire.llm.spelling import spelling_variants
 from callwire.llm.storage import new_folder, read_table, saved
 from callwire.llm.token_files import read_token_files, write_token_files
 from callwire.llm.url_filter import judge_urls
 
 TOKENIZER = "word_bpe_49k.json"
+COMPARED_TOKENIZERS = "byte_bpe_50k.json", "piece_bpe_32k.model"
 SHARDS = 24
 # (verdict, host, beginning of the path) of the sites that a crawl leaves out or keeps.
 URL_RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"),
@@ -97,6 +100,17 @@ def write_token_ids(spark: SparkSession, tables_dir: str, tokenizer_file: str |
     return read_token_files(spark, folder, with_ids=False)
 
 
+def compare_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level tokenizer and of a sentencepiece model overlap in every document."""
+    docs = read_table(spark, tables_dir, "documents", "doc_id", "text")
+    return align_tokenizers(docs, *map(default_tokenizer, COMPARED_TOKENIZERS))
+
+
+def group_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The words of all documents, each with the more frequent spelling one edit away."""
+    return spelling_variants(read_table(spark, tables_dir, "documents", "text"))
+
+
 def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fingerprint of every document."""
     return fingerprints.fingerprint(read_table(spark, tables_dir, "documents", "doc_id", "text"))

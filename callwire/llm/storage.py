@@ -12,7 +12,7 @@ def new_folder(spark: SparkSession) -> str:
     return run_folder(spark, "corpus")
 
 
-def saved(df: DataFrame) -> DataFrame:
+def saved(df: DataFrame, compression: str = "snappy") -> DataFrame:
     """df computed once, written as a table under the shared folder of `spark.checkpoint.dir`, and read back.
 
     Its lineage is cut, so a lost executor costs a re-read, not a
@@ -20,7 +20,7 @@ def saved(df: DataFrame) -> DataFrame:
     left for the folder's own clean-up.
     """
     folder = new_folder(df.sparkSession)
-    df.write.parquet(folder)
+    df.write.parquet(folder, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

@@ -94,7 +94,7 @@ _FOLD[65:91] += 32
 _MARK = "\x01"
 
 
-def _byte_signs() -> dict[int, str]:
+def byte_signs() -> dict[int, str]:
     """The sign that byte-level vocabularies write for each byte."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     rest = (b for b in range(256) if b not in plain)
@@ -116,7 +116,7 @@ class WordTokenizer:
         self.closes = np.zeros(self.whole.get_vocab_size(), bool)
         self.closes[[i for token, i in self.whole.get_vocab().items() if token.endswith("</w>")]] = True
         [self.mark] = self.whole.encode(_MARK, add_special_tokens=False).ids
-        self.signs = _byte_signs()
+        self.signs = byte_signs()
         self.known = Lexicon()
 
     def _ids(self, tokenizer, text: str) -> np.ndarray:
