@@ -22,13 +22,17 @@ LANES = 8192
 STEP = 24
 LIMIT = 1 << 26
 _SURE = 3  # successes in a row that are told apart
-_PAIR_BITS = 20
+_SURER = np.array([1, 2, 3, 3])
+_STATES = (_SURE + 1) ** 2
+_PAIR_BITS = 17
+_SHARE_BITS = 16
 _HEADER = struct.Struct("<4sIIII")  # mark, ids, lanes, distinct ids, bytes of the list of them
 _CHECKSUM = struct.Struct("<I")  # of all that is before it, at the end
 _MARK = b"TKB1"
 _FULL = np.uint64(0xFFFFFFFFFFFFFFFF)
 _WORD = np.uint64(32)
 _LEAST = np.uint64(1 << 32)
+_SHARE = np.uint64(_SHARE_BITS)
 
 
 class _Model:
@@ -41,21 +45,26 @@ class _Model:
         # For each context the id that came last, times 4, plus how often in a row it was right.
         self.after_one = np.zeros(distinct + 1, np.int64)
         self.after_two = np.zeros(1 << _PAIR_BITS, np.int64)
-        # Uses of order 2, order 1 and order 0 for each pair of successes; the last row is for equal predictions.
-        self.uses = np.ones(((_SURE + 1) ** 2 * 2, 3), np.int64)
+        # Uses of order 2, order 1 and order 0 for each pair of successes; the second half is for equal predictions.
+        self.uses = np.ones((2 * _STATES, 3), np.int64)
         self.uses[:, 2] = 4
-        self.uses[len(self.uses) // 2:, 1] = 0
+        self.uses[_STATES:, 1] = 0
         self.one = np.full(lanes, distinct, np.int64)
         self.pair = np.zeros(lanes, np.int64)
 
     def predict(self, lanes: int) -> None:
         """Look up the predictions for the next id of the first `lanes` lanes."""
         self.one, self.pair = self.one[:lanes], self.pair[:lanes]
-        first, second = self.after_one[self.one], self.after_two[self.pair]
-        self.guess_one, self.guess_two = first >> 2, second >> 2
-        self.state = (second & 3) * (_SURE + 1) + (first & 3)
-        self.state += (self.guess_one == self.guess_two) * (_SURE + 1) ** 2
-        self.tops = np.cumsum(self.uses, axis=1).astype(np.uint64)
+        one, two = self.after_one.take(self.one), self.after_two.take(self.pair)
+        self.guess_one, self.guess_two = one >> 2, two >> 2
+        self.sure_one, self.sure_two = one & _SURE, two & _SURE
+        self.state = (self.guess_one == self.guess_two) * _STATES + self.sure_two * (_SURE + 1) + self.sure_one
+        # Where each order's share of a range of 2**_SHARE_BITS begins and ends; an order in use keeps one at least.
+        ends = np.cumsum(self.uses, axis=1)
+        shares = np.zeros((2 * _STATES, 4), np.int64)
+        shares[:, 1:] = ends * ((1 << _SHARE_BITS) - 3) // ends[:, 2:] + np.cumsum(self.uses > 0, axis=1)
+        shares[:, 3] = 1 << _SHARE_BITS
+        self.shares = shares.astype(np.uint64)
         self.ends = np.cumsum(self.counts).astype(np.uint64)
 
     def learn(self, ids: np.ndarray, order: np.ndarray) -> None:
@@ -63,16 +72,14 @@ class _Model:
         self.uses += np.bincount(self.state * 3 + order, minlength=self.uses.size).reshape(self.uses.shape) * 4
         if self.uses.max() > 1 << 20:
             self.uses = (self.uses + 1) >> 1
-        for table, at, guess, sure in ((self.after_two, self.pair, self.guess_two, self.state // (_SURE + 1) % (_SURE + 1)),
-                                       (self.after_one, self.one, self.guess_one, self.state % (_SURE + 1))):
-            right = guess == ids
-            table[at] = np.where(right, ids * 4 + np.minimum(sure + 1, _SURE), np.where(sure > 0, guess * 4 + (sure >> 1), ids * 4))
+        self.after_two[self.pair] = ids * 4 + _SURER.take(self.sure_two) * (self.guess_two == ids)
+        self.after_one[self.one] = ids * 4 + _SURER.take(self.sure_one) * (self.guess_one == ids)
         self.counts += np.bincount(ids, minlength=self.distinct) * STEP
         self.total += len(ids) * STEP
         if self.total > LIMIT:
             self.counts = (self.counts + 1) >> 1
             self.total = int(self.counts.sum())
-        self.pair = (self.one * 0x9E3779B1 + ids * 0x85EBCA6B >> 7) & ((1 << _PAIR_BITS) - 1)
+        self.pair = (self.one * 0x9E3779B1 + ids * 0x85EBCA6B >> 9) & ((1 << _PAIR_BITS) - 1)
         self.one = ids
 
 
@@ -81,26 +88,24 @@ class _Writer:
         self.low, self.range = np.zeros(lanes, np.uint64), np.full(lanes, _FULL)
         self.words, self.used = np.zeros((2 * steps + 2, lanes), np.uint64), np.zeros(lanes, np.int64)
 
-    def narrow(self, lane: np.ndarray, begin: np.ndarray, size: np.ndarray, total: np.ndarray) -> None:
-        """Keep the part of each lane's range from begin to begin + size, out of total."""
-        unit = self.range[lane] // total
-        before = self.low[lane]
-        low, width = before + unit * begin, unit * size
-        carried = lane[low < before]
+    def narrow(self, lanes: np.ndarray, unit: np.ndarray, begin: np.ndarray, end: np.ndarray) -> None:
+        """Keep the part of each lane's range from `begin` to `end` units."""
+        before = self.low.take(lanes)
+        low, width = before + unit * begin, unit * (end - begin)
+        carried = lanes[low < before]
         self.words[self.used[carried] - 1, carried] += np.uint64(1)
         short = np.flatnonzero(width < _LEAST)
-        out = lane[short]
+        out = lanes.take(short)
         self.words[self.used[out], out] = low[short] >> _WORD
         self.used[out] += 1
         low[short] <<= _WORD
         width[short] <<= _WORD
-        self.low[lane], self.range[lane] = low, width
+        self.low[lanes], self.range[lanes] = low, width
 
     def close(self) -> tuple[np.ndarray, np.ndarray]:
         """(32-bit words of all lanes, how many each has)."""
         # The range holds a multiple of 2**32; what follows it reads as zeros.
-        lane = np.arange(len(self.low))
-        self.words[self.used, lane] = (self.low >> _WORD) + ((self.low & np.uint64(0xFFFFFFFF)) > 0)
+        self.words[self.used, np.arange(len(self.low))] = (self.low >> _WORD) + ((self.low & np.uint64(0xFFFFFFFF)) > 0)
         self.used += 1
         words = self.words[:self.used.max(initial=0)]
         for row in range(len(words) - 1, 0, -1):
@@ -111,7 +116,7 @@ class _Writer:
 
 class _Reader:
     def __init__(self, words: np.ndarray, used: np.ndarray):
-        self.words = np.append(words, [0, 0]).astype(np.uint64)
+        self.words = np.append(words, 0).astype(np.uint64)
         self.end = np.cumsum(used)
         self.at = self.end - used
         self.range = np.full(len(used), _FULL)
@@ -119,21 +124,17 @@ class _Reader:
         for _ in range(2):
             self.over = self.over << _WORD | self._next(np.arange(len(used)))
 
-    def _next(self, lane: np.ndarray) -> np.ndarray:
-        at = self.at[lane]
-        self.at[lane] = at + 1
-        return np.where(at < self.end[lane], self.words[np.minimum(at, len(self.words) - 1)], np.uint64(0))
+    def _next(self, lanes: np.ndarray) -> np.ndarray:
+        at = self.at.take(lanes)
+        self.at[lanes] = at + 1
+        return self.words.take(np.where(at < self.end.take(lanes), at, len(self.words) - 1))
 
-    def place(self, lane: np.ndarray, total: np.ndarray) -> np.ndarray:
-        self.unit = self.range[lane] // total
-        return np.minimum(self.over[lane] // self.unit, total - np.uint64(1))
-
-    def narrow(self, lane: np.ndarray, begin: np.ndarray, size: np.ndarray) -> None:
-        over, width = self.over[lane] - self.unit * begin, self.unit * size
+    def narrow(self, lanes: np.ndarray, unit: np.ndarray, begin: np.ndarray, end: np.ndarray) -> None:
+        over, width = self.over.take(lanes) - unit * begin, unit * (end - begin)
         short = np.flatnonzero(width < _LEAST)
-        over[short] = over[short] << _WORD | self._next(lane[short])
+        over[short] = over[short] << _WORD | self._next(lanes.take(short))
         width[short] <<= _WORD
-        self.over[lane], self.range[lane] = over, width
+        self.over[lanes], self.range[lanes] = over, width
 
 
 def _layout(count: int, lanes: int) -> tuple[int, np.ndarray]:
@@ -161,13 +162,12 @@ def encode_block(ids: np.ndarray) -> bytes:
         now = now[:n]
         model.predict(n)
         order = np.where(now == model.guess_two, 0, np.where(now == model.guess_one, 1, 2))
-        top = model.tops[model.state, order]
-        size = model.uses[model.state, order].astype(np.uint64)
-        writer.narrow(every[:n], top - size, size, model.tops[model.state, 2])
+        at = model.state * 4 + order
+        writer.narrow(every[:n], writer.range[:n] >> _SHARE, model.shares.take(at), model.shares.take(at + 1))
         rest = np.flatnonzero(order == 2)
-        missed = now[rest]
-        size = model.counts[missed].astype(np.uint64)
-        writer.narrow(rest, model.ends[missed] - size, size, np.uint64(model.total))
+        missed = now.take(rest)
+        end = model.ends.take(missed)
+        writer.narrow(rest, writer.range.take(rest) // np.uint64(model.total), end - model.counts.take(missed).view(np.uint64), end)
         model.learn(now, order)
     words, used = writer.close()
     listed = zlib.compress(np.diff(distinct, prepend=np.uint32(0)).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 6)
@@ -212,17 +212,17 @@ def _decode(block: bytes, count: int, lanes: int, kinds: int, listed: int) -> np
     model, reader, every = _Model(kinds, lanes), _Reader(words, used), np.arange(lanes)
     for now, n in zip(grid, open_):
         model.predict(n)
-        tops = model.tops[model.state]
-        place = reader.place(every[:n], tops[:, 2])
-        order = (place >= tops[:, 0]).astype(np.int64) + (place >= tops[:, 1])
-        size = model.uses[model.state, order].astype(np.uint64)
-        reader.narrow(every[:n], tops[np.arange(n), order] - size, size)
+        unit, at = reader.range[:n] >> _SHARE, model.state * 4
+        order = ((reader.over[:n] >= unit * model.shares.take(at + 1)).astype(np.int64)
+                 + (reader.over[:n] >= unit * model.shares.take(at + 2)))
+        at += order
+        reader.narrow(every[:n], unit, model.shares.take(at), model.shares.take(at + 1))
         now[:n] = np.where(order == 0, model.guess_two, model.guess_one)
         rest = np.flatnonzero(order == 2)
-        place = reader.place(rest, np.uint64(model.total))
-        missed = np.searchsorted(model.ends, place, "right")
-        size = model.counts[missed].astype(np.uint64)
-        reader.narrow(rest, model.ends[missed] - size, size)
+        unit = reader.range.take(rest) // np.uint64(model.total)
+        missed = np.searchsorted(model.ends, np.minimum(reader.over.take(rest) // unit, np.uint64(model.total - 1)), "right")
+        end = model.ends.take(missed)
+        reader.narrow(rest, unit, end - model.counts.take(missed).view(np.uint64), end)
         now[rest] = missed
         model.learn(now[:n], order)
     return distinct[grid.T.ravel()[:count]]

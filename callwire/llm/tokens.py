@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 
 from callwire.llm import textscan
 
-CHUNK_BYTES = 1 << 23
+CHUNK_BYTES = 1 << 22
 CACHED = 1_000_000
 
 
