@@ -27,7 +27,7 @@ FACTOR = 2
 _LATIN = 0xC3  # the first byte of each letter from U+00C0 to U+00FF
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(65, 91), *range(97, 123), _LATIN]] = True
-_HELD = 1 << 19
+_HELD = 1 << 18
 _ROWS = 1 << 14
 
 

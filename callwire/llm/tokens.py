@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from callwire.llm import textscan
 
 CHUNK_BYTES = 1 << 22
-CACHED = 1_000_000
+CACHED = 600_000
 
 
 def distinct_stretches(data: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, pa.Array]:
