@@ -99,9 +99,8 @@ def load_enrich_count(spark: SparkSession, base_dir: str, out: str | None = None
               .withColumn("error", F.lit(None).cast("string")))
     directory = jobs.entries(spark, base_dir).unionByName(loaded)
     enricher.write_outcomes(en.route(jobs.decoded(spark, base_dir), directory), out, 0)
-    published = spark.read.parquet(f"{out}/values").select(
-        *MESSAGE_KEY, F.col("value").cast("binary").alias("value"),
-        F.lit(None).cast("timestamp").alias("timestamp"), F.lit(None).cast("binary").alias("key"))
+    published = enricher.read_values(spark, out).select(
+        *MESSAGE_KEY, F.col("value").cast("binary").alias("value"), "timestamp", F.lit(None).cast("binary").alias("key"))
     calls = ej.valid(ej.parse(published))
     return print_alerts(rt.over_threshold(rt.window_counts(calls, "enriched_at")), out)
 
@@ -111,9 +110,9 @@ def enricher_side_outputs(spark: SparkSession, base_dir: str, out: str | None =
     out = out or sinks.run_folder(spark, "enricher_side_outputs")
     frames = common.table_stream(spark, base_dir, "api_frames")
     enricher.start_enricher(frames, jobs.entries(spark, base_dir), out, f"{out}/checkpoint")
-    values = spark.read.parquet(f"{out}/values").select(
+    values = enricher.read_values(spark, out).select(
         "batch_id", "topic", F.lit("enriched").alias("outcome"), F.lit("").alias("reason"))
-    aside = (spark.read.parquet(f"{out}/calls").where(F.col("outcome") != "enriched")
+    aside = (enricher.read_outcomes(spark, out).where(F.col("outcome") != "enriched")
              .select("batch_id", "topic", "outcome", F.coalesce("error", "failure", F.lit("")).alias("reason")))
     per_batch = sinks.stored(values.unionByName(aside).groupBy("batch_id", "topic", "outcome", "reason")
                              .agg(F.count(F.lit(1)).alias("published")), f"{out}/counts")

@@ -26,7 +26,6 @@ from callwire.sources import sinks
 from callwire.sources import tables as tb
 
 LATENESS_SECONDS = 10
-REPLAY_SKEW = "3650 days"
 
 
 # ------------------------------------------------------------ building blocks
@@ -629,7 +628,7 @@ def enrich_with_live_directory(spark, base_dir):
     current_entries = enricher.LiveDirectory(spark, stored, table)
 
     frames = common.table_stream(spark, base_dir, "api_frames")
-    enricher.start_live_enricher(spark, frames, current_entries, f"{root}/out", checkpoint)
+    enricher.start_enricher(frames, current_entries, f"{root}/out", checkpoint)
     return enricher.published_calls(spark, f"{root}/out", "enriched").select(*en.ENRICHED_COLUMNS)
 
 
@@ -657,39 +656,35 @@ def _replay_and_close(spark, base_dir, job, start, clock_value=None):
     spark.createDataFrame([], common.RAW_MESSAGE).coalesce(1).write.mode("errorifexists").parquet(clock)
     source = (common.table_stream(spark, base_dir, "enriched_messages")
               .unionByName(common.clock_stream(spark, clock)))
-    drained = start(source, f"{root}/alerts", checkpoint)
+    start(source, root, checkpoint)
     common.close_windows(spark, clock, value=clock_value)
-    closed = start(source, f"{root}/alerts", checkpoint)
-    return spark.read.parquet(f"{root}/alerts"), (drained, closed), root
+    start(source, root, checkpoint)
+    return root
 
 
 def rate_alerts_stream(spark, base_dir, threshold: int = THRESHOLD, lateness_seconds: int = LATENESS_SECONDS):
     """The counter as a stream: windows close by arrival time, calls arriving too late are dropped.
 
-    The number of calls dropped as late is written beside the alerts, in
-    `late_calls/` of the run folder.
+    `alerts/` in the run folder has each alert and `lines/` its text line; `late_calls/` has the number of
+    calls dropped as late.
     """
     from callwire.streaming import counter
 
-    def start(source, out, checkpoint):
-        # Partitions of a replay may be days apart; each call is judged by its own arrival, and
-        # the clock row alone closes the windows.
-        return counter.start_rate_alerts(source, out, checkpoint, threshold=threshold,
-                                         lateness_seconds=lateness_seconds, arrival_skew=REPLAY_SKEW)
+    def start(source, root, checkpoint):
+        counter.start_rate_alerts(source, root, checkpoint, threshold=threshold, lateness_seconds=lateness_seconds)
 
-    alerts, queries, root = _replay_and_close(spark, base_dir, "rate_alerts_stream", start)
-    late = sum(counter.late_calls(q) for q in queries)
-    spark.createDataFrame([(late,)], "late_calls long").write.mode("errorifexists").parquet(f"{root}/late_calls")
-    sinks.write_lines(rt.alert_lines(alerts), f"{root}/lines")
-    return alerts.select(*rt.ALERT_COLUMNS)
+    root = _replay_and_close(spark, base_dir, "rate_alerts_stream", start)
+    late = counter.call_ledger(spark, f"{root}/checkpoint").agg(F.coalesce(F.sum("late"), F.lit(0)).alias("late_calls"))
+    late.write.mode("errorifexists").parquet(f"{root}/late_calls")
+    return counter.read_alerts(spark, root)
 
 
 def rate_alerts_event_watermark(spark, base_dir, threshold: int = THRESHOLD, delay: str = "0 seconds"):
     """Alerts from a stream whose watermark follows the largest enrichment time seen."""
     from callwire.streaming import common, counter
 
-    def start(source, out, checkpoint):
-        return counter.start_event_time_alerts(source, out, checkpoint, threshold=threshold, delay=delay)
+    def start(source, root, checkpoint):
+        counter.start_event_time_alerts(source, f"{root}/alerts", checkpoint, threshold=threshold, delay=delay)
 
     # The clock row must be a valid record to move an enrichment-time watermark; its lone call never alerts.
     nobody = "00000000-0000-0000-0000-000000000000"
@@ -697,15 +692,13 @@ def rate_alerts_event_watermark(spark, base_dir, threshold: int = THRESHOLD, del
     clock_value = ('{"apiUsageEvent":{"apiVersion":"%s","userId":"%s","method":"Get","path":""},'
                    '"user":{"userId":"%s","name":"","email":"","role":"User"},"timestamp":%d}'
                    % (common.CLOCK_TOPIC, nobody, nobody, end_ms)).encode()
-    alerts, _, _ = _replay_and_close(spark, base_dir, "rate_alerts_event_watermark", start, clock_value)
-    return alerts.select(*rt.ALERT_COLUMNS)
+    root = _replay_and_close(spark, base_dir, "rate_alerts_event_watermark", start, clock_value)
+    return spark.read.schema(counter.ALERTS).parquet(f"{root}/alerts")
 
 
 def tail_enriched_stream(spark, base_dir):
     """The client over enriched_messages read as a stream; the lines it wrote."""
     from callwire.streaming import common, counter
     root, checkpoint = _stream_run(spark, "tail_enriched")
-    counter.start_tail(common.table_stream(spark, base_dir, "enriched_messages"), f"{root}/lines", checkpoint)
-    lines = spark.read.parquet(f"{root}/lines").select(*MESSAGE_KEY, "line", "error")
-    sinks.write_lines(lines.where(F.col("line").isNotNull()), f"{root}/text")
-    return lines
+    counter.start_tail(common.table_stream(spark, base_dir, "enriched_messages"), root, checkpoint)
+    return counter.read_tail(spark, root)

@@ -129,8 +129,8 @@ def user_key_name(parsed_valid: DataFrame) -> DataFrame:
         "enriched_at")
 
 
-def client_lines(parsed: DataFrame) -> DataFrame:
-    """The client's readable line for each message; invalid messages get their error instead."""
+def client_lines(parsed: DataFrame, *columns: str) -> DataFrame:
+    """The client's readable line for each message; invalid messages get their error instead. `columns` stay."""
     ok = F.col("error").isNull()
     line = text.client_line(F.col("key"), F.col("api_version"), F.col("user_id"), F.col("method"), F.col("path"))
-    return parsed.select(*MESSAGE_KEY, F.when(ok, line).alias("line"), "error")
+    return parsed.select(*MESSAGE_KEY, F.when(ok, line).alias("line"), "error", *columns)

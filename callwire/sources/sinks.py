@@ -48,6 +48,11 @@ def read_appended_users(spark: SparkSession, table: str, exclude_batch: str | No
     return df.select(*USER.fieldNames())
 
 
+def read_user_files(spark: SparkSession, table: str, files: list[str]) -> DataFrame:
+    """The users in some of a directory table's files."""
+    return spark.read.schema(USER).parquet(*files)
+
+
 def read_appended_commits(spark: SparkSession, table: str) -> DataFrame:
     """Offsets committed to a table by earlier runs; a missing table reads as empty."""
     try:
@@ -64,7 +69,7 @@ def append_new(df: DataFrame, folder: str, keys, partition_by=None) -> None:
     already there and appends nothing; nothing is ever deleted or replaced.
     """
     try:
-        existing = df.sparkSession.read.parquet(folder).select(*keys)
+        existing = df.sparkSession.read.schema(df.schema).parquet(folder).select(*keys)
         df = df.join(existing, list(keys), "left_anti")
     except AnalysisException as error:
         ignore_missing(error)
@@ -74,6 +79,12 @@ def append_new(df: DataFrame, folder: str, keys, partition_by=None) -> None:
     writer.parquet(folder)
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller made itself in this run."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def stored(df: DataFrame, folder: str, *partition_by: str) -> DataFrame:
     """Write df to a new folder, by the values of `partition_by` if given, and read it back."""
     df.write.mode("errorifexists").partitionBy(*partition_by).parquet(folder)

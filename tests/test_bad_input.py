@@ -60,7 +60,7 @@ def test_valid_paths_come_back_byte_for_byte(spark):
 def test_streams_read_a_table_kept_as_a_folder_of_parts(spark, scratch):
     rows = [("api-v1", 0, i, None, 0, None, b"") for i in range(50)]
     spark.createDataFrame(rows, RAW_MESSAGE).repartition(5).write.parquet(f"{scratch}/api_frames.parquet")
-    stream = common.distinct_in_stream(common.table_stream(spark, scratch, "api_frames", max_files_per_trigger=1))
+    stream = common.table_stream(spark, scratch, "api_frames", max_files_per_trigger=1)
     common.run_to_end(stream.writeStream.format("parquet").option("path", f"{scratch}/out"), f"{scratch}/ck")
     assert spark.read.parquet(f"{scratch}/out").count() == 50
 

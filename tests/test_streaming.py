@@ -29,10 +29,10 @@ def _drop(spark, folder, rows):
 
 
 def _alerts(spark, out):
-    if not os.path.exists(out):
-        return set()
-    return {(r.user_id, int(r.window_start.replace(tzinfo=dt.timezone.utc).timestamp()), r.calls)
-            for r in spark.read.parquet(out).collect()}
+    rows = [(r.user_id, int(r.start), r.calls) for r in counter.read_alerts(spark, out).withColumn(
+        "start", F.unix_seconds("window_start")).collect()]
+    assert len(rows) == len(set(rows))
+    return set(rows)
 
 
 def test_windows_close_by_arrival_and_late_calls_drop(spark, scratch):
@@ -46,7 +46,7 @@ def test_windows_close_by_arrival_and_late_calls_drop(spark, scratch):
               .unionByName(common.clock_stream(spark, clock)))
 
     def start():
-        counter.start_rate_alerts(stream, out, ck, threshold=5, lateness_seconds=10, arrival_skew="0 seconds")
+        counter.start_rate_alerts(stream, out, ck, threshold=5, lateness_seconds=10)
 
     start()
     assert _alerts(spark, out) == set()
@@ -70,7 +70,7 @@ def test_rate_stream_restart_emits_nothing_twice(spark, scratch):
     common.close_windows(spark, clock)
     for _ in range(3):
         counter.start_rate_alerts(stream, out, ck)
-    assert spark.read.parquet(out).count() == 1
+    assert _alerts(spark, out) == {(A, 90, 7)}
 
 
 def test_enricher_stream_equals_batch_and_restart_adds_nothing(spark, small, scratch):
@@ -87,9 +87,8 @@ def test_enricher_stream_equals_batch_and_restart_adds_nothing(spark, small, scr
     distinct = tb.read_frames(spark, small).select("topic", "partition", "offset").distinct().count()
     assert sum(counts.values()) == distinct
     assert spark.read.parquet(f"{out}/values").count() == counts["enriched"]
-    taps = spark.read.parquet(f"{out}/tap")
+    taps = spark.read.text(f"{out}/log").where(F.col("value").startswith("Original message: KV{"))
     assert taps.count() == counts["enriched"] + counts["no_user"] + counts["failure"]
-    assert taps.where(~F.col("line").startswith("Original message: KV{")).count() == 0
 
 
 def test_loader_stream_equals_batch_loader(spark, small):
@@ -106,7 +105,7 @@ def test_event_time_stream_drops_rows_behind_the_watermark(spark, scratch):
     # Behind the watermark (100 s): dropped, so [0, 30) keeps six calls.
     _drop(spark, src, [_message(20, A, 11, 101)] + [_message(30, B, 400, 400)])
     counter.start_event_time_alerts(stream, out, ck)
-    assert _alerts(spark, out) == {(A, 0, 6)}
+    assert [(r.user_id, r.calls) for r in spark.read.parquet(out).collect()] == [(A, 6)]
 
 
 def test_live_directory_sees_users_added_between_batches(spark, scratch):
@@ -122,13 +121,13 @@ def test_live_directory_sees_users_added_between_batches(spark, scratch):
     stored = dr.users_from_kv(spark.createDataFrame([], "key string, value string"))
     live = enricher.LiveDirectory(spark, stored, table)
     frames = spark.readStream.schema(RAW_MESSAGE).parquet(src)
-    enricher.start_live_enricher(spark, frames, live, f"{scratch}/out", f"{scratch}/ck")
+    enricher.start_enricher(frames, live, f"{scratch}/out", f"{scratch}/ck")
     assert enricher.published_calls(spark, f"{scratch}/out", "enriched").count() == 0
     sinks.append_users(spark, table, spark.createDataFrame([(user, "Ann", "a@x", "User")],
                                                            "user_id string, name string, email string, role string"),
                        "late-load")
     _drop(spark, src, [frame(2)])
-    enricher.start_live_enricher(spark, frames, live, f"{scratch}/out", f"{scratch}/ck")
+    enricher.start_enricher(frames, live, f"{scratch}/out", f"{scratch}/ck")
     assert [r.offset for r in enricher.published_calls(spark, f"{scratch}/out", "enriched").collect()] == [2]
     assert [r.offset for r in enricher.published_calls(spark, f"{scratch}/out", "no_user").collect()] == [1]
 
@@ -143,11 +142,82 @@ def test_counter_reports_the_calls_it_drops_as_late(spark, small):
     assert late == expected
 
 
-def test_tail_drops_copies_however_late(spark, scratch, monkeypatch):
-    # The broker timestamp stands in for the clock, so that hours pass between the batches.
-    monkeypatch.setattr(common.F, "current_timestamp", lambda: F.col("timestamp"))
+def test_tail_gives_each_message_one_line_after_every_batch(spark, scratch):
     src, out, ck = (f"{scratch}/{d}" for d in ("src", "out", "ck"))
-    for offset, arrival_s in ((1, 3_600), (2, 7_200), (3, 10_800), (1, 14_400)):
-        _drop(spark, src, [_message(offset, A, 1, arrival_s)])
+    for offset, lines in ((1, 1), (2, 2), (7, 3), (1, 3), (3, 4)):
+        _drop(spark, src, [_message(offset, A, 1, 3_600)])
         counter.start_tail(spark.readStream.schema(RAW_MESSAGE).parquet(src), out, ck)
-    assert sorted(r.offset for r in spark.read.parquet(out).collect()) == [1, 2, 3]
+        assert spark.read.text(f"{out}/text").count() == lines
+    assert sorted(r.offset for r in counter.read_tail(spark, out).collect()) == [1, 2, 3, 7]
+
+
+def test_counter_waits_for_a_partition_that_is_minutes_behind(spark, scratch):
+    src, clock, out, ck = (f"{scratch}/{d}" for d in ("src", "clock", "out", "ck"))
+    spark.createDataFrame([], RAW_MESSAGE).write.parquet(clock)
+    ahead = [_message(i, B, 60 * i, 60 * i) for i in range(20)]
+    behind = [(t, 1, *rest) for t, _, *rest in (_message(i, A, 300 + i // 6 * 30, 300 + i // 6 * 30 + i % 6) for i in range(30))]
+    late = [(t, 1, *rest) for t, _, *rest in (_message(90 + i, A, 301, 500) for i in range(3))]
+    for rows in (ahead[:10], ahead[10:], behind[:15], behind[15:], behind[10:20], late):  # copies among them
+        _drop(spark, src, rows)
+    stream = (spark.readStream.schema(RAW_MESSAGE).option("maxFilesPerTrigger", 1).parquet(src)
+              .unionByName(common.clock_stream(spark, clock)))
+    counter.start_rate_alerts(stream, out, ck)
+    common.close_windows(spark, clock)
+    counter.start_rate_alerts(stream, out, ck)
+    assert _alerts(spark, out) == {(A, 300 + 30 * i, 6) for i in range(5)}
+    ledger = counter.call_ledger(spark, ck)
+    assert ledger.agg(F.sum("counted"), F.sum("late"), F.sum("missed")).first()[:] == (50, 3, 0)
+    assert spark.read.text(f"{out}/lines").count() == 5
+
+
+def test_a_stop_between_closing_and_writing_loses_no_alert(spark, scratch, monkeypatch):
+    src, out, ck = (f"{scratch}/{d}" for d in ("src", "out", "ck"))
+    _drop(spark, src, [_message(i, A, 1, 1) for i in range(6)] + [_message(9, B, 100, 100)])
+    stream = spark.readStream.schema(RAW_MESSAGE).parquet(src)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(counter.RateCounter, "_emit", stop)
+        try:
+            counter.start_rate_alerts(stream, out, ck)
+        except KeyboardInterrupt:
+            pass
+    assert _alerts(spark, out) == set()
+    for _ in range(2):
+        counter.start_rate_alerts(stream, out, ck)
+        assert _alerts(spark, out) == {(A, 0, 6)}
+
+
+def test_a_live_counter_closes_windows_while_it_runs(spark, scratch):
+    src, out, ck = (f"{scratch}/{d}" for d in ("src", "out", "ck"))
+    _drop(spark, src, [_message(i, A, 1, 1) for i in range(6)])
+    _drop(spark, src, [_message(9, B, 100, 100)])
+    stream = spark.readStream.schema(RAW_MESSAGE).parquet(src)
+    query = counter.start_rate_alerts(stream, out, ck, available_now=False)
+    try:
+        query.processAllAvailable()
+        assert _alerts(spark, out) == {(A, 0, 6)}
+    finally:
+        query.stop()
+
+
+def test_what_a_stream_remembers_grows_with_the_gaps_only(spark, scratch):
+    from callwire.operators import offsets
+    src, ck = f"{scratch}/src", f"{scratch}/ck"
+    for low in (0, 40, 20, 10):
+        _drop(spark, src, [_message(low + i, A, 1, low + i) for i in range(12)])
+    stream = spark.readStream.schema(RAW_MESSAGE).option("maxFilesPerTrigger", 1).parquet(src)
+    counter.start_tail(stream, f"{scratch}/out", ck)
+    seen = common.Memory(spark, ck).at("seen", 3, offsets.RANGES).collect()
+    assert sorted((r.first, r.last) for r in seen) == [(0, 31), (40, 51)]
+
+
+def test_published_values_reach_the_topic_writer(spark, small, scratch):
+    given = []
+    entries = dr.users_from_kv(tb.read_user_store(spark, small))
+    enricher.start_enricher(common.table_stream(spark, small, "api_frames"), entries, f"{scratch}/out", f"{scratch}/ck",
+                            publish=lambda values: given.extend(enricher.topic_records(values).collect()))
+    want = enricher.read_values(spark, f"{scratch}/out").collect()
+    assert given and sorted(bytes(r.value).decode() for r in given) == sorted(r.value for r in want)
