@@ -7,9 +7,12 @@ are decoded once however many outputs a job has.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from callwire import jobs
+from callwire.functions.pseudonyms import pseudonym
 from callwire.operators import directory as dr
 from callwire.operators import enrich as en
 from callwire.operators import enriched as ej
@@ -145,6 +148,33 @@ def _later_users(spark: SparkSession, base_dir: str) -> DataFrame:
     return dr.valid_users(_later_entries(spark, base_dir))
 
 
+def recover_directory(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """The lost directory rebuilt from the enriched topic and the uploads; `store/` has rows that the store can load."""
+    out = out or sinks.run_folder(spark, "recover_directory")
+    calls = jobs.enriched_columns(spark, base_dir, "user_user_id", *hs.DETAILS, "enriched_at", "timestamp")
+    users = sinks.stored(hs.recover_directory(calls, jobs.upload_lines(spark, base_dir)), f"{out}/directory")
+    sinks.append_new(dr.users_to_kv(users), f"{out}/store", ["key"])
+    return users
+
+
+SECRET_CONF = "spark.callwire.export.secret"
+
+
+def share_history(spark: SparkSession, base_dir: str, secret: str | None = None, out: str | None = None) -> DataFrame:
+    """The enriched history without personal details, each user under a pseudonym; also written to `export/`.
+
+    The same secret gives the same pseudonyms in every export. Without one, here or in the setting
+    `spark.callwire.export.secret`, a new one is made that nobody keeps.
+    """
+    secret = secret or spark.conf.get(SECRET_CONF, None) or secrets.token_hex(32)
+    out = out or sinks.run_folder(spark, "share_history")
+    calls = jobs.enriched_columns(spark, base_dir, "api_version", "user_id", "method", "path", "role", "enriched_at",
+                                  keep_unmatched=True)
+    shared = calls.select(*MESSAGE_KEY, "api_version", pseudonym(F.col("user_id"), secret).alias("caller"),
+                          "method", "path", "role", "enriched_at")
+    return sinks.stored(shared, f"{out}/export")
+
+
 def directory_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Users added, removed or changed between the two dumps of the store."""
     return hs.directory_changes(jobs.entries(spark, base_dir), _later_entries(spark, base_dir))

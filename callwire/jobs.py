@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from callwire.functions.timecols import MICROS_PER_SECOND, hour, window_end, window_start
@@ -21,7 +22,7 @@ from callwire.operators import rates as rt
 from callwire.operators import topiclog as tl
 from callwire.operators import usage as us
 from callwire.plans.lookup import sized
-from callwire.schemas import API_TOPICS, CSV_HEADER, MESSAGE_KEY, ROLES, THRESHOLD, WINDOW_SECONDS
+from callwire.schemas import API_TOPICS, CSV_HEADER, MESSAGE_KEY, ROLES, THRESHOLD, USER, WINDOW_SECONDS
 from callwire.sources import sinks
 from callwire.sources import tables as tb
 
@@ -248,10 +249,15 @@ def directory_role_counts(spark, base_dir):
 
 
 def read_directory(spark, base_dir, ids: DataFrame | None = None):
-    """Stored users for a set of ids, by default every id that calls."""
+    """Stored users for a set of ids, by default every id that calls; a store never written has none."""
     if ids is None:
         ids = call_rows(spark, base_dir).select("user_id").distinct()
-    return dr.lookup_users(users(spark, base_dir), ids)
+    try:
+        stored = users(spark, base_dir)
+    except AnalysisException as error:
+        sinks.ignore_missing(error)
+        stored = spark.createDataFrame([], USER)
+    return dr.lookup_users(stored, ids)
 
 
 def write_directory(spark, base_dir, table: str | None = None):
@@ -497,9 +503,10 @@ def frame_alerts(spark, base_dir, threshold: int = THRESHOLD, seconds: int = WIN
 
 
 def write_alerts(spark, base_dir, folder: str | None = None):
-    """Each rate alert as the counter's text line, written to a text folder; returns the lines."""
-    lines = rt.alert_lines(rate_alerts(spark, base_dir))
-    sinks.write_lines(lines, folder or sinks.run_folder(spark, "write_alerts"))
+    """Each rate alert as the counter's text line, written as text to `lines/`; returns the lines."""
+    folder = folder or sinks.run_folder(spark, "write_alerts")
+    lines = sinks.stored(rt.alert_lines(rate_alerts(spark, base_dir)), f"{folder}/alerts")
+    sinks.write_lines(lines, f"{folder}/lines")
     return lines
 
 
@@ -696,6 +703,15 @@ def rate_alerts_event_watermark(spark, base_dir, threshold: int = THRESHOLD, del
     return spark.read.schema(counter.ALERTS).parquet(f"{root}/alerts")
 
 
+def monitor_live(spark, base_dir, lateness_seconds: int = LATENESS_SECONDS):
+    """From raw frames to rate alerts while both streams run; calls that reach the log too late don't count."""
+    from callwire.streaming import common, monitor
+    root, _ = _stream_run(spark, "monitor_live")
+    partitions = tb.read_frames(spark, base_dir).select("topic", "partition").distinct().count()
+    frames = common.table_stream(spark, base_dir, "api_frames")
+    return monitor.replay_live(frames, entries(spark, base_dir), root, partitions, lateness_seconds)
+
+
 def tail_enriched_stream(spark, base_dir):
     """The client over enriched_messages read as a stream; the lines it wrote."""
     from callwire.streaming import common, counter

@@ -66,6 +66,27 @@ def refresh_enriched(parsed_valid: DataFrame, users: DataFrame) -> DataFrame:
             .select(*calls.columns, *DETAILS))
 
 
+def last_details(parsed_valid: DataFrame) -> DataFrame:
+    """Each attached user of the enriched calls, with the details that the latest message carries.
+
+    Ties in enrichment time go to the later arrival, then to the larger topic, partition and offset.
+    """
+    latest = F.max_by(F.struct(*DETAILS), F.struct("enriched_at", "timestamp", *MESSAGE_KEY)).alias("_d")
+    return (parsed_valid.where(F.col("user_user_id").isNotNull())
+            .groupBy(F.col("user_user_id").alias("user_id")).agg(latest)
+            .select("user_id", *[F.col(f"_d.{c}").alias(c) for c in DETAILS]))
+
+
+def recover_directory(parsed_valid: DataFrame, lines: DataFrame) -> DataFrame:
+    """The directory rebuilt from enriched calls and upload lines; `source` is 'topic' or 'upload'.
+
+    Users that calls carry come first, then the loader adds those of accepted files.
+    """
+    carried = last_details(parsed_valid).withColumn("error", F.lit(None).cast("string"))
+    source = F.when(F.col("source") == "store", F.lit("topic")).otherwise(F.col("source"))
+    return dr.load_users(lines, carried).withColumn("source", source)
+
+
 def user_sessions(calls: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Each user's calls split where two neighbours lie more than `gap_seconds` apart.
 

@@ -1,5 +1,7 @@
 """Health of the topic logs and consumer groups: gaps, redelivery, disorder, lag and resets."""
 
+import json
+
 from pyspark.sql import DataFrame, Window, functions as F
 
 from callwire.functions.timecols import hour
@@ -87,3 +89,15 @@ def resume_points(commits: DataFrame, group_id: str) -> DataFrame:
     """Where a consumer group restarts: the next_offset of its latest commit per partition."""
     return (latest_commits(commits.where(F.col("group_id") == group_id))
             .select(*PART, F.col("committed_offset").alias("resume_offset")))
+
+
+def starting_offsets(commits: DataFrame, group_id: str, partitions: dict[str, int]) -> str:
+    """Where the Kafka source starts each partition for a group to go on, as its option `startingOffsets` takes it.
+
+    `partitions` is the number of partitions of each topic. One without a commit starts at its
+    beginning; commits of other topics are left out. One row for each partition reaches the driver.
+    """
+    known = {(r.topic, r.partition): r.resume_offset for r in resume_points(
+        commits.where(F.col("topic").isin(*partitions)), group_id).collect()}
+    earliest = -2  # the source's sign for it
+    return json.dumps({topic: {str(p): known.get((topic, p), earliest) for p in range(n)} for topic, n in partitions.items()})

@@ -59,7 +59,11 @@ def stream_messages(spark: SparkSession, path: str, max_files_per_trigger: int |
 
 
 def stream_kafka(spark: SparkSession, servers: str, topics, starting_offsets: str = "earliest") -> DataFrame:
-    """Live topics through the Kafka source; needs the spark-sql-kafka package on the cluster."""
+    """Live topics through the Kafka source; needs the spark-sql-kafka package on the cluster.
+
+    A stream with a checkpoint goes on from there. For a first start after another consumer,
+    `operators.topiclog.starting_offsets` gives the offsets from its commits.
+    """
     return (spark.readStream.format("kafka")
             .option("kafka.bootstrap.servers", servers)
             .option("subscribe", ",".join(topics))

@@ -242,6 +242,18 @@ SELECT make_timestamp(epoch_us(enriched_at) // 30000000 * 30000000) AS window_st
        user_id, count(*) AS calls
 FROM enriched GROUP BY ALL HAVING count(*) > 5"""
 
+MONITOR_LIVE = _with(DECODED_CTE, ENTRIES_CTE, ROUTED_CTE) + """
+, arrivals AS (
+  SELECT topic, partition, "offset",
+         max(call_time) OVER (PARTITION BY topic, partition ORDER BY "offset") AS arrived_at FROM decoded
+)
+SELECT make_timestamp(epoch_us(enriched_at) // 30000000 * 30000000) AS window_start,
+       make_timestamp(epoch_us(enriched_at) // 30000000 * 30000000 + 30000000) AS window_end,
+       user_id, count(*) AS calls
+FROM enriched JOIN arrivals USING (topic, partition, "offset")
+WHERE epoch_us(arrived_at) < epoch_us(enriched_at) // 30000000 * 30000000 + 40000000
+GROUP BY ALL HAVING count(*) > 5"""
+
 DISTINCT_USERS_PER_HOUR = _with(DECODED_CTE) + """
 SELECT api_version, date_trunc('hour', call_time) AS hour, count(DISTINCT user_id) AS users, count(*) AS calls
 FROM calls GROUP BY ALL"""

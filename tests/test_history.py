@@ -65,3 +65,33 @@ def test_as_of_lookups_hold_every_enriched_call(spark, odd):
     columns = ["topic", "partition", "offset", "user_id", "name", "email", "role"]
     enriched = jobs.enrich_events(spark, odd).select(*columns)
     assert enriched.exceptAll(rows.where("status = 'enriched'").select(*columns)).count() == 0
+
+
+def test_recovered_details_come_from_the_latest_message(spark, small):
+    from callwire import deliveries, jobs
+    found = {r.user_id: r for r in deliveries.recover_directory(spark, small).collect()}
+    latest, first = {}, {}
+    for r in jobs.parsed_valid(spark, small).collect():
+        key = (r.enriched_at, r.timestamp, r.topic, r.partition, r.offset)
+        if r.user_user_id not in latest or key > latest[r.user_user_id][0]:
+            latest[r.user_user_id] = key, (r["name"], r.email, r.role, "topic")
+    lines = jobs.upload_lines(spark, small).collect()
+    bad = {r.upload_file for r in lines if r.error}
+    for r in sorted((r for r in lines if r.upload_file not in bad), key=lambda r: (r.file_modified, r.upload_file, r.line_no)):
+        first.setdefault(r.user_id, (r["name"], r.email, r.role, "upload"))
+    want = first | {user: details for user, (_, details) in latest.items()}
+    assert {user: tuple(r)[1:] for user, r in found.items()} == want
+
+
+def test_shared_history_links_calls_by_secret_only(spark, small):
+    from callwire import deliveries, jobs
+    calls = {(r.topic, r.partition, r.offset): r for r in jobs.parsed_valid(spark, small, keep_unmatched=True).collect()}
+    exports = [{(r.topic, r.partition, r.offset): r for r in deliveries.share_history(spark, small, secret).collect()}
+               for secret in ("one", "one", "two")]
+    assert exports[0] == exports[1] and exports[0].keys() == exports[2].keys() == calls.keys()
+    names = {(calls[k].user_id, r.caller) for k, r in exports[0].items()}
+    assert len(names) == len({u for u, _ in names}) == len({c for _, c in names})
+    assert not {c for _, c in names} & {r.caller for r in exports[2].values()}
+    assert all((r.api_version, r.path, r.role) == (calls[k].api_version, calls[k].path, calls[k].role) for k, r in exports[0].items())
+    plan = deliveries.share_history(spark, small, "hidden-word")._jdf.queryExecution().toString()
+    assert "hidden-word" not in plan
