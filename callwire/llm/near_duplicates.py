@@ -12,9 +12,8 @@ of linked texts are the connected components of those links.
    large group of near copies) is instead tied to the first text with the
    same two consecutive retained values: one row per value, never all pairs.
    Linked texts miss each other with a chance below one in 100,000.
-3. Each cluster of candidates meets once, with whole texts. Overlaps are
-   counted again on the sketches' lists, and exact similarity on the full
-   sets decides every link that could still join two groups.
+3. Each cluster of candidates meets once, with whole texts. Inverted lists of all
+   shingles give exact overlaps, which decide every link that could still join two groups.
 
 A cluster beyond `cluster_limit` texts is split by its sketch values, and then into
 slices that meet in pairs, so no task holds an unbounded group.
@@ -32,6 +31,7 @@ from callwire.llm import textscan
 from callwire.llm.components import connected_components
 from callwire.llm.grouped import whole_groups
 from callwire.llm.storage import saved
+from callwire.llm.tokens import take_ranges
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.75
@@ -40,6 +40,8 @@ SHORT_LIST = 8
 # A text with this many retained values in long lists is also looked up by pairs of them.
 LONG_VALUES = 4
 CLUSTER_LIMIT = 20_000
+# Of the values that two linked sets' union retains they share at least this part of the similarity.
+LEAST_SHARED = 1 / 3
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -92,7 +94,7 @@ def candidate_links(classes: DataFrame, similarity: float, sketch_size: int, sho
     union = F.slice(F.array_sort(F.transform(F.array_union("sketch_a", "sketch_b"), lambda v: v.bitwiseXOR(
         F.lit(-2 ** 63)))), 1, sketch_size)
     shared = F.transform(F.array_intersect("sketch_a", "sketch_b"), lambda v: v.bitwiseXOR(F.lit(-2 ** 63)))
-    likely = F.size(F.array_intersect(union, shared)) >= F.size(union) * F.lit(similarity / 2)
+    likely = F.size(F.array_intersect(union, shared)) >= F.size(union) * F.lit(LEAST_SHARED * similarity)
     near = both.where(likely).select("a", "b")
 
     long = lists.where(F.col("n") > short_list).select("value")
@@ -112,43 +114,59 @@ def runs_of(sketch: str, length: int):
                   f"i -> xxhash64(slice({sketch}, i, {length})))")
 
 
-def join_groups(sets: list[np.ndarray], sketch_size: int, similarity: float) -> np.ndarray:
-    """For each set, the index of the first set it is connected to through links of at least `similarity`."""
-    root = np.arange(len(sets))
-
-    def find(i):
-        while root[i] != i:
-            root[i] = root[root[i]]
-            i = root[i]
-        return i
-
-    lists: dict[int, list[int]] = {}
-    sizes = np.array([len(s) for s in sets])
-    for i, s in enumerate(sets):
-        shared = [np.asarray(lists[v]) for v in s[:sketch_size].tolist() if v in lists]
-        if shared:
-            found, overlap = np.unique(np.concatenate(shared), return_counts=True)
-            alike = np.minimum(sizes[found], sizes[i]) >= similarity * np.maximum(sizes[found], sizes[i]) - 1e-9
-            # The overlap of two sketches is at most about the similarity times their size.
-            alike &= overlap >= similarity / 2 * min(sketch_size, sizes[i]) - 1
-            found, overlap = found[alike], overlap[alike]
-            for j in found[np.argsort(-overlap, kind="stable")]:
-                if find(i) != find(j) and linked(s, sets[j], similarity):
-                    low, high = sorted((find(i), find(j)))
-                    root[high] = low
-        for v in s[:sketch_size].tolist():
-            lists.setdefault(v, []).append(i)
-    return np.array([find(i) for i in range(len(sets))])
-
-
-def linked(a: np.ndarray, b: np.ndarray, similarity: float) -> bool:
-    """Whether two sorted sets reach the similarity, in whole hundredths."""
-    at = np.searchsorted(b, a)
-    both = int((b[np.minimum(at, len(b) - 1)] == a).sum())
-    return 100 * both >= round(100 * similarity) * (len(a) + len(b) - both)
-
-
-def confirmed_links(docs: DataFrame, clusters: DataFrame, similarity: float, sketch_size: int) -> DataFrame:
+class Overlaps:
+    """Inverted lists from shingles to the sets that hold them, filled set by set."""
+
+    def __init__(self, lists: np.ndarray, of: list[np.ndarray]):
+        self.of, self.count = of, len(of)
+        size = np.bincount(lists)
+        self.first, self.filled = np.cumsum(size) - size, np.zeros(len(size), np.int64)
+        self.sets = np.zeros(len(lists), np.int32)
+
+    def add(self, i: int) -> None:
+        own = self.of[i]
+        self.sets[self.first[own] + self.filled[own]] = i
+        self.filled[own] += 1
+
+    def with_set(self, i: int) -> np.ndarray:
+        """How many shingles set i shares with each set that was added."""
+        own = self.of[i]
+        found, _ = take_ranges(self.sets, self.first[own], self.filled[own])
+        return np.bincount(found, minlength=self.count)
+
+
+def join_groups(sets: list[np.ndarray], similarity: float) -> np.ndarray:
+    """For each set, the index of the first set it is connected to through links of at least `similarity`.
+
+    Each set is first compared with the leaders, the sets that joined no earlier one. That gathers a
+    group of near copies at once. Links that are left have an end that is no leader and join
+    different groups, so one of their ends lies outside the largest: only those are looked for.
+    """
+    count, sizes = len(sets), np.array([len(s) for s in sets])
+    group, hundredths = np.arange(count), round(100 * similarity)
+    _, lists = np.unique(np.concatenate(sets), return_inverse=True)
+    own = np.split(lists, np.cumsum(sizes)[:-1])
+    leaders, others = Overlaps(lists, own), Overlaps(lists, own)
+
+    def join(i: int, shared: np.ndarray) -> None:
+        linked = 100 * shared >= hundredths * (sizes + sizes[i] - shared)
+        linked &= shared > 0
+        for other in np.unique(group[linked & (group != group[i])]):
+            low, high = sorted((group[i], other))
+            group[group == high] = low
+
+    for i in range(count):
+        join(i, leaders.with_set(i))
+        (leaders if group[i] == i else others).add(i)
+    led = group == np.arange(count)
+    for i in np.flatnonzero(group != np.bincount(group).argmax()):
+        join(i, others.with_set(i))
+        if not led[i]:
+            join(i, leaders.with_set(i))
+    return group
+
+
+def confirmed_links(docs: DataFrame, clusters: DataFrame, similarity: float) -> DataFrame:
     """Edges (a, b) that join exactly the linked texts of each cluster (columns cluster, doc_id)."""
 
     def confirm(batches):
@@ -159,7 +177,7 @@ def confirmed_links(docs: DataFrame, clusters: DataFrame, similarity: float, ske
             edges = np.flatnonzero(np.diff(clusters)) + 1
             a, b = [], []
             for low, high in zip([0, *edges], [*edges, len(ids)]):
-                root = join_groups(sets[low:high], sketch_size, similarity)
+                root = join_groups(sets[low:high], similarity)
                 own = np.flatnonzero(root != np.arange(high - low))
                 a.append(ids[low + own])
                 b.append(ids[low + root[own]])
@@ -171,20 +189,25 @@ def confirmed_links(docs: DataFrame, clusters: DataFrame, similarity: float, ske
 
 
 def bounded_clusters(clusters: DataFrame, classes: DataFrame, limit: int) -> DataFrame:
-    """(cluster, doc_id) with at most about `limit` texts a cluster.
+    """(cluster, doc_id) with at most about `limit` texts a cluster, each thousand shingles of one counting as a text.
 
     Texts of a larger one go to one part for each two consecutive retained values, as
     linked texts share some. A part that is still too large is cut into slices of half the
     limit, and every two slices meet, so that no link is lost.
     """
-    sized = saved(clusters.join(clusters.groupBy("cluster").agg(F.count("*").alias("n")).where("n > 1"), "cluster"))
+    def measured(clusters):
+        weighed = clusters.join(classes.select("doc_id", F.ceil(F.col("n_shingles") / 1000).alias("weight")), "doc_id")
+        sizes = weighed.groupBy("cluster").agg(F.count("*").alias("texts"), F.sum("weight").alias("n")).where("texts > 1")
+        return saved(clusters.join(sizes.drop("texts"), "cluster"))
+
+    sized = measured(clusters)
     done = sized.where(F.col("n") <= limit).select("cluster", "doc_id")
     if (sized.agg(F.max("n")).first()[0] or 0) <= limit:
         return done
     rest = sized.where(F.col("n") > limit).select("doc_id")
     parts = (classes.join(rest, "doc_id")
              .select(F.explode(F.array_distinct(runs_of("sketch", 2))).alias("cluster"), "doc_id"))
-    sized = saved(parts.join(parts.groupBy("cluster").agg(F.count("*").alias("n")).where("n > 1"), "cluster"))
+    sized = measured(parts)
     slices = F.ceil(2 * F.col("n") / F.lit(limit)).cast("int")
     own = F.pmod(F.xxhash64("doc_id"), slices).cast("int")
     met = F.transform(F.sequence(F.lit(0), slices - 1), lambda other: F.xxhash64(
@@ -204,10 +227,11 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY, sketc
     """
     sets = saved(sketches(docs, sketch_size))
     classes = saved(sets.where("n_shingles > 0").groupBy("set_hash")
-                    .agg(F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch")).select("doc_id", "sketch"))
+                    .agg(F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch"), F.first("n_shingles").alias("n_shingles"))
+                    .select("doc_id", "sketch", "n_shingles"))
     clusters = (connected_components(candidate_links(classes, similarity, sketch_size, short_list))
                 .select(F.col("component").alias("cluster"), F.col("node").alias("doc_id")))
-    links = confirmed_links(docs, bounded_clusters(clusters, classes, cluster_limit), similarity, sketch_size)
+    links = confirmed_links(docs, bounded_clusters(clusters, classes, cluster_limit), similarity)
     groups = connected_components(links)
 
     first = sets.where("n_shingles > 0").groupBy("set_hash").agg(F.min("doc_id").alias("node"))
