@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from callwire.llm import textscan
+from callwire.llm.storage import saved
 
 WINDOW_WORDS = 13
 # A document is contaminated from one hit word in this many.
@@ -136,20 +137,23 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window_words: int =
 
     `matches` lists the longest verbatim matches with item (columns item_id, text)
     and places in words; item_id is given as text. Null and empty texts have no words and no
-    hits, and null or wordless items occur nowhere. Documents that
-    repeat a row get a row each (with several blocks: one for each doc_id).
+    hits, and null or wordless items occur nowhere. Every row of docs gets a row, whether
+    its doc_id is null or repeated, and however large the benchmark is.
     """
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text is not null")
     size = items.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
     blocks = max(1, math.ceil(size / block_bytes))
+    docs = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
+    if blocks > 1:
+        docs = saved(docs)  # so that a row keeps its number while the blocks are scanned
     found = None
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         scanned = _one_block(docs, part, window_words)
         found = scanned if found is None else found.unionByName(scanned)
     if blocks == 1:
-        return found
-    merged = found.groupBy("doc_id").agg(F.max("n_words").alias("n_words"),
+        return found.drop("row")
+    merged = found.groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"),
                                          F.flatten(F.collect_list("matches")).alias("matches"))
     covered = F.expr("""aggregate(array_sort(transform(matches, m -> struct(m.doc_word as s, m.doc_word + m.n_words as e))),
         named_struct('n', 0L, 'last', 0), (a, m) -> named_struct(
@@ -169,12 +173,12 @@ def _one_block(docs: DataFrame, items: DataFrame, window_words: int) -> DataFram
         for batch in batches:
             n_words, n_hit, matches = _scan_shard(ready[0], batch.column("text"))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(n_words, pa.int64()), pa.array(n_hit, pa.int64()),
-                 pa.array(matches, kind)], ["doc_id", "n_words", "n_hit", "matches"])
+                [batch.column("row"), batch.column("doc_id"), pa.array(n_words, pa.int64()), pa.array(n_hit, pa.int64()),
+                 pa.array(matches, kind)], ["row", "doc_id", "n_words", "n_hit", "matches"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        scan, f"doc_id {kind}, n_words bigint, n_hit bigint, matches {MATCHES}")
+    return docs.mapInArrow(
+        scan, f"row bigint, doc_id {kind}, n_words bigint, n_hit bigint, matches {MATCHES}")
 
 
 def contaminated(share: int = CONTAMINATED_FROM):
