@@ -178,15 +178,28 @@ def lead(entropies: np.ndarray, sharpness: float) -> np.ndarray:
     return 1 / np.exp(-np.minimum(sharpness * behind, 700)).sum(axis=1)
 
 
-def calibrate(models: Models, rows: list) -> float:
-    """The sharpness at which scores of the known (text, lang) rows are most truthful (least log loss)."""
-    if not rows or len(models.languages) < 2:
+def calibrate(models: Models, known: DataFrame) -> float:
+    """The sharpness at which scores of documents of known language are most truthful (least log loss).
+
+    Up to CALIBRATION_ROWS whole texts count, chosen by a hash of doc_id. Only what the models say of each reaches the driver.
+    """
+    if len(models.languages) < 2:
         return 10.0
-    entropies, letters = models.cross_entropies(pa.array([r[0] for r in rows], pa.string()))
-    right = np.array([models.languages[i] for i in entropies.argmin(axis=1)]) == np.array([r[1] for r in rows])
-    right, entropies = right[letters > 0], entropies[letters > 0]
-    if not len(right):
+
+    def scan(batches):
+        for batch in batches:
+            entropies, letters = models.cross_entropies(batch.column("text"))
+            best = pa.array(np.array(models.languages)[entropies.argmin(axis=1)], pa.string())
+            right = np.asarray(pc.fill_null(pc.equal(best, batch.column("lang")), False))
+            rows = np.flatnonzero(letters > 0)
+            yield pa.RecordBatch.from_arrays([pa.array(right[rows]), pa.array(entropies[rows].tolist(), pa.list_(pa.float64()))],
+                                             ["right", "entropies"])
+
+    chosen = known.orderBy(F.xxhash64("doc_id", F.lit("calibration")), "doc_id").limit(CALIBRATION_ROWS).select("text", "lang")
+    judged = chosen.mapInArrow(scan, "right boolean, entropies array<double>").collect()
+    if not judged:
         return 10.0
+    right, entropies = np.array([r.right for r in judged]), np.array([r.entropies for r in judged])
 
     def loss(sharpness):
         p = np.clip(lead(entropies, sharpness), 1e-6, 1 - 1e-6)
@@ -214,8 +227,7 @@ def train(docs: DataFrame) -> tuple[Models, float]:
         order = np.argsort(packed)
         counts.append((packed[order], own["n"].to_numpy()[order]))
     models = Models(languages, counts)
-    rows = known.where(aside).select(F.substring("text", 1, 2000).alias("text"), "lang").limit(CALIBRATION_ROWS)
-    return models, calibrate(models, [tuple(r) for r in rows.collect()])
+    return models, calibrate(models, known.where(aside))
 
 
 def identify(docs: DataFrame, models: Models, sharpness: float, reject_below: float = 0.0) -> DataFrame:

@@ -168,3 +168,35 @@ def test_empty_tables(spark, docs):
 def test_checksums_are_of_the_kept_bytes(docs):
     row = cut_repeats(docs.where("doc_id = 8")).select(F.sha2("kept", 256)).first()
     assert row[0] == hashlib.sha256(b"two words").hexdigest()
+
+
+def test_large_benchmarks_keep_every_row(spark):
+    passage = " ".join(f"word{i}" for i in range(30))
+    rows = [(None, passage), (None, "other words"), (1, passage), (1, passage), (2, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([(f"i{k}", " ".join(passage.split()[k:k + 15])) for k in range(6)], "item_id string, text string")
+
+    def found(block_bytes):
+        matches = contamination.benchmark_matches(docs, items, block_bytes=block_bytes)
+        return sorted((r.doc_id or 0, r.n_words, r.n_hit, len(r.matches)) for r in matches.collect())
+
+    assert found(1 << 25) == found(200) == [(0, 2, 0, 0), (0, 30, 20, 6), (1, 30, 20, 6), (1, 30, 20, 6), (2, 0, 0, 0)]
+
+
+def test_near_duplicate_groups_are_exact_within_a_cluster():
+    from callwire.llm.near_duplicates import join_groups
+
+    rng = np.random.default_rng(4)
+    for _ in range(60):
+        base = [rng.choice(60, 40, replace=False) for _ in range(3)]
+        sets = [np.unique(np.append(rng.permutation(base[rng.integers(3)])[:rng.integers(25, 41)], rng.integers(60, 90, rng.integers(0, 9)))).astype(np.uint64)
+                for _ in range(rng.integers(1, 40))]
+        group, changed = list(range(len(sets))), True
+        while changed:
+            changed = False
+            for i, a in enumerate(sets):
+                for j, b in enumerate(sets):
+                    both = len(np.intersect1d(a, b))
+                    if 100 * both >= 75 * (len(a) + len(b) - both) and group[i] < group[j]:
+                        group[j], changed = group[i], True
+        assert join_groups(sets, 0.75).tolist() == group
