@@ -60,6 +60,8 @@ def test_window_count_has_two_shuffles(spark, small):
 
 def test_stream_join_over_the_limit_is_salted(spark, small, scratch):
     from callwire.operators import directory as dr
+    from callwire.operators import enrich
+    from callwire.operators.frames import decode
     from callwire.sources import tables as tb
     from callwire.streaming import common, enricher
     entries = dr.users_from_kv(tb.read_user_store(spark, small))
@@ -67,7 +69,7 @@ def test_stream_join_over_the_limit_is_salted(spark, small, scratch):
     spark.conf.set("callwire.broadcast.maxBytes", "0")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        routed = enricher.routed_stream(frames, entries)
+        routed = enrich.route(decode(frames), entries)
         assert "_salt" in routed._jdf.queryExecution().analyzed().toString()
         enricher.start_enricher(frames, entries, f"{scratch}/out", f"{scratch}/ck")
     finally:
