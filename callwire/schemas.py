@@ -9,9 +9,8 @@ METHODS = tuple(METHOD_CODES.values())
 # Directory roles, matched exactly and case-sensitively.
 ROLES = ("SuperUser", "Moderator", "User")
 
-# Raw API topics read by the enricher, and the topic it publishes to.
+# Raw API topics read by the enricher.
 API_TOPICS = ("api-v1", "api-v2")
-ENRICHED_TOPIC = "enriched-calls"
 
 # Header line of a user upload file.
 CSV_HEADER = "UUID,Name,Email,Role"

@@ -16,10 +16,6 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(base_dir, name))
-
-
 def read_messages(spark: SparkSession, base_dir: str, name: str, topics=None) -> DataFrame:
     """Broker messages of a topic dump, optionally only some topics (pushed into the scan)."""
     df = spark.read.schema(RAW_MESSAGE).parquet(table_path(base_dir, name))
@@ -50,14 +46,6 @@ def read_commits(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema(CONSUMER_COMMITS).parquet(table_path(base_dir, "consumer_commits"))
 
 
-def stream_messages(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A folder (or file) of dumped broker messages read as a stream of new files."""
-    reader = spark.readStream.schema(RAW_MESSAGE)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
-
-
 def stream_kafka(spark: SparkSession, servers: str, topics, starting_offsets: str = "earliest") -> DataFrame:
     """Live topics through the Kafka source; needs the spark-sql-kafka package on the cluster.
 
@@ -73,7 +61,6 @@ def stream_kafka(spark: SparkSession, servers: str, topics, starting_offsets: st
                     F.col("timestampType").alias("timestamp_type"), "key", "value"))
 
 
-
 def union_topics(by_topic: dict) -> DataFrame:
     """UNION ALL of per-topic message DataFrames, each row's `topic` set to its topic name.
 
