@@ -17,6 +17,7 @@ from callwire.operators import directory as dr
 from callwire.operators import enrich as en
 from callwire.operators import enriched as ej
 from callwire.operators import history as hs
+from callwire.operators import limits
 from callwire.operators import rates as rt
 from callwire.schemas import MESSAGE_KEY, RAW_MESSAGE, USER_STORE
 from callwire.sources import sinks
@@ -189,3 +190,8 @@ def enrich_as_of_call(spark: SparkSession, base_dir: str) -> DataFrame:
 def user_sessions(spark: SparkSession, base_dir: str, gap_seconds: int = 1800) -> DataFrame:
     """Every caller's sessions of activity."""
     return hs.user_sessions(jobs.calls(spark, base_dir, "user_id", "path", "call_time"), gap_seconds)
+
+
+def simulate_rate_limit(spark: SparkSession, base_dir: str, limit: int = 5, period_seconds: int = 30) -> DataFrame:
+    """Every call, and whether a limit of `limit` calls in any `period_seconds` would have refused it."""
+    return limits.judge_calls(jobs.calls(spark, base_dir, "user_id", "call_time"), limit, period_seconds)

@@ -87,6 +87,16 @@ def recover_directory(parsed_valid: DataFrame, lines: DataFrame) -> DataFrame:
     return dr.load_users(lines, carried).withColumn("source", source)
 
 
+def session_starts(slots: DataFrame, gap: int) -> DataFrame:
+    """(user_id, _slot, _session): when the session of each slot opened, from the first and last call in the slots."""
+    by_user = Window.partitionBy("user_id").orderBy("_slot")
+    opens = F.when(F.col("_first") - F.lag("_last").over(by_user) <= gap, F.lit(None)).otherwise(F.col("_first"))
+    return (slots.groupBy("user_id", "_slot")
+            .agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"))
+            .withColumn("_opens", opens)
+            .select("user_id", "_slot", F.last("_opens", ignorenulls=True).over(by_user).alias("_session")))
+
+
 def user_sessions(calls: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Each user's calls split where two neighbours lie more than `gap_seconds` apart.
 
@@ -99,12 +109,7 @@ def user_sessions(calls: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     slots = (calls.groupBy("user_id", F.floor(at / gap).alias("_slot"),
                            collapse_replacements(F.col("path")).alias("path"))
              .agg(F.min(at).alias("_first"), F.max(at).alias("_last"), F.count(F.lit(1)).alias("_calls")))
-    by_user = Window.partitionBy("user_id").orderBy("_slot")
-    starts = F.when(F.col("_first") - F.lag("_last").over(by_user) <= gap, F.lit(None)).otherwise(F.col("_first"))
-    sessions = (slots.groupBy("user_id", "_slot")
-                .agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"))
-                .withColumn("_opens", starts)
-                .select("user_id", "_slot", F.last("_opens", ignorenulls=True).over(by_user).alias("_session")))
+    sessions = session_starts(slots, gap)
     return (slots.join(sessions, ["user_id", "_slot"])
             .groupBy("user_id", "_session", "path")
             .agg(F.max("_last").alias("_last"), F.sum("_calls").alias("_calls"))
