@@ -1,10 +1,11 @@
 """Document fingerprints from the terms in a band of inverse document frequency.
 
 Terms that nearly all documents share and terms that hardly any has say little
-about a document; the band between makes up the lexicon. Several random
-chains of lexicon subsets, each half of the one before, are laid over it. Of each
-chain the smallest subset that still meets the document counts: its sorted distinct terms are
-hashed. Texts that share most terms agree in many chains, others in nearly none.
+about a document; the band between makes up the lexicon. Random subsets of the
+lexicon are laid down once for all documents: SUBSETS of each size, from a half of the
+lexicon to its 2**-SIZES part. A document's sorted distinct terms are hashed in every
+subset. An edit leaves the hashes of all subsets alone that hold none of its terms:
+large subsets tell near copies apart, small ones still agree after long edits.
 
 Document frequencies are counted over all documents in a table of 2**TABLE_BITS
 hashed terms, so what the tasks get has a fixed size.
@@ -20,7 +21,8 @@ from callwire.llm import textscan
 from callwire.llm.grouped import SLICES, in_slices, summed
 
 TABLE_BITS = 20
-CHAINS = 32
+SUBSETS = 24
+SIZES = 12
 # Band of log(documents / documents with the term).
 IDF_BAND = (2.0, 12.0)
 
@@ -54,37 +56,56 @@ def lexicon(docs: DataFrame, band: tuple[float, float] = IDF_BAND) -> np.ndarray
     return (idf >= band[0]) & (idf <= band[1])
 
 
-def fingerprints(texts: pa.Array, in_band: np.ndarray, chains: int = CHAINS) -> np.ndarray:
-    """One row per text with a hash per chain; a text without terms in the band uses all its terms."""
+# Of a value's first SIZES bits, how many are zero before the first one.
+_LEADING_ZEROS = SIZES - np.frexp(np.arange(1 << SIZES))[1]
+
+
+def fingerprints(texts: pa.Array, in_band: np.ndarray) -> np.ndarray:
+    """A 16-bit hash for each text, size (largest first) and subset; 0 where the subset holds no term of the text.
+
+    A text without terms in the band uses all its terms.
+    """
     shift = np.uint64(64 - TABLE_BITS)
-    seeds = textscan.mix(np.arange(1, chains + 1, dtype=np.uint64))[:, None]
-    out = np.zeros((len(texts), chains), np.uint64)
+    seeds = textscan.mix(np.arange(1, SUBSETS + 1, dtype=np.uint64))[:, None]
+    row = np.arange(SUBSETS)[:, None] * (SIZES + 1)
+    out = np.zeros((len(texts), SIZES, SUBSETS), np.uint16)
     for i, terms in enumerate(document_terms(texts)):
         own = terms[in_band[(terms >> shift).astype(np.int64)]]
         own = own if len(own) else terms
         if len(own):
             values = textscan.mix(own[None, :] ^ seeds)
-            # The smallest subset that meets the text holds all values with as many leading zeros as the least.
-            least = values.min(axis=1, keepdims=True)
-            for width in (1, 2, 4, 8, 16, 32):
-                least |= least >> np.uint64(width)
-            out[i] = textscan.mix(np.where(values <= least, values, 0).sum(axis=1, dtype=np.uint64))
+            # A term with k leading zeros is in the subsets of the k largest sizes. Sums of 32-bit numbers are exact.
+            place = row + _LEADING_ZEROS[(values >> np.uint64(64 - SIZES)).astype(np.int64)]
+            sums = np.bincount(place.ravel(), (values & np.uint64(0xFFFFFFFF)).ravel(), SUBSETS * (SIZES + 1))
+            sums = sums.reshape(SUBSETS, SIZES + 1)[:, :0:-1].cumsum(axis=1)[:, ::-1].T
+            hashes = textscan.mix(sums.astype(np.uint64)) >> np.uint64(48)
+            out[i] = np.where(sums > 0, np.maximum(hashes, np.uint64(1)), np.uint64(0))
     return out
 
 
 def written(prints: np.ndarray) -> list[str]:
-    """Fingerprints as text, six hexadecimal digits a chain."""
-    short = (prints >> np.uint64(40)).astype(">u4")
-    return ["".join(row[i:i + 6] for i in range(2, len(row), 8)) for row in (r.tobytes().hex() for r in short)]
+    """Fingerprints as text: a word for each size, in it four hexadecimal digits for each subset."""
+    width = 4 * SUBSETS
+    digits = [row.astype(">u2").tobytes().hex() for row in prints]
+    return [" ".join(d[i:i + width] for i in range(0, len(d), width)) for d in digits]
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of chains in which two fingerprints, as `fingerprint` writes them, agree."""
-    def chains(written):
-        return F.regexp_extract_all(written, F.lit("(.{6})"))
+    """How alike two fingerprints are, as `fingerprint` writes them: 1 if equal, near 0 for unrelated texts.
+
+    It is the share of subsets in which they agree, among those of one size that hold terms of either text:
+    the smallest size of which at least half do.
+    """
+    def hashes(word):
+        return F.regexp_extract_all(word, F.lit("(.{4})"), F.lit(1))
+
+    def compare(x, y):
+        met = F.filter(F.arrays_zip(hashes(x).alias("x"), hashes(y).alias("y")), lambda h: (h.x != "0000") | (h.y != "0000"))
+        return F.struct(F.size(met).alias("met"), F.size(F.filter(met, lambda h: h.x == h.y)).alias("agree"))
 
-    agree = F.filter(F.zip_with(chains(a), chains(b), lambda x, y: x == y), lambda same: same)
-    return F.size(agree) * 6 / F.length(a)
+    sizes = F.zip_with(F.split(a, " "), F.split(b, " "), compare)
+    shares = F.transform(F.filter(sizes, lambda s: 2 * s.met >= SUBSETS), lambda s: s.agree / s.met)
+    return F.when(a == b, 1.0).otherwise(F.coalesce(F.try_element_at(shares, F.lit(-1)), F.lit(0.0)))
 
 
 def fingerprint(docs: DataFrame, in_band: np.ndarray | None = None, texts: dict[str, str] | None = None) -> DataFrame:
