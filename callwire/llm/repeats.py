@@ -10,14 +10,18 @@ strings have equal anchors, and neighbouring strings mostly share theirs,
 so a run of strings costs one row:
 
 1. Runs whose anchor occurs once are done: nothing in them repeats.
-2. Runs that repeat as a whole are repeated, whatever their number.
+2. Runs that repeat as a whole are repeated, whatever their number. Runs are told
+   apart by a 128-bit BLAKE2 digest of their bytes, not by the hashes used for searching.
 3. One copy of each remaining run goes to the others with its anchor. The
    suffixes from its string starts are sorted there; neighbours with
-   `length` bytes in common mark the repeats.
+   `length` bytes in common mark the repeats. The order is checked on the bytes
+   themselves, so that hashes which agree by chance change nothing.
 """
 
 from __future__ import annotations
 
+from hashlib import blake2b
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -33,15 +37,15 @@ _PLACE_BITS = 30
 # Differing runs with one anchor that are sorted together at most; beyond it each string goes to its equals.
 CROWD = 50_000
 
-RUNS = ("doc_id bigint, copy bigint, anchor bigint, run bigint, first int, last int, seen int")
+RUNS = ("doc_id bigint, copy bigint, anchor bigint, run binary, first int, last int, seen int")
 
 
 def anchor_runs(data: np.ndarray, bounds: np.ndarray, length: int, anchor_bytes: int):
-    """(text, anchor hash, run hash, first start, last start) of each run of strings with one anchor."""
+    """(text, anchor hash, first start, last start) of each run of strings with one anchor; starts count in `data`."""
     n = len(data) - length + 1
     none = np.zeros(0, np.int64)
     if n < 1:
-        return none, none.view(np.uint64), none.view(np.uint64), none, none
+        return none, none.view(np.uint64), none, none
     h = textscan.prefix_hashes(data)
     at = np.arange(len(data) - anchor_bytes + 1)
     pieces = textscan.mix(textscan.substring_hashes(h, at, at + anchor_bytes))
@@ -66,8 +70,7 @@ def anchor_runs(data: np.ndarray, bounds: np.ndarray, length: int, anchor_bytes:
     text = np.searchsorted(bounds, first, "right") - 1
     whole = last + length <= bounds[text + 1]
     text, first, last = text[whole], first[whole], last[whole]
-    return (text, pieces[place[first]], textscan.mix(textscan.substring_hashes(h, first, last + length)
-            + (last - first).astype(np.uint64)), first - bounds[text], last - bounds[text])
+    return text, pieces[place[first]], first, last
 
 
 def find_runs(docs: DataFrame, length: int = LENGTH, anchor_bytes: int = ANCHOR_BYTES) -> DataFrame:
@@ -83,10 +86,14 @@ def find_runs(docs: DataFrame, length: int = LENGTH, anchor_bytes: int = ANCHOR_
             null = np.asarray(batch.column("doc_id").is_null())
             copies = np.asarray(batch.column("copy"))
             for low, data, bounds in textscan.chunks(batch.column("text")):
-                text, anchor, run, first, last = anchor_runs(data, bounds, length, anchor_bytes)
+                text, anchor, first, last = anchor_runs(data, bounds, length, anchor_bytes)
                 if not len(text):
                     continue
-                own = textscan.mix(run + text.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+                whole = memoryview(data)
+                run = pa.array([blake2b(whole[a:b], digest_size=16).digest()
+                                for a, b in zip(first.tolist(), (last + length).tolist())], pa.binary())
+                first, last = first - bounds[text], last - bounds[text]
+                own = np.asarray(run.dictionary_encode().indices) + text * len(run)
                 _, at, which, seen = np.unique(own, return_index=True, return_inverse=True, return_counts=True)
                 again = np.flatnonzero(seen[which] > 1)
                 joined = np.zeros(len(again), bool)
@@ -95,12 +102,13 @@ def find_runs(docs: DataFrame, length: int = LENGTH, anchor_bytes: int = ANCHOR_
                 close_at = np.append(open_at[1:], len(again)) - 1 if len(again) else open_at
                 sure = again[open_at]
                 text_all = np.concatenate([text[at], text[sure]])
-                alone = textscan.mix(own[sure] + np.uint64(1) + first[sure].astype(np.uint64))
+                digests = np.frombuffer(run.buffers()[2], np.uint64)[:2 * len(run):2]
+                alone = textscan.mix(digests[sure] + first[sure].astype(np.uint64))
                 yield pa.RecordBatch.from_arrays([
                     pa.array(ids[low + text_all], pa.int64(), mask=null[low + text_all]),
                     pa.array(copies[low + text_all], pa.int64()),
                     pa.array(np.concatenate([anchor[at], alone]).view(np.int64)),
-                    pa.array(np.concatenate([run[at], alone]).view(np.int64)),
+                    run.take(pa.array(np.concatenate([at, sure]))),
                     pa.array(np.concatenate([first[at], first[sure]]), pa.int32()),
                     pa.array(np.concatenate([last[at], last[again[close_at]]]), pa.int32()),
                     pa.array(np.concatenate([seen, np.zeros(len(sure), np.int64)]), pa.int32()),
@@ -184,17 +192,30 @@ class Suffixes:
 
     def repeated(self, starts: np.ndarray, group: np.ndarray) -> np.ndarray:
         """Which suffixes share their first `length` bytes with another of their group."""
-        order, block = self.sort(starts, group)
-        a, b = starts[order[:-1]], starts[order[1:]]
-        same = np.flatnonzero((block[1:] == block[:-1]) & self.alike(a, b, self.length))
-        strings = np.lib.stride_tricks.sliding_window_view(self.data, self.length)
+        order, _ = self.sort(starts, group)
+        same, in_order = self.neighbours(starts, group, order)
+        if not in_order:  # hashes agreed by chance
+            strings = np.lib.stride_tricks.sliding_window_view(self.data, self.length)[starts]
+            order = np.lexsort((np.ascontiguousarray(strings).view(f"S{self.length}")[:, 0], group))
+            same, _ = self.neighbours(starts, group, order)
         out = np.zeros(len(starts), bool)
-        for low in range(0, len(same), 20_000):  # equal hashes count only with equal bytes
-            part = same[low:low + 20_000]
-            part = part[(strings[a[part]] == strings[b[part]]).all(axis=1)]
-            out[order[part]] = out[order[part + 1]] = True
+        out[order[same]] = out[order[same + 1]] = True
         return out
 
+    def neighbours(self, starts: np.ndarray, group: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, bool]:
+        """Which suffixes share all `length` bytes with the next of their group, and whether all are in order."""
+        strings = np.lib.stride_tricks.sliding_window_view(self.data, self.length)
+        pairs = np.flatnonzero(group[order[1:]] == group[order[:-1]])
+        same, in_order = [pairs[:0]], True
+        for low in range(0, len(pairs), 20_000):
+            part = pairs[low:low + 20_000]
+            a, b = strings[starts[order[part]]], strings[starts[order[part + 1]]]
+            differ = a != b
+            at = np.arange(len(part)), differ.argmax(axis=1)
+            same.append(part[~differ[at]])
+            in_order &= bool((a[at] <= b[at]).all())
+        return np.concatenate(same), in_order
+
 
 PIECES = "anchor bigint, doc_id bigint, copy bigint, first int, piece binary"
 

@@ -5,10 +5,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from callwire.llm import contamination, fingerprints, language, quality
+from callwire.llm import contamination, fingerprints, language, quality, repeats, textscan
 from callwire.llm.near_duplicates import near_duplicate_groups
 from callwire.llm.repeats import cut_repeats, without_repeats
 
@@ -56,20 +58,34 @@ def test_near_duplicates_equal_brute_force(docs, settings):
     assert all(r.n_shingles == len(sets[r.doc_id]) and r.kept == (r.doc_id == group[r.doc_id]) for r in found)
 
 
-def test_repeated_passages_equal_brute_force(docs):
-    small = docs.where("doc_id <> 15")
-    texts = [(r.doc_id, (r.text or "").encode()) for r in small.collect()]
+@pytest.fixture()
+def weak_hashes(monkeypatch):
+    """Substring hashes of six bits, in the tasks too, so that many differing strings share one."""
+    strong = textscan.substring_hashes
+    monkeypatch.setattr(textscan, "substring_hashes", lambda h, start, end: strong(h, start, end) >> np.uint64(58))
+    for module in (textscan, repeats):
+        cloudpickle.register_pickle_by_value(module)
+    yield
+    for module in (textscan, repeats):
+        cloudpickle.unregister_pickle_by_value(module)
+
+
+def without_repeated_strings(texts):
     seen = {}
     for _, b in texts:
         for i in range(len(b) - 199):
             seen[b[i:i + 200]] = seen.get(b[i:i + 200], 0) + 1
-    expected = []
     for i, b in texts:
         keep = bytearray(b"\1" * len(b))
         for j in range(len(b) - 199):
             if seen[b[j:j + 200]] > 1:
                 keep[j:j + 200] = bytes(200)
-        expected.append((i, bytes(c for c, k in zip(b, keep) if k)))
+        yield i, bytes(c for c, k in zip(b, keep) if k)
+
+
+def test_repeated_passages_equal_brute_force(docs):
+    small = docs.where("doc_id <> 15")
+    expected = without_repeated_strings([(r.doc_id, (r.text or "").encode()) for r in small.collect()])
     cut = cut_repeats(small)
     assert sorted((r.doc_id, bytes(r.kept)) for r in cut.collect()) == sorted(expected)
     whole = without_repeats(small)
@@ -77,6 +93,12 @@ def test_repeated_passages_equal_brute_force(docs):
     assert all(r.text is None or "\ufffd" not in r.text for r in whole.collect())
 
 
+def test_hashes_that_agree_by_chance_remove_nothing(docs, weak_hashes):
+    small = docs.where("doc_id <> 15")
+    expected = without_repeated_strings([(r.doc_id, (r.text or "").encode()) for r in small.collect()])
+    assert sorted((r.doc_id, bytes(r.kept)) for r in cut_repeats(small).collect()) == sorted(expected)
+
+
 def test_benchmark_hits_equal_brute_force(spark, docs):
     source = invented(1, 120).split()
     items = [("a", " ".join(source[10:40])), ("b", "Two WORDS"), ("c", "ab"), ("d", None), ("e", " . "), (None, "x"),
@@ -109,6 +131,22 @@ def test_equal_texts_have_equal_fingerprints(docs):
         assert prints.setdefault(r.own or "", r.fingerprint) == r.fingerprint and r.copy == "extra"
 
 
+def test_fingerprints_hash_the_terms_in_fixed_subsets():
+    """Two texts agree in a subset just if they hold the same of its terms."""
+    texts = pa.array([invented(1, 200), invented(1, 190), "lonely", ""])
+    band = np.ones(1 << fingerprints.TABLE_BITS, bool)
+    prints = fingerprints.fingerprints(texts, band)
+    terms = [set(t.tolist()) for t in fingerprints.document_terms(texts)]
+    for subset in range(fingerprints.SUBSETS):
+        seed = textscan.mix(np.array([subset + 1], np.uint64))[0]
+        for size in range(fingerprints.SIZES):
+            held = [{t for t in own if int(textscan.mix(np.array([t], np.uint64) ^ seed)[0]) < 1 << (63 - size)}
+                    for own in terms]
+            for i in range(4):
+                assert (prints[i, size, subset] > 0) == bool(held[i])
+                assert (prints[i, size, subset] == prints[0, size, subset]) == (held[i] == held[0])
+
+
 def test_fingerprints_of_edited_texts_stay_alike(spark):
     band = np.ones(1 << fingerprints.TABLE_BITS, bool)
     texts = [(1, invented(1, 300), invented(1, 300)[:900] + invented(5, 90), invented(8, 300)), (2, None, "", "a")]
