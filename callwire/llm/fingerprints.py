@@ -21,7 +21,7 @@ from callwire.llm import textscan
 from callwire.llm.grouped import SLICES, in_slices, summed
 
 TABLE_BITS = 20
-SUBSETS = 24
+SUBSETS = 32
 SIZES = 12
 # Band of log(documents / documents with the term).
 IDF_BAND = (2.0, 12.0)
