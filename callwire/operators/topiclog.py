@@ -53,7 +53,7 @@ def out_of_order(messages: DataFrame, tolerance_seconds: int = 60) -> DataFrame:
     """Messages stamped more than `tolerance_seconds` before the latest timestamp at lower offsets."""
     present = ordered.distinct_by_block(messages.select(*PART, "offset", "timestamp"), PART)
     lag_s = (F.unix_micros(F.col("prior_max")) - F.unix_micros(F.col("timestamp"))) / 1e6
-    return (ordered.running_max_before(present, PART, "timestamp")
+    return (ordered.running_max_before(present, PART, "timestamp", messages)
             .where(lag_s > tolerance_seconds)
             .select(*PART, "offset", "timestamp", lag_s.alias("lag_seconds")))
 

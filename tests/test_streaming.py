@@ -221,3 +221,15 @@ def test_published_values_reach_the_topic_writer(spark, small, scratch):
                             publish=lambda values: given.extend(enricher.topic_records(values).collect()))
     want = enricher.read_values(spark, f"{scratch}/out").collect()
     assert given and sorted(bytes(r.value).decode() for r in given) == sorted(r.value for r in want)
+
+
+def test_only_rejected_frames_are_kept_with_their_bytes(spark, scratch):
+    # Made-up frames: a call (16 bytes of user id, method, path) and one that is too short.
+    call = bytes.fromhex(A.replace("-", "")) + b"\x01media"
+    _drop(spark, f"{scratch}/api_frames.parquet", [("api-v1", 0, 0, EPOCH, 0, None, call), ("api-v1", 0, 1, EPOCH, 0, None, b"abc")])
+    entries = spark.createDataFrame([(A, "n", "e", "User", None)], "user_id string, name string, email string, role string, error string")
+    enricher.start_enricher(common.table_stream(spark, scratch, "api_frames"), entries, f"{scratch}/out", f"{scratch}/ck",
+                            order_by_arrival=True)
+    written = enricher.read_outcomes(spark, f"{scratch}/out").select("offset", "outcome", "path", "value").collect()
+    assert {(r.offset, r.outcome, r.path, r.value and bytes(r.value)) for r in written} == {
+        (0, "enriched", "media", None), (1, "rejected", None, b"abc")}
