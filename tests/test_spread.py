@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from callwire.operators import topiclog
+from callwire.operators import frames, topiclog
 from callwire.plans import spread
 from callwire.schemas import RAW_MESSAGE
 
@@ -29,3 +29,8 @@ def _plan(df):
 def test_scan_for_disorder(stored):
     messages, shuffle = stored
     assert shuffle in _plan(topiclog.out_of_order(messages))
+
+
+def test_messages_without_copies(stored):
+    messages, shuffle = stored
+    assert shuffle in _plan(frames.distinct_messages(messages))
