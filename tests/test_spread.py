@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from callwire.operators import frames, topiclog
+from callwire.operators import frames, offsets, topiclog
 from callwire.plans import spread
 from callwire.schemas import RAW_MESSAGE
 
@@ -31,6 +31,11 @@ def test_scan_for_disorder(stored):
     assert shuffle in _plan(topiclog.out_of_order(messages))
 
 
+def test_new_messages_of_a_stream(spark, stored):
+    messages, shuffle = stored
+    assert shuffle in _plan(offsets.unseen(messages, spark.createDataFrame([], offsets.RANGES)))
+
+
 def test_messages_without_copies(stored):
     messages, shuffle = stored
     assert shuffle in _plan(frames.distinct_messages(messages))
