@@ -3,8 +3,8 @@
 A paragraph is a run of lines that continue each other. It is read as a whole, in windows if it is
 long, and line by line. Word n-grams that occur in known notices are the features of a logistic
 regression over the licence families, `unknown`, notices of no family, and `none`, ordinary text. The
-model learns from pieces of the notices, from ordinary sentences with the same words and from a bounded
-sample of the corpus. What it takes for a notice belongs to the likeliest family of which it holds a
+model learns from pieces of the notices, from ordinary sentences with the same words and from every
+ordinary paragraph of the corpus. What it takes for a notice belongs to the likeliest family of which it holds a
 usual wording, with the name and version, or else to `unknown`.
 """
 
@@ -82,8 +82,8 @@ _COMMON = set("a an and any are as at be by can c either for in is it may no of
               "use v with without you your de los".split())
 # Words by which a paragraph of the corpus may be a notice that no wording above covers.
 _MARKS = ["copyright", "copyrighted", "licence", "licensed", "license", "licenses", "licences", "reserved", "spdx", "warranty"]
-# Ordinary paragraphs that training and calibration read at most.
-MAX_BACKGROUND = 5_000
+# From so many ordinary paragraphs on, the corpus counts as much as all notices together, however large it is.
+EVEN_FROM = 5_000
 # Share of a notice's words that a paragraph must hold to belong to its family.
 CONFIRMED_FROM = 0.8
 # Long paragraphs are read in windows of two steps.
@@ -154,6 +154,14 @@ def with_features(paragraphs: DataFrame) -> DataFrame:
     return counted.transform(paragraphs.withColumn("grams", F.concat(*map(grams, (1, 2, 3))))).drop("grams")
 
 
+def ordinary_features(docs: DataFrame) -> DataFrame:
+    """(features, n) of all readings of the corpus that are ordinary text, equal features counted in one row."""
+    ordinary = readings(docs).where(~F.arrays_overlap("words", _literals(_MARKS)))
+    for name in NAMES:
+        ordinary = ordinary.where(~_confirmed(F.col("words"), name))
+    return with_features(ordinary.select("words")).groupBy("features").agg(F.count(F.lit(1)).alias("n"))
+
+
 def train(docs: DataFrame) -> tuple[LogisticRegressionModel, list[str], float]:
     """(model, classes by number, least probability of a notice from which its family counts)."""
     spark = docs.sparkSession
@@ -166,20 +174,16 @@ def train(docs: DataFrame) -> tuple[LogisticRegressionModel, list[str], float]:
         # Short notices count as much as long ones, of which there are more pieces.
         pieces += [(float(classes.index(family)), piece, 1 / len(own)) for piece in own]
     known = spark.createDataFrame(pieces, "label double, words array<string>, weight double")
-    # Every document has the same chance; a sample of any size is one pass over the ids.
-    share = min(1.0, MAX_BACKGROUND / 8 / max(1, docs.count()))
-    some = docs.where(F.pmod(F.xxhash64("doc_id", F.lit("background")), F.lit(1 << 30)) < int(share * (1 << 30)))
-    ordinary = readings(some).where(~F.arrays_overlap("words", _literals(_MARKS)))
-    for name in NAMES:
-        ordinary = ordinary.where(~_confirmed(F.col("words"), name))
-    background = with_features(ordinary.limit(MAX_BACKGROUND).select(
-        F.lit(0.0).alias("label"), "words", F.lit(len(NOTICES) / MAX_BACKGROUND).alias("weight")))
-    background = background.select("label", "features", "weight").coalesce(2).persist()
+    background = ordinary_features(docs).persist()
     try:
-        examples = with_features(known).select("label", "features", "weight").coalesce(1).unionByName(background)
+        weight = len(NOTICES) / max(EVEN_FROM, background.agg(F.sum("n")).first()[0] or 0)
+        ordinary = background.select(F.lit(0.0).alias("label"), "features", (F.col("n") * weight).alias("weight"))
+        examples = with_features(known).select("label", "features", "weight").coalesce(1).unionByName(ordinary)
         fitted = LogisticRegression(regParam=0.002, maxIter=60, family="multinomial", weightCol="weight").fit(examples)
         notice = 1 - vector_to_array("probability")[0]
-        reached = fitted.transform(background).agg(F.percentile_approx(notice, 0.999)).first()[0]
+        # A row for each ten-thousandth at most goes to the task that finds the percentile.
+        levels = fitted.transform(background).groupBy(F.round(notice, 4).alias("level")).agg(F.sum("n").alias("n"))
+        reached = levels.agg(F.percentile("level", 0.999, F.col("n"))).first()[0]
     finally:
         background.unpersist()
     return fitted, classes, max(0.5, min(0.9, reached or 0.0))
