@@ -2,12 +2,15 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from callwire.operators import directory as dr
 from callwire.operators import enrich as en
 from callwire.operators import frames as fm
+from callwire.operators import offsets
 from callwire.operators import rates as rt
+from callwire.plans import lookup, spread
 from callwire.schemas import RAW_MESSAGE, USER_STORE
 
 T0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
@@ -59,3 +62,31 @@ def test_hot_user_partition_is_split_and_results_match(spark):
     assert "SortMergeJoin" in plan
     assert "skew=true" in final
     assert sum(r.calls for r in broadcast_result) == 30000
+
+
+@pytest.mark.parametrize("streamed", [False, True])
+def test_large_shuffle_join_follows_the_stored_size(spark, scratch, monkeypatch, streamed):
+    """Many partitions of about equal size, though one user makes a third of the calls; results unchanged."""
+    frames, store = _tables(spark)
+    frames.coalesce(1).write.parquet(f"{scratch}/frames")
+    frames = spark.read.schema(RAW_MESSAGE).parquet(f"{scratch}/frames")
+    entries = dr.users_from_kv(store).where(F.col("user_id") != _uuid(7))
+    calls = fm.valid_calls(fm.decode_frames(frames))
+    expected = sorted(en.route(calls, entries).select("offset", "user_id", "name", "status").collect())
+    monkeypatch.setattr(spread, "STORED_BYTES", -(-spread.stored_bytes(frames) // 40))
+    monkeypatch.setattr(lookup, "KEY_ROWS", 500)
+    if streamed:
+        # As in the first micro-batch of a stream, which has read nothing before.
+        calls = fm.valid_calls(fm.decode(offsets.unseen(frames, spark.createDataFrame([], offsets.RANGES))))
+    settings = {"callwire.broadcast.maxBytes": "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        routed = en.route(calls, entries)
+        got = sorted(routed.select("offset", "user_id", "name", "status").collect())
+        sizes = [r["count"] for r in routed.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for k in settings:
+            spark.conf.unset(k)
+    assert got == expected
+    assert len(sizes) > 30 and max(sizes) < 3000
