@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from callwire.operators import frames, offsets, topiclog
 from callwire.plans import spread
@@ -39,3 +40,16 @@ def test_new_messages_of_a_stream(spark, stored):
 def test_messages_without_copies(stored):
     messages, shuffle = stored
     assert shuffle in _plan(frames.distinct_messages(messages))
+
+
+def test_new_messages_fill_partitions_evenly(spark, scratch, monkeypatch):
+    """A task gets less than twice its share of a long log, though a log is dealt out in blocks."""
+    rows = spark.range(4_000_000).select(
+        F.lit("api-v1").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"))
+    rows.write.parquet(f"{scratch}/log")
+    log = spark.read.parquet(f"{scratch}/log")
+    monkeypatch.setattr(spread, "STORED_BYTES", -(-spread.stored_bytes(log) // 20))
+    new = offsets.unseen(log, spark.createDataFrame([], offsets.RANGES))
+    sizes = [r["count"] for r in new.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4_000_000
+    assert max(sizes) < 2 * 4_000_000 / 20
